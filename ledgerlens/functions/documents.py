@@ -9,7 +9,7 @@ not guarantee.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON paths of the document fields the ledger reads.
@@ -30,6 +30,17 @@ def parse_json_text(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``: the VARIANT of the JSON text column ``text``, parsed once per row.
+
+    The parse is produced by a one-element generator.  The optimizer pushes
+    filters through plain projections by copying their expressions, which
+    would parse a document once per predicate; it never pushes a filter on a
+    generator's output below the generator, so the parse stays single.
+    """
+    return df.select("*", F.explode(F.array(parse_json_text(F.col(text)))).alias(name))
+
+
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text parsed and its top-level value is an object.
 

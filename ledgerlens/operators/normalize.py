@@ -35,7 +35,7 @@ _OBJECT = "_is_object"
 
 def parse_documents(df: DataFrame, doc: str = "doc") -> DataFrame:
     """Add the parsed VARIANT of ``doc`` and whether it is a JSON object."""
-    with_variant = df.withColumn(_PARSED, D.parse_json_text(F.col(doc)))
+    with_variant = D.with_parsed(df, doc, _PARSED)
     return with_variant.withColumn(_OBJECT, D.is_json_object(F.col(doc), F.col(_PARSED)))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.documents import field, is_json_object, parse_json_text
+from ledgerlens.functions.documents import field, is_json_object, parse_json_text, with_parsed
 
 LIST_METHOD = "getSignaturesForAddress"
 TX_METHOD = "getTransaction"
@@ -64,7 +64,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     value) ``api_error``; a non-object or an object without ``result``
     ``missing_result``; a JSON null result ``null_result``; else ``ok``.
     """
-    parsed = responses.withColumn("_body", parse_json_text(F.col("body")))
+    parsed = with_parsed(responses, "body", "_body")
     body, status = F.col("_body"), F.col("http_status")
     is_object = is_json_object(F.col("body"), body)
     error = F.try_variant_get(body, "$.error", "variant")
