@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.ledger import DEFAULT_AS_OF, WEEK_DAYS, as_date
 from ledgerlens.operators.metrics import signer_rows, transactions_per_program
 
-# Relative standard deviation of the distinct-count sketches (1.04 / sqrt(2^15) registers).
-SKETCH_RSD = 0.005
+# Relative standard deviation of the distinct-count sketches: 2^14 registers (about 12 KB
+# per group), a standard error near 0.8%, so a 3% bound holds at almost four deviations;
+# below about 40 000 distinct values linear counting is tighter still.
+SKETCH_RSD = 0.01
 # percentile_approx accuracy: the rank error is at most 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10000
 

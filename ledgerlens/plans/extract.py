@@ -139,7 +139,7 @@ def compact_files(spark: SparkSession, folder: str) -> DataFrame:
     """The landed documents rewritten into fewer files per landing day, read back."""
     from ledgerlens.sources.tables import table_path
 
-    source = landing.read_landed_table(spark, table_path(folder, "landed_transactions"))
+    source = landing.read_landed_table(spark, table_path(folder, "landed_transactions"), spread_rows=False)
     target = new_folder(spark, "compacted")
     landing.compact_files(spark, source, target)
     return spark.read.schema(landing.LANDED_SCHEMA).parquet(target).select(

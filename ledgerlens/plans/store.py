@@ -5,8 +5,8 @@ Tables (Parquet):
 - ``raw``, ``rejected``, ``quarantine``: append-only, one folder per ``batch_id``.
 - ``stage``: one row per transaction id, in the folder of the batch whose
   delivery won; ``meta`` and ``transaction`` are stored as VARIANT.
-- ``stage_counts``, ``programs``, ``weekly``: full snapshots, one folder per
-  ``load_id``; readers take the latest one.
+- ``programs``, ``weekly``: full snapshots, one folder per ``load_id``;
+  readers take the latest one.
 
 A load of batches ``B`` with id ``L`` writes only the ``B`` folders and the
 ``L`` snapshots, and reads only stage rows of smaller batches and snapshots
@@ -39,8 +39,8 @@ STAGE_SCHEMA = (
 )
 QUARANTINE_SCHEMA = "seq BIGINT, run_date STRING, address STRING, doc_chars INT, doc STRING, batch_id BIGINT"
 WEEKLY_SCHEMA = "week_start_date DATE, distinct_payers BIGINT, load_id BIGINT"
-PROGRAMS_SCHEMA = "program_called STRING, transaction_count BIGINT, load_id BIGINT"
-COUNTS_SCHEMA = "executing_account STRING, transaction_count BIGINT, load_id BIGINT"
+# from_stage marks counts kept from stage (as opposed to counts carried over from a baseline).
+PROGRAMS_SCHEMA = "program_called STRING, transaction_count BIGINT, from_stage BOOLEAN, load_id BIGINT"
 # Load id of the snapshots a store starts from.
 BASELINE_LOAD = -1
 
@@ -91,7 +91,7 @@ class LedgerStore:
 
     def programs(self) -> DataFrame:
         """The current per-program transaction table."""
-        return self._latest("programs", PROGRAMS_SCHEMA)
+        return self._latest("programs", PROGRAMS_SCHEMA).select("program_called", "transaction_count")
 
     # Writing -----------------------------------------------------------
 
@@ -120,6 +120,7 @@ class LedgerStore:
                 programs.select(
                     "program_called",
                     F.col("transaction_count").cast("bigint").alias("transaction_count"),
+                    F.lit(False).alias("from_stage"),
                     F.lit(BASELINE_LOAD).cast("bigint").alias("load_id"),
                 ),
                 "programs",
@@ -153,9 +154,9 @@ class LedgerStore:
             winners.select(
                 "id",
                 "blockTime",
-                F.parse_json("meta").alias("meta"),
+                F.try_parse_json("meta").alias("meta"),
                 "slot",
-                F.parse_json("transaction").alias("transaction"),
+                F.try_parse_json("transaction").alias("transaction"),
                 "blockDate",
                 "executing_account",
                 "signers",
@@ -168,20 +169,24 @@ class LedgerStore:
         )
         added = self.stage().where(F.col("batch_id").isin(list(batch_ids)))
 
-        before = self._latest("stage_counts", COUNTS_SCHEMA, before=load_id)
-        delta = added.groupBy("executing_account").agg(F.count(F.lit(1)).alias("_delta"))
-        counts = before.join(delta, "executing_account", "full_outer").select(
-            "executing_account",
-            (F.coalesce("transaction_count", F.lit(0)) + F.coalesce("_delta", F.lit(0))).alias("transaction_count"),
-            F.lit(load_id).cast("bigint").alias("load_id"),
+        # Stage ids are unique and never change, so a program's stage count is its
+        # previous stage count plus this load's new stage rows.  A count carried
+        # over from the baseline is replaced, not added to, once the program
+        # reaches stage; programs this load does not touch keep their row.
+        previous = self._latest("programs", PROGRAMS_SCHEMA, before=load_id)
+        delta = added.groupBy(F.col("executing_account").alias("program_called")).agg(
+            F.count(F.lit(1)).alias("_delta")
         )
-        self._write(counts, "stage_counts", "load_id")
-
-        current = self._latest("stage_counts", COUNTS_SCHEMA, before=load_id + 1).select(
-            F.col("executing_account").alias("program_called"), "transaction_count"
+        merged = previous.join(delta, "program_called", "full_outer")
+        touched = F.col("_delta").isNotNull()
+        counted = F.when(F.col("from_stage"), F.col("transaction_count")).otherwise(F.lit(0)) + F.col("_delta")
+        programs = merged.select(
+            "program_called",
+            F.when(touched, counted).otherwise(F.col("transaction_count")).alias("transaction_count"),
+            (F.coalesce("from_stage", F.lit(False)) | touched).alias("from_stage"),
+            F.lit(load_id).cast("bigint").alias("load_id"),
         )
-        programs = M.upsert(self._latest("programs", PROGRAMS_SCHEMA, before=load_id), current, "program_called")
-        self._write(programs.withColumn("load_id", F.lit(load_id).cast("bigint")), "programs", "load_id")
+        self._write(programs, "programs", "load_id")
 
         if as_of is not None:
             self.refresh_weekly(as_of, load_id)

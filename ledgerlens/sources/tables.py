@@ -22,6 +22,19 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """A scan with fewer input splits than the session has cores, spread over the cores.
+
+    Per-row work on a table held in one small file (parsing its documents, for
+    example) would otherwise run in one task.  Inputs with at least one split
+    per core are returned unchanged, so large tables are never shuffled here.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``folder`` (``<folder>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(folder, name))
+    """The Parquet table ``name`` of ``folder`` (``<folder>/<name>.parquet``), spread over the cores."""
+    return spread(spark.read.parquet(table_path(folder, name)))
