@@ -7,6 +7,8 @@ table the job is about, read back from storage.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ledgerlens.functions.ledger import DEFAULT_AS_OF, as_date
 from ledgerlens.operators.normalize import RAW_COLUMNS, corrupt_documents, normalize_documents
 from ledgerlens.operators.stage import stored_raw_rows
 from ledgerlens.plans.extract import extract_job
-from ledgerlens.plans.store import LedgerStore
+from ledgerlens.plans.store import LedgerStore, run_together
 from ledgerlens.sources.landing import read_landed_table
 from ledgerlens.sources.tables import read_table, table_path
 from ledgerlens.sources.workspace import new_folder
@@ -59,9 +61,11 @@ def load_all(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> LedgerSto
     landed = read_landed_table(spark, table_path(folder, "landed_transactions"))
     history = stored_raw_rows(read_table(spark, folder, "raw_transaction"))
     batches = sorted(set(batch_ids(landed)) | set(batch_ids(history)))
-    store.quarantine_documents(corrupt_documents(landed))
     rows = history.select(*RAW_COLUMNS).unionByName(normalize_documents(landed, as_of).select(*RAW_COLUMNS))
-    store.load(rows, batches, load_id=max(batches), as_of=as_date(as_of))
+    run_together(
+        partial(store.quarantine_documents, corrupt_documents(landed)),
+        partial(store.load, rows, batches, load_id=max(batches), as_of=as_date(as_of)),
+    )
     return store
 
 

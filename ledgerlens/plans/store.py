@@ -18,6 +18,8 @@ under a new batch id grow raw and rejects only.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +47,13 @@ PROGRAMS_SCHEMA = "program_called STRING, transaction_count BIGINT, from_stage B
 BASELINE_LOAD = -1
 
 
+def run_together(*actions: Callable[[], None]) -> None:
+    """Run independent writes as concurrent Spark jobs and re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()
+
+
 class LedgerStore:
     """Stored ledger tables under ``root`` (any Hadoop file system path)."""
 
@@ -142,30 +151,34 @@ class LedgerStore:
         ``load_id`` orders the snapshots; use the largest batch id of the load.
         """
         new = self.append_raw(raw_rows, batch_ids)
-        self._write(rejected_rows(new), "rejected", "batch_id")
 
         stage_cols = [c for c in RAW_COLUMNS if c != "id"]
         candidates = first_wins(accepted_rows(new), stage_cols)
-        prior = self.stage().select(F.col("id").alias("_id"), F.col("batch_id").alias("_batch"))
+        # Stage rows of earlier batches; the folders this load rewrites are pruned, not read.
+        prior = (
+            self.stage()
+            .where(~F.col("batch_id").isin(list(batch_ids)))
+            .select(F.col("id").alias("_id"), F.col("batch_id").alias("_batch"))
+        )
         winners = candidates.join(
             prior, (candidates["id"] == prior["_id"]) & (prior["_batch"] < candidates["batch_id"]), "left_anti"
         )
-        self._write(
-            winners.select(
-                "id",
-                "blockTime",
-                F.try_parse_json("meta").alias("meta"),
-                "slot",
-                F.try_parse_json("transaction").alias("transaction"),
-                "blockDate",
-                "executing_account",
-                "signers",
-                "sys_insertdatetime",
-                "batch_id",
-                "seq",
-            ).sortWithinPartitions("blockDate"),
-            "stage",
+        stage_rows = winners.select(
+            "id",
+            "blockTime",
+            F.try_parse_json("meta").alias("meta"),
+            "slot",
+            F.try_parse_json("transaction").alias("transaction"),
+            "blockDate",
+            "executing_account",
+            "signers",
+            "sys_insertdatetime",
             "batch_id",
+            "seq",
+        ).sortWithinPartitions("blockDate")
+        run_together(
+            lambda: self._write(rejected_rows(new), "rejected", "batch_id"),
+            lambda: self._write(stage_rows, "stage", "batch_id"),
         )
         added = self.stage().where(F.col("batch_id").isin(list(batch_ids)))
 
@@ -186,10 +199,8 @@ class LedgerStore:
             (F.coalesce("from_stage", F.lit(False)) | touched).alias("from_stage"),
             F.lit(load_id).cast("bigint").alias("load_id"),
         )
-        self._write(programs, "programs", "load_id")
-
-        if as_of is not None:
-            self.refresh_weekly(as_of, load_id)
+        weekly = [lambda: self.refresh_weekly(as_of, load_id)] if as_of is not None else []
+        run_together(lambda: self._write(programs, "programs", "load_id"), *weekly)
 
     def refresh_weekly(self, as_of: dt.date, load_id: int) -> None:
         """Set the weekly row of ``as_of`` from current stage in snapshot ``load_id``."""

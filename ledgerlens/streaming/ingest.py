@@ -16,6 +16,7 @@ to the first arrival however many weeks later it comes.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.ledger import DEFAULT_AS_OF
 from ledgerlens.operators.normalize import corrupt_documents, normalize_documents
-from ledgerlens.plans.store import LedgerStore
+from ledgerlens.plans.store import LedgerStore, run_together
 from ledgerlens.sources.landing import LANDED_SCHEMA
 from ledgerlens.sources.workspace import exists
 
@@ -58,14 +59,14 @@ def process_landed(store: LedgerStore, batch: DataFrame, load: bool = True, as_o
     try:
         for batch_id, day in _landing_days(batch):
             rows = batch.where(F.col("batch_id") == batch_id)
-            store.quarantine_documents(corrupt_documents(rows))
             raw = normalize_documents(
                 rows, as_of, ingested_at=F.col("landed_at"), keep=("batch_id", "seq", "landed_at")
             )
             if load:
-                store.load(raw, [batch_id], load_id=batch_id, as_of=day)
+                work = partial(store.load, raw, [batch_id], load_id=batch_id, as_of=day)
             else:
-                store.append_raw(raw, [batch_id])
+                work = partial(store.append_raw, raw, [batch_id])
+            run_together(partial(store.quarantine_documents, corrupt_documents(rows)), work)
     finally:
         batch.unpersist()
 
