@@ -78,18 +78,25 @@ def ledger_etl_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
     """Addresses to aggregates: fetch (answered from the recorded responses), land, transform and load.
 
     The store starts from the stored raw history and aggregate snapshots; the
-    fetched documents arrive as one new batch after the landed ones.  Returns
-    the per-program transaction table after the load.
+    fetched documents arrive as the next batch.  Fetched documents carry no
+    arrival order, so ``seq`` is a hash of the document: arbitrary, but the
+    same on every rerun, which keeps the load replay-safe.  Returns the
+    per-program transaction table after the load.
     """
     store = new_store(spark, folder)
     history = stored_raw_rows(read_table(spark, folder, "raw_transaction"))
     history_batches = batch_ids(history)
-    store.load(history, history_batches, load_id=max(history_batches, default=0))
-    landed_batch = max(history_batches, default=0) + 1
-    landed_ids = batch_ids(read_table(spark, folder, "landed_transactions"))
-    landed_batch = max([landed_batch] + [b + 1 for b in landed_ids])
-    landed = extract_job(spark, folder, as_of=as_of, batch_id=landed_batch)
-    docs = landed.select("batch_id", F.monotonically_increasing_id().alias("seq"), "run_date", F.lit(None).cast("string").alias("address"), "doc")
-    raw = transform(store, docs, [landed_batch], as_of)
-    store.load(raw, [landed_batch], load_id=landed_batch, as_of=as_date(as_of))
+    if history_batches:
+        store.load(history, history_batches, load_id=max(history_batches))
+    batch = max(history_batches, default=0) + 1
+    landed = extract_job(spark, folder, as_of=as_of, batch_id=batch)
+    docs = landed.select(
+        "batch_id",
+        F.xxhash64("doc").alias("seq"),
+        "run_date",
+        F.lit(None).cast("string").alias("address"),
+        "doc",
+    )
+    raw = transform(store, docs, [batch], as_of)
+    store.load(raw, [batch], load_id=batch, as_of=as_date(as_of))
     return store.programs()
