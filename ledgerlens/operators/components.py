@@ -45,7 +45,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(left: DataFrame, right: DataFrame) -> bool:
-    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+    """Equality of two edge sets (both distinct): same size and no edge of one missing from the other."""
+    return left.count() == right.count() and left.join(right, ["u", "v"], "left_anti").isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
