@@ -220,3 +220,20 @@ def program_counts_drift(stage: DataFrame, stored_programs: DataFrame) -> DataFr
         "recomputed",
         (F.coalesce("recomputed", F.lit(0)) - F.coalesce("stored", F.lit(0))).alias("diff"),
     )
+
+
+def signer_retention(stage: DataFrame) -> DataFrame:
+    """Per calendar week (Monday start): active signers, those active again the next week, and the share.
+
+    Each signer-week pair meets at most one pair of the following week in an
+    equi-join on (signer, week), so nothing is paired beyond that.
+    """
+    weeks = signer_rows(stage, "blockDate").select(
+        F.date_trunc("week", F.col("blockDate")).cast("date").alias("week_start"), "signer"
+    ).distinct()
+    following = weeks.select(F.date_sub("week_start", 7).alias("week_start"), "signer", F.lit(True).alias("_again"))
+    joined = weeks.join(following, ["week_start", "signer"], "left")
+    return joined.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("active_signers"),
+        F.count("_again").alias("retained_signers"),
+    ).withColumn("retention", (F.col("retained_signers") / F.col("active_signers")).cast("double"))

@@ -87,3 +87,17 @@ def hash_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFram
     bits = 53
     uniform = (F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit((1 << bits) - 1))) / F.lit(float(1 << bits))
     return df.where(uniform < F.lit(fraction))
+
+
+def fee_quantiles_per_program(stage: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Approximate fee quantiles per program over stage rows with a known fee (each value a real fee)."""
+    fees = stage.where(F.col("fee").isNotNull())
+    per_program = fees.groupBy(F.col("executing_account").alias("program_called")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.percentile_approx("fee", list(quantiles), QUANTILE_ACCURACY).alias("_q"),
+    )
+    return per_program.select(
+        "program_called",
+        "transactions",
+        *[F.col("_q")[i].alias(f"fee_p{round(q * 100)}") for i, q in enumerate(quantiles)],
+    )

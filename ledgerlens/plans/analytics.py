@@ -70,3 +70,15 @@ def address_overlap_components(spark: SparkSession, folder: str) -> DataFrame:
 def daily_program_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Per-program daily transactions forecast for the seven days from the reporting day."""
     return volume_forecast(stage(spark, folder, ["blockDate", "executing_account"]), DEFAULT_AS_OF)
+
+
+def signer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Week-over-week signer retention over stage (calendar weeks starting Monday)."""
+    from ledgerlens.operators.metrics import signer_retention as retention
+
+    return retention(stage(spark, folder, ["blockDate", "signers"]))
+
+
+def program_fee_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile fee per program over stage."""
+    return K.fee_quantiles_per_program(stage(spark, folder, ["executing_account", "fee"]))

@@ -231,3 +231,10 @@ STAGE_FIRST_WINS = "WITH" + _HISTORY + r"""
 SELECT id, batch_id, seq, slot, blockDate, executing_account, fee FROM history_raw
 WHERE id IS NOT NULL AND executing_account IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_id, seq) = 1"""
+
+SIGNER_RETENTION = STAGE_PREFIX + """
+, weeks AS (SELECT DISTINCT CAST(date_trunc('week', blockDate) AS DATE) AS week_start, signer FROM stage_signers)
+SELECT w.week_start, count(*) AS active_signers, count(n.signer) AS retained_signers,
+       CAST(count(n.signer) AS DOUBLE) / count(*) AS retention
+FROM weeks w LEFT JOIN weeks n ON n.signer = w.signer AND n.week_start = w.week_start + 7
+GROUP BY w.week_start"""

@@ -160,3 +160,31 @@ def test_forecast_held_out_week(spark, data_dir):
     model_err = sum(abs(r.forecast_transactions - actual.get((r.program_called, r.forecast_date), 0)) for r in rows)
     zero_err = sum(actual.get((r.program_called, r.forecast_date), 0) for r in rows)
     assert model_err < zero_err
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_signer_retention_matches_sql(spark, request, which):
+    from compare import assert_same
+    from ledgerlens.plans import reports_sql
+
+    folder = request.getfixturevalue(which)
+    assert_same(analytics.signer_retention(spark, folder), folder, reports_sql.SIGNER_RETENTION)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_fee_quantiles_are_real_fees_near_their_rank(spark, request, which):
+    from ledgerlens.plans.ledger import stage
+
+    folder = request.getfixturevalue(which)
+    fees = {}
+    for r in stage(spark, folder, ["executing_account", "fee"]).collect():
+        if r.fee is not None:
+            fees.setdefault(r.executing_account, []).append(r.fee)
+    got = analytics.program_fee_quantiles(spark, folder).collect()
+    assert {r.program_called for r in got} == set(fees)
+    for r in got:
+        values = sorted(fees[r.program_called])
+        assert r.transactions == len(values)
+        for q, v in ((0.5, r.fee_p50), (0.9, r.fee_p90), (0.99, r.fee_p99)):
+            ranks = [i for i, x in enumerate(values, start=1) if x == v]
+            assert ranks and min(abs(i - q * len(values)) for i in ranks) <= 0.01 * len(values) + 1
