@@ -238,3 +238,14 @@ SELECT w.week_start, count(*) AS active_signers, count(n.signer) AS retained_sig
        CAST(count(n.signer) AS DOUBLE) / count(*) AS retention
 FROM weeks w LEFT JOIN weeks n ON n.signer = w.signer AND n.week_start = w.week_start + 7
 GROUP BY w.week_start"""
+
+STAGE_PROJECTION = r"""
+SELECT seq, id,
+       CASE WHEN signers IS NOT NULL THEN list_filter(
+         string_split(regexp_replace(regexp_replace(signers, '^\{', ''), '\}$', ''), ','),
+         lambda x: x <> '') END AS signers,
+       TRY_CAST(json_extract(meta, '$.fee') AS BIGINT) AS fee,
+       CASE WHEN json_type(transaction, '$.signatures') = 'ARRAY'
+            THEN CAST(json_array_length(transaction, '$.signatures') AS INTEGER) END AS signature_count,
+       TRY_CAST(json_extract(transaction, '$.message.instructions[0].programIdIndex') AS INTEGER) AS program_index
+FROM raw_transaction"""

@@ -44,3 +44,9 @@ def test_report_matches_sql_small(spark, small, name):
 @pytest.mark.parametrize("name", CHECKED)
 def test_report_matches_sql_odd(spark, odd, name):
     assert_same(getattr(reports, name)(spark, odd), odd, getattr(reports_sql, name.upper()))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stage_projection_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(reports.stage_projection(spark, folder), folder, reports_sql.STAGE_PROJECTION)
