@@ -114,17 +114,11 @@ def extract_job(spark: SparkSession, folder: str, cap: int | None = None, as_of=
     too, and the documents of the successful ones are landed as batch
     ``batch_id`` of day ``as_of``.  Returns the landed batch read back.
     """
+    from ledgerlens.plans.pipeline import SOLANA, extract
+
     recorded = _responses(spark, folder)
     work = new_folder(spark, "extract")
-    listing = keyed_requests(R.listing_requests(read_table(spark, folder, "addresses")))
-    replay_responses(listing, recorded).write.parquet(f"{work}/listing_responses")
-    listing_responses = spark.read.parquet(f"{work}/listing_responses")
-    listed = R.listed_signatures(listing_responses.withColumn("address", R.first_param(F.col("params"))))
-    if cap is not None:
-        listed = R.cap_signatures(listed, cap)
-    lookups = keyed_requests(R.transaction_requests(listed))
-    replay_responses(lookups, recorded).write.parquet(f"{work}/lookup_responses")
-    docs = R.fetched_documents(spark.read.parquet(f"{work}/lookup_responses")).select(F.col("result").alias("doc"))
+    docs = extract(SOLANA, read_table(spark, folder, "addresses"), lambda req: replay_responses(req, recorded), work, cap)
     return land_fetched(spark, docs, f"{work}/landing", as_of, batch_id)
 
 

@@ -16,6 +16,7 @@ from ledgerlens.functions.ledger import DEFAULT_AS_OF, as_date
 from ledgerlens.operators.normalize import RAW_COLUMNS, corrupt_documents, normalize_documents
 from ledgerlens.operators.stage import stored_raw_rows
 from ledgerlens.plans.extract import extract_job
+from ledgerlens.plans.pipeline import SOLANA, transform_and_load
 from ledgerlens.plans.store import LedgerStore, run_together
 from ledgerlens.sources.landing import read_landed_table
 from ledgerlens.sources.tables import read_table, table_path
@@ -97,6 +98,5 @@ def ledger_etl_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
         F.lit(None).cast("string").alias("address"),
         "doc",
     )
-    raw = transform(store, docs, [batch], as_of)
-    store.load(raw, [batch], load_id=batch, as_of=as_date(as_of))
+    transform_and_load(SOLANA, store, docs, batch, as_of)
     return store.programs()

@@ -217,6 +217,24 @@ class LedgerStore:
         st = self.stage()
         return st.withColumn("fee", F.try_variant_get("meta", "$.fee", "bigint"))
 
+    def stage_columns(self, columns: list[str]) -> DataFrame:
+        """Stored stage shaped like ``plans.ledger.stage``: ``id``, ``batch_id``, ``seq`` and ``columns``.
+
+        Reports over a large ledger read this maintained table instead of
+        deduplicating the whole raw history again; ``fee`` and ``failed`` come
+        from the stored ``meta`` and ``transaction`` is given back as JSON text.
+        """
+        err = F.try_variant_get("meta", "$.err", "variant")
+        derived = {
+            "fee": F.try_variant_get("meta", "$.fee", "bigint"),
+            "failed": F.coalesce(err.isNotNull() & ~F.is_variant_null(err), F.lit(False)),
+            "meta": F.to_json("meta"),
+            "transaction": F.to_json("transaction"),
+        }
+        return self.stage().select(
+            "id", "batch_id", "seq", *[derived[c].alias(c) if c in derived else F.col(c) for c in columns]
+        )
+
 
 def raw_for_database(raw: DataFrame) -> DataFrame:
     """Raw rows with the signer list in database text form ``{A,B}``, for stores without arrays."""

@@ -47,3 +47,19 @@ def test_ledger_etl_job_equals_direct_composition(spark, small):
     stage = first_wins(accepted_rows(rows), ["executing_account"])
     expected = upsert(read_table(spark, small, "agg_transaction_per_program"), transactions_per_program(stage), "program_called")
     assert normalized([tuple(r) for r in got.collect()]) == normalized([tuple(r) for r in expected.collect()])
+
+
+def test_reports_over_the_stored_stage_equal_recomputed_ones(spark, small):
+    from ledgerlens.operators import metrics as M
+
+    store = jobs.load_all(spark, small)
+    pairs = [
+        (M.transactions_per_program, ["executing_account"], reports.transactions_per_program),
+        (M.fee_per_program, ["executing_account", "fee"], reports.fee_per_program),
+        (M.failed_share_per_program, ["executing_account", "failed"], reports.failed_share_per_program),
+        (M.daily_active_signers, ["blockDate", "signers"], reports.daily_active_signers),
+    ]
+    for operator, columns, report in pairs:
+        stored = operator(store.stage_columns(columns))
+        recomputed = report(spark, small)
+        assert normalized([tuple(r) for r in stored.collect()]) == normalized([tuple(r) for r in recomputed.collect()])
