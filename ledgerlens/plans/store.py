@@ -145,10 +145,23 @@ class LedgerStore:
         """Keep documents that are not JSON objects, with their original text, per batch."""
         self._write(corrupt.select(*[c.split()[0] for c in QUARANTINE_SCHEMA.split(", ")]), "quarantine", "batch_id")
 
-    def load(self, raw_rows: DataFrame, batch_ids: list[int], load_id: int, as_of: dt.date | None = None) -> None:
-        """Load raw rows of ``batch_ids``: raw, rejects, stage, program counts and (given ``as_of``) the weekly row.
+    def load(
+        self,
+        raw_rows: DataFrame,
+        batch_ids: list[int],
+        load_id: int,
+        as_of: dt.date | None = None,
+        weekly_after: list[tuple[int, dt.date]] | None = None,
+    ) -> None:
+        """Load raw rows of ``batch_ids``: raw, rejects, stage, program counts and weekly rows.
 
         ``load_id`` orders the snapshots; use the largest batch id of the load.
+        ``as_of`` sets the weekly row of that day over the whole stage.
+        ``weekly_after`` lists ``(batch_id, day)`` pairs: the row of ``day`` as
+        it stood right after that batch, which is the stage rows of batches up
+        to it (a winner never moves to a later batch).  Loading several
+        batches at once this way gives the same tables as loading them one by
+        one.
         """
         new = self.append_raw(raw_rows, batch_ids)
 
@@ -199,9 +212,33 @@ class LedgerStore:
             (F.coalesce("from_stage", F.lit(False)) | touched).alias("from_stage"),
             F.lit(load_id).cast("bigint").alias("load_id"),
         )
-        weekly = [lambda: self.refresh_weekly(as_of, load_id)] if as_of is not None else []
+        after = list(weekly_after or [])
+        if as_of is not None:
+            after.append((max(batch_ids), as_of))
+        weekly = [lambda: self.refresh_weekly_after(after, load_id)] if after else []
         run_together(lambda: self._write(programs, "programs", "load_id"), *weekly)
 
+    def refresh_weekly_after(self, after: list[tuple[int, dt.date]], load_id: int) -> None:
+        """Set the weekly row of each ``day`` from the stage rows of batches up to its ``batch_id``.
+
+        When a day appears more than once, its last batch decides.
+        """
+        last = {}
+        for batch_id, day in sorted(after):
+            last[day] = batch_id
+        rows = None
+        for day, batch_id in sorted(last.items()):
+            start = day - dt.timedelta(days=M.WEEK_DAYS)
+            stage = (
+                self.stage()
+                .where((F.col("blockDate") >= F.lit(start)) & (F.col("batch_id") <= batch_id))
+                .select("blockDate", "signers")
+            )
+            row = M.weekly_active_signers(stage, day)
+            rows = row if rows is None else rows.unionByName(row)
+        weekly = M.upsert(self._latest("weekly", WEEKLY_SCHEMA, before=load_id), rows, "week_start_date")
+        self._write(weekly.withColumn("load_id", F.lit(load_id).cast("bigint")), "weekly", "load_id")
+
     def refresh_weekly(self, as_of: dt.date, load_id: int) -> None:
         """Set the weekly row of ``as_of`` from current stage in snapshot ``load_id``."""
         start = as_of - dt.timedelta(days=M.WEEK_DAYS)

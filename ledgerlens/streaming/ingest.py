@@ -2,8 +2,8 @@
 
 The source is a file stream of landed-document files read with a declared
 schema.  Each micro-batch goes through ``foreachBatch``: its landed batches
-are loaded one after another in ``batch_id`` order into a ``LedgerStore``,
-each refreshing the weekly row of its landing day.  The store writes every batch and
+are loaded into a ``LedgerStore`` as one load that equals loading them one
+by one in ``batch_id`` order, each refreshing the weekly row of its landing day.  The store writes every batch and
 snapshot into its own folder and reads only earlier ones, so a micro-batch
 that is replayed after a failure rewrites the same files, and the stream's
 checkpoint makes a restart resume at the first unprocessed file.
@@ -49,24 +49,26 @@ def _landing_days(batch: DataFrame) -> list[tuple[int, dt.date]]:
 
 
 def process_landed(store: LedgerStore, batch: DataFrame, load: bool = True, as_of=DEFAULT_AS_OF) -> None:
-    """Transform (and load) the landed batches of one micro-batch, in ``batch_id`` order.
+    """Transform (and load) the landed batches of one micro-batch as one load.
 
-    Retention is applied at ``as_of``; the weekly row of each batch is the one
-    of its landing day.  Rows keep their landing time as
-    ``sys_insertdatetime``, so a replay writes exactly the same rows.
+    The result equals loading them one by one in ``batch_id`` order: stage
+    picks first arrivals across the batches, and the weekly row of each
+    landing day is counted over the stage rows of batches up to that day's
+    last batch.  Retention is applied at ``as_of``.  Rows keep their landing
+    time as ``sys_insertdatetime``, so a replay writes exactly the same rows.
     """
     batch = batch.persist()
     try:
-        for batch_id, day in _landing_days(batch):
-            rows = batch.where(F.col("batch_id") == batch_id)
-            raw = normalize_documents(
-                rows, as_of, ingested_at=F.col("landed_at"), keep=("batch_id", "seq", "landed_at")
-            )
-            if load:
-                work = partial(store.load, raw, [batch_id], load_id=batch_id, as_of=day)
-            else:
-                work = partial(store.append_raw, raw, [batch_id])
-            run_together(partial(store.quarantine_documents, corrupt_documents(rows)), work)
+        days = _landing_days(batch)
+        if not days:
+            return
+        batch_ids = [b for b, _ in days]
+        raw = normalize_documents(batch, as_of, ingested_at=F.col("landed_at"), keep=("batch_id", "seq", "landed_at"))
+        if load:
+            work = partial(store.load, raw, batch_ids, load_id=max(batch_ids), weekly_after=days)
+        else:
+            work = partial(store.append_raw, raw, batch_ids)
+        run_together(partial(store.quarantine_documents, corrupt_documents(batch)), work)
     finally:
         batch.unpersist()
 
