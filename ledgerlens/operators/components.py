@@ -6,8 +6,9 @@ star per component (every node linked to the component's smallest node) in a
 logarithmic number of rounds.  Every round is a grouped minimum and a join on
 the node key, so a node of huge degree is reduced map-side and split by
 adaptive skew handling rather than collected.  Each round's edge table is
-checkpointed to the session's reliable checkpoint folder, which keeps the plan
-short and lets a lost executor's work be recomputed from the last round.
+written as Parquet under the session's shared checkpoint folder and read back,
+which keeps the plan short, computes the round once, and lets a lost
+executor's work restart from the last written round.
 
 Callers build edges as stars too: the members of one group are linked to the
 group's smallest member, never pairwise.
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.workspace import shared_root
+from ledgerlens.sources.workspace import new_folder, remove_own_folder
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -55,18 +56,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` (both
     nodes, undirected).  A node without edges is its own component of size 1.
     """
-    shared_root(nodes.sparkSession)
-    current = (
+    spark = nodes.sparkSession
+    work = new_folder(spark, "components")
+
+    def written(df: DataFrame, step: int) -> DataFrame:
+        path = f"{work}/round-{step}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    current = written(
         edges.select(F.least("src", "dst").alias("v"), F.greatest("src", "dst").alias("u"))
         .where(F.col("u") != F.col("v"))
         .select("u", "v")
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        0,
     )
-    for _ in range(max_rounds):
-        star = _small_star(_large_star(current)).checkpoint()
+    for step in range(1, max_rounds + 1):
+        star = written(_small_star(_large_star(current)), step)
         if _same(star, current):
             break
+        remove_own_folder(spark, f"{work}/round-{step - 1}")
         current = star
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
