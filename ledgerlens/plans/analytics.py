@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ledger import DEFAULT_AS_OF
+from ledgerlens.operators import metrics as M
 from ledgerlens.operators import sketches as K
 from ledgerlens.operators.components import connected_components, star_edges
 from ledgerlens.operators.forecast import volume_forecast
@@ -74,9 +75,7 @@ def daily_program_volume_forecast(spark: SparkSession, folder: str) -> DataFrame
 
 def signer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Week-over-week signer retention over stage (calendar weeks starting Monday)."""
-    from ledgerlens.operators.metrics import signer_retention as retention
-
-    return retention(stage(spark, folder, ["blockDate", "signers"]))
+    return M.signer_retention(stage(spark, folder, ["blockDate", "signers"]))
 
 
 def program_fee_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,10 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ledger import DEFAULT_AS_OF
+from ledgerlens.functions.documents import field, parse_json_text
+from ledgerlens.functions.ledger import DEFAULT_AS_OF, fee_from_meta, retention_cutoff
 from ledgerlens.operators import metrics as M
+from ledgerlens.operators import stage as S
 from ledgerlens.operators.normalize import corrupt_documents as _corrupt
-from ledgerlens.operators.normalize import normalize_documents
+from ledgerlens.operators.normalize import document_fields, parse_documents
 from ledgerlens.operators.stage import accepted_rows, stage_rows
 from ledgerlens.plans.ledger import landed_raw_rows, raw_rows, stage
 from ledgerlens.sources.tables import read_table
@@ -56,9 +58,7 @@ def upsert_program_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_first_wins(spark: SparkSession, folder: str) -> DataFrame:
     """Stage of the stored raw log alone: one row per id from its first arrival, with its fee."""
-    from ledgerlens.operators.stage import stored_raw_rows
-
-    raw = stored_raw_rows(read_table(spark, folder, "raw_transaction"))
+    raw = S.stored_raw_rows(read_table(spark, folder, "raw_transaction"))
     return stage_rows(raw, ["slot", "blockDate", "executing_account", "fee"]).select(
         "id", "batch_id", "seq", "slot", "blockDate", "executing_account", "fee"
     )
@@ -66,9 +66,7 @@ def stage_first_wins(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Stored raw rows retyped: signer lists, fee, signature count and first program index."""
-    from ledgerlens.operators.stage import stage_projection as project
-
-    return project(read_table(spark, folder, "raw_transaction"))
+    return S.stage_projection(read_table(spark, folder, "raw_transaction"))
 
 
 def daily_program_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,16 +127,9 @@ def failed_share_per_program(spark: SparkSession, folder: str) -> DataFrame:
     return M.failed_share_per_program(stage(spark, folder, ["executing_account", "failed"]))
 
 
-def transform_job_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw-log rows of the landed documents."""
-    return landed_raw_rows(spark, folder)
-
-
 def reject_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Normalized landed rows that cannot enter stage, with the reason."""
-    from ledgerlens.operators.stage import rejected_rows
-
-    return rejected_rows(landed_raw_rows(spark, folder)).select(
+    return S.rejected_rows(landed_raw_rows(spark, folder)).select(
         "seq", "batch_id", "id", "executing_account", "reason"
     )
 
@@ -161,9 +152,6 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_drop_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed batch: every landed row counted as corrupt, without time, too old or kept."""
-    from ledgerlens.functions.ledger import retention_cutoff
-    from ledgerlens.operators.normalize import document_fields, parse_documents
-
     landed = read_table(spark, folder, "landed_transactions").select("batch_id", "doc")
     fields = document_fields(parse_documents(landed), ["batch_id"])
     cutoff = retention_cutoff(DEFAULT_AS_OF)
@@ -179,8 +167,6 @@ def retention_drop_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Ids delivered more than once across the raw log and new loads, and whether deliveries disagree."""
-    from ledgerlens.functions.ledger import fee_from_meta
-
     raw = raw_rows(spark, folder).where(F.col("id").isNotNull())
     versions = raw.select("id", "batch_id", "seq", "slot", fee_from_meta(F.col("meta")).alias("fee"))
     per_id = versions.groupBy("id").agg(
@@ -213,8 +199,6 @@ def address_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_instruction_program_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per program: stage transactions calling it in any instruction, and by first instruction only."""
-    from ledgerlens.functions.documents import field, parse_json_text
-
     st = stage(spark, folder, ["executing_account", "transaction"])
     tx = st.select("id", "executing_account", parse_json_text(F.col("transaction")).alias("_tx"))
     keyed = tx.select(
@@ -235,6 +219,3 @@ def all_instruction_program_counts(spark: SparkSession, folder: str) -> DataFram
         "program", "any_instruction", F.coalesce("first_instruction", F.lit(0)).alias("first_instruction")
     )
 
-
-def normalized_landed(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize_documents(read_table(spark, folder, "landed_transactions"))
