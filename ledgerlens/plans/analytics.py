@@ -15,7 +15,7 @@ from ledgerlens.operators import sketches as K
 from ledgerlens.operators.components import connected_components, star_edges
 from ledgerlens.operators.forecast import volume_forecast
 from ledgerlens.operators.stage import accepted_rows
-from ledgerlens.plans.ledger import landed_raw_rows, raw_rows, stage
+from ledgerlens.plans.ledger import landed_raw_rows, raw_rows, stage, week_window
 
 # Sample parameters of the spot-check sample.
 SAMPLE_FRACTION = 0.01
@@ -23,7 +23,8 @@ SAMPLE_SEED = 42
 
 
 def approx_weekly_active_signers(spark: SparkSession, folder: str) -> DataFrame:
-    return K.approx_weekly_active_signers(stage(spark, folder, ["blockDate", "signers"]), DEFAULT_AS_OF)
+    st = stage(spark, folder, ["blockDate", "signers"], where=week_window(DEFAULT_AS_OF))
+    return K.approx_weekly_active_signers(st, DEFAULT_AS_OF)
 
 
 def approx_transactions_per_program(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,12 @@ carrying only the columns a report needs so payloads stay out of the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ledger import DEFAULT_AS_OF, failed_from_meta, fee_from_meta
+from ledgerlens.functions.ledger import DEFAULT_AS_OF, WEEK_DAYS, as_date, failed_from_meta, fee_from_meta
 from ledgerlens.operators.normalize import RAW_COLUMNS, normalize_documents
 from ledgerlens.operators.stage import accepted_rows, first_wins, stored_raw_rows
 from ledgerlens.sources.tables import read_table
@@ -28,6 +30,12 @@ def raw_rows(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, ingested_at=
     return history.select(*RAW_COLUMNS).unionByName(landed.select(*RAW_COLUMNS))
 
 
+def week_window(as_of=DEFAULT_AS_OF, days: int = WEEK_DAYS):
+    """Rows dated from ``as_of - days`` on, ``as_of`` excluded (no upper bound)."""
+    start = as_date(as_of) - dt.timedelta(days=days)
+    return (F.col("blockDate") >= F.lit(start)) & (F.col("blockDate") != F.lit(as_date(as_of)))
+
+
 # Derived stage columns, computed from the winning row before deduplication.
 _DERIVED = {
     "fee": lambda: fee_from_meta(F.col("meta")),
@@ -35,14 +43,22 @@ _DERIVED = {
 }
 
 
-def stage(spark: SparkSession, folder: str, columns: list[str], as_of=DEFAULT_AS_OF) -> DataFrame:
+def stage(spark: SparkSession, folder: str, columns: list[str], as_of=DEFAULT_AS_OF, where: Column | None = None) -> DataFrame:
     """Stage with ``id`` and the requested columns: one row per id, first arrival wins.
 
     ``fee`` (``meta.fee`` as a long) and ``failed`` (``meta.err`` set) may be
-    requested besides the raw columns.
+    requested besides the raw columns.  With ``where`` (a condition on raw
+    columns, such as a date window) only stage rows meeting it are returned,
+    and only ids with some delivery meeting it are deduplicated: a winner that
+    meets the condition is such a delivery, so the result is exact while the
+    deduplication covers the window's ids instead of the whole history.
     """
     rows = accepted_rows(raw_rows(spark, folder, as_of))
+    if where is not None:
+        touched = rows.where(where).select("id").distinct()
+        rows = rows.join(touched, "id", "left_semi")
     for name in columns:
         if name in _DERIVED:
             rows = rows.withColumn(name, _DERIVED[name]())
-    return first_wins(rows, list(columns))
+    winners = first_wins(rows, list(columns))
+    return winners if where is None else winners.where(where)

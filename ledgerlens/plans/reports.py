@@ -19,7 +19,7 @@ from ledgerlens.operators import stage as S
 from ledgerlens.operators.normalize import corrupt_documents as _corrupt
 from ledgerlens.operators.normalize import document_fields, parse_documents
 from ledgerlens.operators.stage import accepted_rows, stage_rows
-from ledgerlens.plans.ledger import landed_raw_rows, raw_rows, stage
+from ledgerlens.plans.ledger import landed_raw_rows, raw_rows, stage, week_window
 from ledgerlens.sources.tables import read_table
 
 # Days of the default weekly backfill: the landing days of the ledger.
@@ -31,12 +31,17 @@ _SIGNER_STAGE = ["blockDate", "executing_account", "signers"]
 
 def weekly_active_signers(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct signers active from as_of - 7 days on (as_of excluded), labelled as_of - 7."""
-    return M.weekly_active_signers(stage(spark, folder, ["blockDate", "signers"]), DEFAULT_AS_OF)
+    st = stage(spark, folder, ["blockDate", "signers"], where=week_window(DEFAULT_AS_OF))
+    return M.weekly_active_signers(st, DEFAULT_AS_OF)
 
 
 def weekly_signer_series(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing seven-day distinct signers for every landing day, zeros kept."""
-    return M.weekly_signer_series(stage(spark, folder, ["blockDate", "signers"]), SERIES_FIRST_DAY, SERIES_LAST_DAY)
+    days = F.col("blockDate").between(
+        F.lit(SERIES_FIRST_DAY - dt.timedelta(days=M.WEEK_DAYS)), F.lit(SERIES_LAST_DAY - dt.timedelta(days=1))
+    )
+    st = stage(spark, folder, ["blockDate", "signers"], where=days)
+    return M.weekly_signer_series(st, SERIES_FIRST_DAY, SERIES_LAST_DAY)
 
 
 def transactions_per_program(spark: SparkSession, folder: str) -> DataFrame:
