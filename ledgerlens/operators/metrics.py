@@ -25,15 +25,21 @@ def signer_rows(stage: DataFrame, *keep: str) -> DataFrame:
     return stage.select(*keep, F.explode(F.array_distinct("signers")).alias("signer"))
 
 
-def weekly_active_signers(stage: DataFrame, as_of=DEFAULT_AS_OF, days: int = WEEK_DAYS) -> DataFrame:
+def weekly_active_signers(
+    stage: DataFrame, as_of=DEFAULT_AS_OF, days: int = WEEK_DAYS, include_future: bool = True
+) -> DataFrame:
     """Distinct signers of stage rows dated from ``as_of - days`` on, ``as_of`` itself excluded.
 
-    There is no upper bound, so rows dated after ``as_of`` count.  The single
-    row is labelled ``as_of - days``; an empty window gives one row with 0.
+    By default there is no upper bound, so rows dated after ``as_of`` count,
+    as in the tables this refresh replaces; ``include_future=False`` ends the
+    window at ``as_of - 1``, which a restatement for a past day needs.  The
+    single row is labelled ``as_of - days``; an empty window gives one row
+    with 0.
     """
     as_of = as_date(as_of)
     start = as_of - dt.timedelta(days=days)
-    window = stage.where((F.col("blockDate") >= F.lit(start)) & (F.col("blockDate") != F.lit(as_of)))
+    upper = F.col("blockDate") != F.lit(as_of) if include_future else F.col("blockDate") < F.lit(as_of)
+    window = stage.where((F.col("blockDate") >= F.lit(start)) & upper)
     counted = signer_rows(window).agg(F.count_distinct("signer").alias("distinct_payers"))
     return counted.select(F.lit(start).alias("week_start_date"), "distinct_payers")
 
