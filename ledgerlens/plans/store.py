@@ -173,8 +173,11 @@ class LedgerStore:
             .where(~F.col("batch_id").isin(list(batch_ids)))
             .select(F.col("id").alias("_id"), F.col("batch_id").alias("_batch"))
         )
+        # Earlier stage rows of this load's ids only: the candidate ids are the
+        # small side, so the history is scanned and probed, not shuffled.
+        seen = prior.join(candidates.select(F.col("id").alias("_id")), "_id", "left_semi")
         winners = candidates.join(
-            prior, (candidates["id"] == prior["_id"]) & (prior["_batch"] < candidates["batch_id"]), "left_anti"
+            seen, (candidates["id"] == seen["_id"]) & (seen["_batch"] < candidates["batch_id"]), "left_anti"
         )
         stage_rows = winners.select(
             "id",
