@@ -97,6 +97,11 @@ def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     ).partitionBy("epoch").parquet(path)
 
 
+def spark_read_epoch(spark: SparkSession, path: str, epoch: int) -> DataFrame:
+    """The rows one micro-batch wrote under ``path``."""
+    return spark.read.parquet(path).where(F.col("epoch") == epoch)
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
     return (
         stream.writeStream.outputMode(output_mode)
@@ -113,11 +118,39 @@ def _await(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def start_topic_transform(records: DataFrame, published: str, dead_letter: str, checkpoint: str, as_of=DEFAULT_AS_OF) -> StreamingQuery:
+def kafka_publisher(servers: str, topic: str):
+    """A publisher writing ``key`` and ``value`` of each micro-batch to a Kafka topic (needs the connector).
+
+    Kafka writes are at least once: a replayed micro-batch publishes its
+    records again, and consumers key on the transaction id.
+    """
+
+    def publish(batch: DataFrame, _epoch: int) -> None:
+        (
+            batch.select("key", "value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", servers)
+            .option("topic", topic)
+            .save()
+        )
+
+    return publish
+
+
+def start_topic_transform(
+    records: DataFrame,
+    published: str,
+    dead_letter: str,
+    checkpoint: str,
+    as_of=DEFAULT_AS_OF,
+    publish=None,
+) -> StreamingQuery:
     """Publish one keyed record per valid topic record; route the rest to a dead-letter folder.
 
     The published record has ``key`` = transaction id and ``value`` = JSON of
-    the normalized row; redeliveries publish again (no deduplication).
+    the normalized row; redeliveries publish again (no deduplication).  The
+    records are written per micro-batch under ``published`` and, given
+    ``publish`` (for example ``kafka_publisher``), also sent there.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -133,6 +166,8 @@ def start_topic_transform(records: DataFrame, published: str, dead_letter: str,
             )
             _write_epoch(out, published, epoch)
             _write_epoch(decoded.where(~F.col("valid")).select("partition", "offset", "reason"), dead_letter, epoch)
+            if publish is not None:
+                publish(spark_read_epoch(out.sparkSession, published, epoch), epoch)
         finally:
             decoded.unpersist()
 

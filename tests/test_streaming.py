@@ -1,6 +1,7 @@
 """Stream jobs equal their batch form, however the input is split, stopped and restarted."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,3 +137,26 @@ def test_topic_streams_split_and_restarted(spark, tmp_path, small):
     assert_same(
         T.read_winners(spark, dedupe_winners).select("id", "partition", "offset", "slot"), small, topic_sql.TOPIC_DEDUPE_STREAM
     )
+
+
+def test_topic_transform_publishes_each_micro_batch_once_written(spark, tmp_path, small):
+    sent = []
+
+    def publish(batch, epoch):
+        # Stands in for a message bus: records what would be sent.
+        sent.append((epoch, sorted((bytes(r.key) if r.key else None, bytes(r.value)) for r in batch.collect())))
+
+    T.run(
+        T.start_topic_transform(
+            T.topic_file_stream(spark, table_path(small, "tx_topic")),
+            str(tmp_path / "pub"),
+            str(tmp_path / "dead"),
+            str(tmp_path / "ck"),
+            publish=publish,
+        )
+    )
+    published = spark.read.parquet(str(tmp_path / "pub")).collect()
+    assert sum(len(rows) for _, rows in sent) == len(published)
+    for key, value in (kv for _, rows in sent for kv in rows):
+        row = json.loads(value)
+        assert key == (row["id"].encode() if row["id"] is not None else None)
