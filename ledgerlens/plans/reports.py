@@ -94,16 +94,25 @@ def new_signers_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return M.new_signers_per_day(stage(spark, folder, ["blockDate", "signers"]))
 
 
+def _stored_weeks_span(weeks: DataFrame):
+    """Rows dated inside any stored week: from the first week's start to six days after the last one's."""
+    first = weeks.agg(F.min("week_start_date")).scalar()
+    last = weeks.agg(F.date_add(F.max("week_start_date"), M.WEEK_DAYS - 1)).scalar()
+    return F.col("blockDate").between(first, last)
+
+
 def weekly_users_drift(spark: SparkSession, folder: str) -> DataFrame:
-    return M.weekly_users_drift(
-        stage(spark, folder, ["blockDate", "signers"]), read_table(spark, folder, "agg_weekly_users")
-    )
+    """Each stored weekly row beside a recount of its seven days over current stage."""
+    weeks = read_table(spark, folder, "agg_weekly_users")
+    st = stage(spark, folder, ["blockDate", "signers"], where=_stored_weeks_span(weeks))
+    return M.weekly_users_drift(st, weeks)
 
 
 def restate_weekly_history(spark: SparkSession, folder: str) -> DataFrame:
-    return M.restate_weekly_history(
-        stage(spark, folder, ["blockDate", "signers"]), read_table(spark, folder, "agg_weekly_users")
-    )
+    """Every stored weekly row recounted over current stage."""
+    weeks = read_table(spark, folder, "agg_weekly_users")
+    st = stage(spark, folder, ["blockDate", "signers"], where=_stored_weeks_span(weeks))
+    return M.restate_weekly_history(st, weeks)
 
 
 def program_counts_drift(spark: SparkSession, folder: str) -> DataFrame:
