@@ -210,3 +210,22 @@ def test_extract_job_lands_successful_lookups(spark, small):
     got = [canon(jv(r.doc)) for r in landed.collect()]
     assert set(got) == expected
     assert {(r.run_date, r.batch_id) for r in landed.collect()} <= {("20240125", 1)}
+
+
+def test_fetch_keeps_rate_limit_and_retry_pause(spark):
+    import time
+
+    requests = keyed_requests(
+        spark.createDataFrame([("getTransaction", json.dumps({"params": [f"s{i}"]})) for i in range(6)], "method string, body string")
+    )
+
+    def transport(verb, url, body, timeout):
+        # A stand-in server that is always busy for signature s0.
+        return (429, "{}") if json.loads(body)["params"][0] == "s0" else (200, '{"result":{}}')
+
+    start = time.monotonic()
+    got = fetch_json(requests, "http://rpc.invalid", transport, partitions=1, rate_per_second=10, pause_seconds=0.3).collect()
+    elapsed = time.monotonic() - start
+    # Eight sends (three for s0) at most ten per second, plus two pauses of 0.3 s.
+    assert elapsed >= 0.7 + 0.6
+    assert sorted(r.attempts for r in got) == [1, 1, 1, 1, 1, 3]
