@@ -39,6 +39,7 @@ STAGE_SCHEMA = (
     "id STRING, blockTime BIGINT, meta VARIANT, slot BIGINT, transaction VARIANT, blockDate DATE, "
     "executing_account STRING, signers ARRAY<STRING>, sys_insertdatetime TIMESTAMP, batch_id BIGINT, seq BIGINT"
 )
+QUARANTINE_COLUMNS = ["seq", "run_date", "address", "doc_chars", "doc", "batch_id"]
 QUARANTINE_SCHEMA = "seq BIGINT, run_date STRING, address STRING, doc_chars INT, doc STRING, batch_id BIGINT"
 WEEKLY_SCHEMA = "week_start_date DATE, distinct_payers BIGINT, load_id BIGINT"
 # from_stage marks counts kept from stage (as opposed to counts carried over from a baseline).
@@ -84,11 +85,9 @@ class LedgerStore:
     def stage(self) -> DataFrame:
         return self.read("stage", STAGE_SCHEMA)
 
-    def _snapshots(self, table: str, schema: str) -> DataFrame:
-        return self.read(table, schema)
-
     def _latest(self, table: str, schema: str, before: int | None = None) -> DataFrame:
-        snaps = self._snapshots(table, schema)
+        """The newest snapshot of ``table`` (older than load ``before`` when given)."""
+        snaps = self.read(table, schema)
         if before is not None:
             snaps = snaps.where(F.col("load_id") < before)
         last = snaps.agg(F.max("load_id").alias("load_id"))
@@ -143,7 +142,7 @@ class LedgerStore:
 
     def quarantine_documents(self, corrupt: DataFrame) -> None:
         """Keep documents that are not JSON objects, with their original text, per batch."""
-        self._write(corrupt.select(*[c.split()[0] for c in QUARANTINE_SCHEMA.split(", ")]), "quarantine", "batch_id")
+        self._write(corrupt.select(*QUARANTINE_COLUMNS), "quarantine", "batch_id")
 
     def load(
         self,
