@@ -17,37 +17,61 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.ledger import DEFAULT_AS_OF, WEEK_DAYS, as_date
 from ledgerlens.operators.metrics import signer_rows, transactions_per_program
 
-# Relative standard deviation of the distinct-count sketches: 2^14 registers (about 12 KB
-# per group), a standard error near 0.8%, so a 3% bound holds at almost four deviations;
-# below about 40 000 distinct values linear counting is tighter still.
-SKETCH_RSD = 0.01
+# Relative standard deviation asked of the distinct-count sketches: Spark rounds it to 2^15
+# registers (about 24 KB per group), a standard error near 0.6%, so a 3% bound holds at more
+# than five deviations.
+SKETCH_RSD = 0.007
+# Groups whose estimate is below this are counted exactly: a single register collision
+# would already exceed 3% of a small count, and exact counting of small groups is cheap.
+EXACT_BELOW = 50000
 # percentile_approx accuracy: the rank error is at most 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10000
 
 
+def distinct_estimate(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Distinct ``value`` per ``keys`` group: a sketch for large groups, exact below ``EXACT_BELOW``.
+
+    The sketch runs over all rows; only the rows of groups it finds small are
+    then counted exactly (a semi-join on those groups), so the exact work is
+    bounded by ``EXACT_BELOW`` values per group.
+    """
+    est = rows.groupBy(*keys).agg(F.approx_count_distinct(value, SKETCH_RSD).alias("_est"))
+    small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
+    exact = rows.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct(value).alias("_exact"))
+    return est.join(exact, keys, "left").select(
+        *keys, F.coalesce("_exact", "_est").cast("double").alias(name)
+    )
+
+
+def total_distinct_estimate(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Distinct ``value`` over all rows, as one row: exact when the sketch finds fewer than ``EXACT_BELOW``."""
+    est = rows.agg(F.approx_count_distinct(value, SKETCH_RSD)).scalar()
+    small = est < F.lit(EXACT_BELOW)
+    exact = rows.where(small).agg(F.count_distinct(value).alias("_exact"))
+    return exact.select(F.when(small, F.col("_exact")).otherwise(est).cast("double").alias(name))
+
+
 def approx_weekly_active_signers(stage: DataFrame, as_of=DEFAULT_AS_OF, days: int = WEEK_DAYS) -> DataFrame:
     """Estimated distinct signers from ``as_of - days`` on, ``as_of`` excluded (0 when empty)."""
     as_of = as_date(as_of)
     start = as_of - dt.timedelta(days=days)
     window = stage.where((F.col("blockDate") >= F.lit(start)) & (F.col("blockDate") != F.lit(as_of)))
-    est = signer_rows(window).agg(F.approx_count_distinct("signer", SKETCH_RSD).cast("double").alias("distinct_payers_est"))
+    est = total_distinct_estimate(signer_rows(window), "signer", "distinct_payers_est")
     return est.select(F.lit(start).alias("week_start_date"), "distinct_payers_est")
 
 
 def approx_transactions_per_program(raw: DataFrame) -> DataFrame:
     """Estimated distinct ids per program over raw rows with an id and a program, without deduplicating first."""
-    keyed = raw.where(F.col("id").isNotNull() & F.col("executing_account").isNotNull())
-    return keyed.groupBy(F.col("executing_account").alias("program_called")).agg(
-        F.approx_count_distinct("id", SKETCH_RSD).cast("double").alias("transaction_est")
+    keyed = raw.where(F.col("id").isNotNull() & F.col("executing_account").isNotNull()).select(
+        F.col("executing_account").alias("program_called"), "id"
     )
+    return distinct_estimate(keyed, ["program_called"], "id", "transaction_est")
 
 
 def approx_daily_active_signers(stage: DataFrame) -> DataFrame:
     """Estimated distinct signers per block date; every date with stage rows appears."""
     dates = stage.select("blockDate").distinct()
-    est = signer_rows(stage, "blockDate").groupBy("blockDate").agg(
-        F.approx_count_distinct("signer", SKETCH_RSD).cast("double").alias("signers_est")
-    )
+    est = distinct_estimate(signer_rows(stage, "blockDate"), ["blockDate"], "signer", "signers_est")
     return dates.join(est, "blockDate", "left").select(
         "blockDate", F.coalesce("signers_est", F.lit(0.0)).alias("signers_est")
     )

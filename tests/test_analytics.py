@@ -188,3 +188,22 @@ def test_fee_quantiles_are_real_fees_near_their_rank(spark, request, which):
         for q, v in ((0.5, r.fee_p50), (0.9, r.fee_p90), (0.99, r.fee_p99)):
             ranks = [i for i, x in enumerate(values, start=1) if x == v]
             assert ranks and min(abs(i - q * len(values)) for i in ranks) <= 0.01 * len(values) + 1
+
+
+def test_large_groups_use_the_sketch_within_three_percent(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators.sketches import EXACT_BELOW, distinct_estimate, total_distinct_estimate
+
+    # Made-up values: group "big" has 3 * EXACT_BELOW distinct values, group "small" 17, each repeated.
+    n = 3 * EXACT_BELOW
+    big = spark.range(2 * n).select(F.lit("big").alias("g"), (F.col("id") % n).cast("string").alias("v"))
+    small = spark.range(40).select(F.lit("small").alias("g"), (F.col("id") % 17).cast("string").alias("v"))
+    rows = big.unionByName(small).repartition(6)
+    got = {r.g: r.est for r in distinct_estimate(rows, ["g"], "v", "est").collect()}
+    assert got["small"] == 17
+    assert abs(got["big"] - n) <= 0.03 * n
+    total = total_distinct_estimate(rows, "v", "est").first().est
+    assert abs(total - n) <= 0.03 * n
+    empty = total_distinct_estimate(rows.where("false"), "v", "est").first().est
+    assert empty == 0
