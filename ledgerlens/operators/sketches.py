@@ -24,31 +24,42 @@ SKETCH_RSD = 0.007
 # Groups whose estimate is below this are counted exactly: a single register collision
 # would already exceed 3% of a small count, and exact counting of small groups is cheap.
 EXACT_BELOW = 50000
+# Coarse sketch (2^10 registers) used only to decide which groups are small.
+PROBE_RSD = 0.05
 # percentile_approx accuracy: the rank error is at most 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10000
 
 
 def distinct_estimate(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """Distinct ``value`` per ``keys`` group: a sketch for large groups, exact below ``EXACT_BELOW``.
+    """Distinct ``value`` per ``keys`` group: exact for small groups, a fine sketch for large ones.
 
-    The sketch runs over all rows; only the rows of groups it finds small are
-    then counted exactly (a semi-join on those groups), so the exact work is
-    bounded by ``EXACT_BELOW`` values per group.
+    A coarse sketch (about 1 KB per group) first sorts the groups: those it
+    puts under ``EXACT_BELOW`` are counted exactly from their own rows, the
+    rest get the fine sketch over their own rows only.  Exact work is thus
+    bounded per group, and fine sketch buffers exist only for large groups.
     """
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct(value, SKETCH_RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
+    probe = rows.groupBy(*keys).agg(F.approx_count_distinct(value, PROBE_RSD).alias("_probe"))
+    small = probe.where(F.col("_probe") < EXACT_BELOW).select(*keys)
+    large = probe.where(F.col("_probe") >= EXACT_BELOW).select(*keys)
     exact = rows.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct(value).alias("_exact"))
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_est").cast("double").alias(name)
+    fine = rows.join(large, keys, "left_semi").groupBy(*keys).agg(
+        F.approx_count_distinct(value, SKETCH_RSD).alias("_fine")
+    )
+    return (
+        probe.select(*keys)
+        .join(exact, keys, "left")
+        .join(fine, keys, "left")
+        .select(*keys, F.coalesce("_exact", "_fine").cast("double").alias(name))
     )
 
 
 def total_distinct_estimate(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Distinct ``value`` over all rows, as one row: exact when the sketch finds fewer than ``EXACT_BELOW``."""
-    est = rows.agg(F.approx_count_distinct(value, SKETCH_RSD)).scalar()
-    small = est < F.lit(EXACT_BELOW)
+    probe = rows.agg(F.approx_count_distinct(value, PROBE_RSD)).scalar()
+    small = probe < F.lit(EXACT_BELOW)
     exact = rows.where(small).agg(F.count_distinct(value).alias("_exact"))
-    return exact.select(F.when(small, F.col("_exact")).otherwise(est).cast("double").alias(name))
+    fine = rows.where(~small).agg(F.approx_count_distinct(value, SKETCH_RSD)).scalar()
+    return exact.select(F.when(small, F.col("_exact")).otherwise(fine).cast("double").alias(name))
 
 
 def approx_weekly_active_signers(stage: DataFrame, as_of=DEFAULT_AS_OF, days: int = WEEK_DAYS) -> DataFrame:
