@@ -241,6 +241,17 @@ class LedgerStore:
         weekly = M.upsert(self._latest("weekly", WEEKLY_SCHEMA, before=load_id), rows, "week_start_date")
         self._write(weekly.withColumn("load_id", F.lit(load_id).cast("bigint")), "weekly", "load_id")
 
+    def restate_weekly(self, load_id: int) -> None:
+        """Recount every stored weekly row over current stage, as a new snapshot ``load_id``.
+
+        Late transactions reach the weeks they belong to; no row is added or
+        removed.  The table is replaced as a whole: readers keep seeing the
+        previous snapshot until the new one is written.
+        """
+        current = self._latest("weekly", WEEKLY_SCHEMA, before=load_id)
+        restated = M.restate_weekly_history(self.stage_columns(["blockDate", "signers"]), current)
+        self._write(restated.withColumn("load_id", F.lit(load_id).cast("bigint")), "weekly", "load_id")
+
     def refresh_weekly(self, as_of: dt.date, load_id: int) -> None:
         """Set the weekly row of ``as_of`` from current stage in snapshot ``load_id``."""
         start = as_of - dt.timedelta(days=M.WEEK_DAYS)

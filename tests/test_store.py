@@ -97,3 +97,16 @@ def test_later_day_adds_a_weekly_row_and_empty_week_gives_zero(spark, store):
     assert rows[dt.date(2024, 1, 19)] == 4
     store.refresh_weekly(dt.date(2030, 1, 1), load_id=5)
     assert weekly(store)[dt.date(2029, 12, 25)] == 0
+
+
+def test_restate_weekly_recounts_every_stored_week(spark, store):
+    load_batch(spark, store, 1)
+    load_batch(spark, store, 2)
+    before = weekly(store)
+    store.restate_weekly(load_id=3)
+    after = weekly(store)
+    assert set(after) == set(before)
+    # 2024-01-01 had 99 in the stored baseline; no stage row falls in that week.
+    assert after[dt.date(2024, 1, 1)] == 0
+    # Window 2024-01-18..24 (upper bound now set): t1, t2, t3 (A, B) and t16 (H); t6 on 01-26 is outside.
+    assert after[dt.date(2024, 1, 18)] == 3
