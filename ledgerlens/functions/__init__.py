@@ -1,0 +1 @@
+"""Column expressions over transaction documents and stored ledger rows."""

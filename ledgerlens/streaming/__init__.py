@@ -1,0 +1 @@
+"""Structured Streaming jobs for landed batches and the transaction topic."""
