@@ -89,3 +89,35 @@ def test_upsert_replaces_and_is_idempotent(spark, stored, new):
     expected = {**stored, **new}
     assert {r.program_called: r.transaction_count for r in once.collect()} == expected
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    edges=st.lists(st.tuples(st.integers(0, 24), st.integers(0, 24)), max_size=40),
+    lonely=st.lists(st.integers(25, 29), max_size=3),
+)
+def test_components_match_union_find(spark, edges, lonely):
+    from ledgerlens.operators.components import connected_components
+
+    names = [(f"n{a:02d}", f"n{b:02d}") for a, b in edges]
+    nodes = sorted({n for pair in names for n in pair} | {f"n{i:02d}" for i in lonely})
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in names:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for n in nodes:
+        members.setdefault(find(n), []).append(n)
+    expected = {n: (min(g), len(g)) for g in members.values() for n in g}
+    got = connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "node string"),
+        spark.createDataFrame(names, "src string, dst string"),
+    )
+    assert {r.node: (r.component, r.size) for r in got.collect()} == expected
