@@ -44,9 +44,11 @@ def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text parsed and its top-level value is an object.
 
+    The text must also end with the object's closing brace: the parser stops
+    after the first complete value, so text after it would otherwise pass.
     Never null: a null text is not an object.
     """
-    return F.coalesce(parsed.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
+    return F.coalesce(parsed.isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))
 
 
 def field(parsed: Column, path: str, type_: str) -> Column:

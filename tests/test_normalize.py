@@ -54,3 +54,10 @@ def test_null_meta_and_corrupt_documents(spark):
     assert len(raw) == 1 and raw[0].meta is None and raw[0].id is None
     bad = sorted(r.seq for r in corrupt_documents(landed).collect())
     assert bad == [1, 2, 3, 4, 5]
+
+
+def test_text_after_an_object_is_not_an_object(spark):
+    # Made-up documents: a complete object followed by stray text, and one with trailing spaces.
+    docs = ['{"blockTime": 1705708800} x', '{"blockTime": 1705708800}  \n']
+    landed = spark.createDataFrame([("20240125", 1, i, "a", LANDED_AT, d) for i, d in enumerate(docs)], LANDED_DDL)
+    assert [r.seq for r in corrupt_documents(landed).collect()] == [0]
