@@ -226,6 +226,7 @@ def test_fetch_keeps_rate_limit_and_retry_pause(spark):
     start = time.monotonic()
     got = fetch_json(requests, "http://rpc.invalid", transport, partitions=1, rate_per_second=10, pause_seconds=0.3).collect()
     elapsed = time.monotonic() - start
-    # Eight sends (three for s0) at most ten per second, plus two pauses of 0.3 s.
-    assert elapsed >= 0.7 + 0.6
+    # Eight sends (three for s0) leave seven gaps: the two before retries last the 0.3 s pause,
+    # the other five at least the 0.1 s a rate of ten per second allows.
+    assert elapsed >= 2 * 0.3 + 5 * 0.1
     assert sorted(r.attempts for r in got) == [1, 1, 1, 1, 1, 3]
