@@ -10,9 +10,10 @@ their sets have a similarity (shared over united shingles) of 0.75 or more.
   values (missed with probability below 3e-5 at 0.75), so it meets in one of the
   rarest lists that remain of either side once ``MATCHES - 1`` are set aside:
   only that prefix is merged, the longest lists are not.
-* Each list first compares its members with its most central member only.
-  Pairs of members not yet connected by confirmed links follow; lists already
-  connected give none, so a group of copies never meets pairwise.
+* Each list first compares its members with its most central member only, so a
+  group of copies does not meet pairwise.  Members without a link to the centre
+  are then compared with the others around it, in cells of bounded size that
+  report no more links than connect their rows.
 * Pairs with enough collisions are confirmed on their full shingle sets, and
   connected components of the confirmed links are the groups.
 """
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.bundles import small_side
+from ledgerlens.llm.bundles import numbers, small_side
 from ledgerlens.llm.words import BASE, NON_SPACE, Words, mix, text_slices, windows
 from ledgerlens.operators.components import connected_components
 from ledgerlens.sources.workspace import new_folder
@@ -35,6 +36,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 COORDINATES = 24
 MATCHES = 9
+CELL_ROWS = 256
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
 
@@ -139,8 +141,7 @@ class _Search:
             F.zip_with("one", "other", lambda a, b: (a == b).cast("int")), F.lit(0), lambda total, same: total + same
         )
         return (
-            pairs.distinct()
-            .join(signed.withColumnsRenamed({"id": "src", "signature": "one"}), "src")
+            pairs.join(signed.withColumnsRenamed({"id": "src", "signature": "one"}), "src")
             .join(signed.withColumnsRenamed({"id": "dst", "signature": "other"}), "dst")
             .where(agreed >= MATCHES)
             .select("src", "dst")
@@ -163,23 +164,83 @@ class _Search:
         centres = postings.groupBy("key").agg(central.alias("centre"))
         spokes = postings.join(centres, "key").where(F.col("id") != F.col("centre"))
         spokes = spokes.select(F.col("id").alias("src"), F.col("centre").alias("dst"))
+        spokes = self.written(spokes.distinct(), "spokes")
         first = self.written(self.confirmed(self.colliding(spokes, entries), sets), "central-links")
+        second = self.written(self.further_links(spokes, first, entries, sets), "further-links")
+        return first.unionByName(second)
+
+    def further_links(self, spokes: DataFrame, links: DataFrame, entries: DataFrame, sets: DataFrame) -> DataFrame:
+        """Links of the entries that are not linked to their centre with others that share the centre.
 
-        # Entries that confirmed links connect share a label; lists with several labels still hold open pairs.
-        near = first.groupBy("src").agg(F.max("dst").alias("near"))
-        far = near.select(F.col("src").alias("near"), F.col("near").alias("far"))
-        labels = near.join(far, "near", "left").select(F.col("src").alias("id"), F.coalesce("far", "near").alias("label"))
-        labelled = postings.join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
-        usual = labelled.groupBy("key").agg(F.mode("label").alias("usual"), F.min("label").alias("a"), F.max("label").alias("b"))
-        open_lists = self.written(labelled.join(usual.where(F.col("a") != F.col("b")), "key").drop("a", "b"), "open-lists")
-        outside = open_lists.where(F.col("label") != F.col("usual")).select(
-            "key", F.col("id").alias("src"), F.col("label").alias("own")
+        Entries linked to the centre are connected already, so only outsiders are
+        compared, each with all members.  Large groups are cut into a grid of
+        cells with at most about ``CELL_ROWS`` outsiders and as many members.
+        """
+        known = links.select("src", "dst", F.lit(True).alias("linked"))
+        members = spokes.join(known, ["src", "dst"], "left").select(
+            F.col("src").alias("id"), F.col("dst").alias("centre"), F.col("linked").isNull().alias("outside")
         )
-        once = (F.col("label") == F.col("usual")) | (F.col("id") < F.col("src"))
-        pairs = outside.join(open_lists, "key").where((F.col("own") != F.col("label")) & once)
-        pairs = pairs.select(F.greatest("src", "id").alias("src"), F.least("src", "id").alias("dst"))
-        second = self.written(self.confirmed(self.colliding(pairs, entries), sets), "further-links")
-        return first.unionByName(second)
+        size = members.groupBy("centre").agg(F.count(F.lit(1)).alias("size"), F.max("outside").alias("open"))
+        size = size.where(F.col("open") & (F.col("size") > 1)).select(
+            "centre", (F.floor(F.col("size") / CELL_ROWS) + 1).cast("int").alias("blocks")
+        )
+        own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+        every = F.sequence(F.lit(0), F.col("blocks") - 1)
+        as_member = F.transform(every, lambda other: F.struct(other.alias("row"), F.col("own").alias("column")))
+        as_outsider = F.transform(
+            F.filter(every, lambda other: F.col("outside") & (other != F.col("own"))),
+            lambda other: F.struct(F.col("own").alias("row"), other.alias("column")),
+        )
+        placed = members.join(size, "centre").withColumn("own", own)
+        full = placed.join(entries.select("id", "signature"), "id").join(sets, "id")
+        cells = full.select(
+            "centre", F.explode(F.concat(as_member, as_outsider)).alias("cell"), "own", "outside", "id", "signature", "shingles"
+        )
+        return cells.groupBy("centre", "cell").applyInArrow(_cell_links, f"src {self.kind}, dst {self.kind}")
+
+
+def _shared_shingles(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """Sizes of all intersections of the sets in ``one`` with those in ``other``."""
+    out = np.zeros((len(one), len(other)), np.float32)
+    left, right = np.concatenate(one), np.concatenate(other)
+    terms = np.intersect1d(left, right)
+    for at in range(0, len(terms), 4096):
+        part = terms[at : at + 4096]
+        sides = []
+        for sets, every in ((one, left), (other, right)):
+            inside = np.flatnonzero((every >= part[0]) & (every <= part[-1]))
+            place = np.minimum(np.searchsorted(part, every[inside]), len(part) - 1)
+            same = part[place] == every[inside]
+            table = np.zeros((len(sets), len(part)), np.float32)
+            table[np.repeat(np.arange(len(sets)), [len(s) for s in sets])[inside[same]], place[same]] = 1
+            sides.append(table)
+        out += sides[0] @ sides[1].T
+    return out
+
+
+def _cell_links(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
+    """Confirmed links between the outsiders and the members of a cell: enough to connect what is linked."""
+    where = key[1].as_py()
+    own, outside = cell["own"].to_numpy(), cell["outside"].to_numpy()
+    rows, columns = np.flatnonzero(outside & (own == where["row"])), np.flatnonzero(own == where["column"])
+    src, dst = [], []
+    if len(rows) and len(columns):
+        sets = [*numbers(cell["shingles"])]
+        signature = cell["signature"].combine_chunks().flatten().to_numpy().reshape(len(sets), -1)
+        sizes = np.array([len(s) for s in sets])
+        shared = _shared_shingles([sets[i] for i in rows], [sets[i] for i in columns]).astype(np.int64)
+        matches = sum((signature[rows, c][:, None] == signature[columns, c]).astype(np.int8) for c in range(COORDINATES))
+        united = sizes[rows][:, None] + sizes[columns] - shared
+        linked = (matches >= MATCHES) & (100 * shared >= SIMILARITY_PERCENT * united)
+        group = np.arange(len(sets))
+        for a, b in zip(*np.nonzero(linked)):
+            a, b = rows[a], columns[b]
+            if group[a] != group[b]:
+                group[group == group[b]] = group[a]
+                src.append(a)
+                dst.append(b)
+    ids = cell["id"]
+    return pa.table({"src": ids.take(pa.array(src, pa.int64())), "dst": ids.take(pa.array(dst, pa.int64()))})
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
