@@ -44,6 +44,31 @@ def weekly_active_signers(
     return counted.select(F.lit(start).alias("week_start_date"), "distinct_payers")
 
 
+def signers_after_batches(stage: DataFrame, last: dict[dt.date, int], days: int = WEEK_DAYS) -> DataFrame:
+    """``weekly_active_signers`` of several days in one pass, each over its own batches.
+
+    ``last`` maps a day to the last ``batch_id`` that its row counts.  Days
+    without signers have no row.
+    """
+    starts = {day: day - dt.timedelta(days=days) for day in last}
+    wanted = F.array(
+        *[
+            F.struct(F.lit(day).alias("day"), F.lit(starts[day]).alias("start"), F.lit(batch).alias("batch"))
+            for day, batch in last.items()
+        ]
+    )
+    counts = F.filter(
+        wanted,
+        lambda d: (F.col("blockDate") >= d["start"]) & (F.col("blockDate") != d["day"]) & (F.col("batch_id") <= d["batch"]),
+    )
+    rows = stage.where(F.col("blockDate") >= F.lit(min(starts.values()))).select("signers", F.explode(counts).alias("_d"))
+    return (
+        signer_rows(rows.select("signers", F.col("_d.start").alias("week_start_date")), "week_start_date")
+        .groupBy("week_start_date")
+        .agg(F.count_distinct("signer").alias("distinct_payers"))
+    )
+
+
 def signers_per_window(stage: DataFrame, windows: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
     """Distinct signers over stage rows dated ``week_start_date`` to ``week_start_date + days - 1``.
 

@@ -35,7 +35,7 @@ def transform(store: LedgerStore, landed: DataFrame, batches: list[int], as_of=D
 
     Returns the raw rows of those batches, read back from storage.
     """
-    store.quarantine_documents(corrupt_documents(landed))
+    store.quarantine_documents(corrupt_documents(landed), batches)
     return store.append_raw(normalize_documents(landed, as_of, ingested_at), batches)
 
 
@@ -64,7 +64,7 @@ def load_all(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> LedgerSto
     batches = sorted(set(batch_ids(landed)) | set(batch_ids(history)))
     rows = history.select(*RAW_COLUMNS).unionByName(normalize_documents(landed, as_of).select(*RAW_COLUMNS))
     run_together(
-        partial(store.quarantine_documents, corrupt_documents(landed)),
+        partial(store.quarantine_documents, corrupt_documents(landed), batches),
         partial(store.load, rows, batches, load_id=max(batches), as_of=as_date(as_of)),
     )
     return store

@@ -2,17 +2,22 @@
 
 Tables (Parquet):
 
-- ``raw``, ``rejected``, ``quarantine``: append-only, one folder per ``batch_id``.
-- ``stage``: one row per transaction id, in the folder of the batch whose
-  delivery won; ``meta`` and ``transaction`` are stored as VARIANT.
+- ``raw``, ``rejected``, ``quarantine``: append-only, one folder per ``batch_id``
+  and ``part``.  A batch loaded whole is part 0; a stream numbers the parts of a
+  batch by its micro-batches, so files of one batch may arrive at any time.
+- ``stage``: one row per transaction id, in the folder of the delivery that won;
+  ``meta`` and ``transaction`` are stored as VARIANT.
+- ``superseded``: stage rows that an earlier delivery replaced when it arrived
+  late, one folder per ``load_id``.
 - ``programs``, ``weekly``: full snapshots, one folder per ``load_id``;
   readers take the latest one.
 
-A load of batches ``B`` with id ``L`` writes only the ``B`` folders and the
-``L`` snapshots, and reads only stage rows of smaller batches and snapshots
-of smaller loads.  Running the same load again therefore rewrites the same
-files: a retry or a replayed micro-batch changes nothing, and the same rows
-under a new batch id grow raw and rejects only.
+A load of batches ``B`` as part ``P`` with id ``L`` writes only the folders of
+``B`` and ``P`` and the folders of ``L``, and never reads what it wrote before.
+Running the same load again therefore gives the same tables: a retry or a
+replayed micro-batch changes nothing, and the same rows under a new batch id
+grow raw and rejects only.  ``load_id`` follows the order of processing; the
+smallest ``(batch_id, seq)`` of an id wins whatever that order is.
 """
 
 from __future__ import annotations
@@ -24,7 +29,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ledger import signers_to_text
 from ledgerlens.operators import metrics as M
 from ledgerlens.operators.normalize import RAW_COLUMNS
 from ledgerlens.operators.stage import accepted_rows, first_wins, rejected_rows
@@ -41,11 +45,15 @@ STAGE_SCHEMA = (
 )
 QUARANTINE_COLUMNS = ["seq", "run_date", "address", "doc_chars", "doc", "batch_id"]
 QUARANTINE_SCHEMA = "seq BIGINT, run_date STRING, address STRING, doc_chars INT, doc STRING, batch_id BIGINT"
-WEEKLY_SCHEMA = "week_start_date DATE, distinct_payers BIGINT, load_id BIGINT"
+SUPERSEDED_SCHEMA = "id STRING, batch_id BIGINT, seq BIGINT, executing_account STRING, load_id BIGINT"
+# after_batch is the last batch a row counts; baseline rows have none.
+WEEKLY_SCHEMA = "week_start_date DATE, distinct_payers BIGINT, after_batch BIGINT, load_id BIGINT"
 # from_stage marks counts kept from stage (as opposed to counts carried over from a baseline).
 PROGRAMS_SCHEMA = "program_called STRING, transaction_count BIGINT, from_stage BOOLEAN, load_id BIGINT"
 # Load id of the snapshots a store starts from.
 BASELINE_LOAD = -1
+# Load ids of a stream's micro-batches start here, after those of all batch loads.
+STREAM_LOADS = 1 << 40
 
 
 def run_together(*actions: Callable[[], None]) -> None:
@@ -71,7 +79,8 @@ class LedgerStore:
         """A stored table read with its declared schema; empty when never written."""
         if not exists(self.spark, self.path(table)):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        columns = [field.split()[0] for field in schema.split(", ")]
+        return self.spark.read.schema(schema).parquet(self.path(table)).select(*columns)
 
     def raw(self) -> DataFrame:
         return self.read("raw", RAW_SCHEMA)
@@ -83,7 +92,10 @@ class LedgerStore:
         return self.read("quarantine", QUARANTINE_SCHEMA)
 
     def stage(self) -> DataFrame:
-        return self.read("stage", STAGE_SCHEMA)
+        superseded = self.read("superseded", SUPERSEDED_SCHEMA)
+        return self.read("stage", STAGE_SCHEMA).join(superseded, ["id", "batch_id", "seq"], "left_anti").select(
+            *[field.split()[0] for field in STAGE_SCHEMA.split(", ")]
+        )
 
     def _latest(self, table: str, schema: str, before: int | None = None) -> DataFrame:
         """The newest snapshot of ``table`` (older than load ``before`` when given)."""
@@ -95,7 +107,7 @@ class LedgerStore:
 
     def weekly(self) -> DataFrame:
         """The current weekly active-signer table."""
-        return self._latest("weekly", WEEKLY_SCHEMA)
+        return self._latest("weekly", WEEKLY_SCHEMA).select("week_start_date", "distinct_payers")
 
     def programs(self) -> DataFrame:
         """The current per-program transaction table."""
@@ -103,14 +115,32 @@ class LedgerStore:
 
     # Writing -----------------------------------------------------------
 
-    def _write(self, df: DataFrame, table: str, partition: str) -> None:
+    def _write(self, df: DataFrame, table: str, *partition: str) -> None:
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
+            .partitionBy(*partition)
             .parquet(self.path(table))
         )
 
+    def _write_part(self, df: DataFrame, table: str, batch_ids: list[int], part: int, *order: str) -> None:
+        """Replace this part of the batches by ``df``; what a rerun no longer has is emptied.
+
+        Rows of one batch meet in tasks of even size, sorted by ``order``.
+        """
+        empty = self.spark.createDataFrame([], df.drop("batch_id").schema)
+        for batch_id in batch_ids:
+            folder = f"{self.path(table)}/batch_id={batch_id}/part={part}"
+            if exists(self.spark, folder):
+                empty.write.mode("overwrite").parquet(folder)
+        rows = df.withColumn("part", F.lit(part).cast("bigint")).hint("rebalance", "batch_id")
+        self._write(rows.sortWithinPartitions("batch_id", "part", *order), table, "batch_id", "part")
+
+    def _part(self, table: str, schema: str, batch_ids: list[int], part: int, own: bool = True) -> DataFrame:
+        """The rows of a stored table that belong to this part of the batches, or all the others."""
+        inside = F.col("batch_id").isin(list(batch_ids)) & (F.col("part") == part)
+        return self.read(table, schema + ", part BIGINT").where(inside if own else ~inside).drop("part")
+
     def initialize(self, weekly: DataFrame | None = None, programs: DataFrame | None = None) -> None:
         """Start from stored aggregate tables (for example an earlier database's snapshots)."""
         if weekly is not None:
@@ -118,6 +148,7 @@ class LedgerStore:
                 weekly.select(
                     "week_start_date",
                     F.col("distinct_payers").cast("bigint").alias("distinct_payers"),
+                    F.lit(None).cast("bigint").alias("after_batch"),
                     F.lit(BASELINE_LOAD).cast("bigint").alias("load_id"),
                 ),
                 "weekly",
@@ -135,14 +166,14 @@ class LedgerStore:
                 "load_id",
             )
 
-    def append_raw(self, raw_rows: DataFrame, batch_ids: list[int]) -> DataFrame:
-        """Write raw rows into their batch folders (replacing those batches) and read them back."""
-        self._write(raw_rows.select(*RAW_COLUMNS), "raw", "batch_id")
-        return self.raw().where(F.col("batch_id").isin(list(batch_ids)))
+    def append_raw(self, raw_rows: DataFrame, batch_ids: list[int], part: int = 0) -> DataFrame:
+        """Write raw rows into their batch folders (replacing this part of them) and read them back."""
+        self._write_part(raw_rows.select(*RAW_COLUMNS), "raw", batch_ids, part)
+        return self._part("raw", RAW_SCHEMA, batch_ids, part)
 
-    def quarantine_documents(self, corrupt: DataFrame) -> None:
+    def quarantine_documents(self, corrupt: DataFrame, batch_ids: list[int], part: int = 0) -> None:
         """Keep documents that are not JSON objects, with their original text, per batch."""
-        self._write(corrupt.select(*QUARANTINE_COLUMNS), "quarantine", "batch_id")
+        self._write_part(corrupt.select(*QUARANTINE_COLUMNS), "quarantine", batch_ids, part)
 
     def load(
         self,
@@ -151,33 +182,34 @@ class LedgerStore:
         load_id: int,
         as_of: dt.date | None = None,
         weekly_after: list[tuple[int, dt.date]] | None = None,
+        part: int = 0,
     ) -> None:
         """Load raw rows of ``batch_ids``: raw, rejects, stage, program counts and weekly rows.
 
-        ``load_id`` orders the snapshots; use the largest batch id of the load.
+        ``load_id`` orders the snapshots; give later loads larger ones.
         ``as_of`` sets the weekly row of that day over the whole stage.
-        ``weekly_after`` lists ``(batch_id, day)`` pairs: the row of ``day`` as
-        it stood right after that batch, which is the stage rows of batches up
-        to it (a winner never moves to a later batch).  Loading several
-        batches at once this way gives the same tables as loading them one by
-        one.
+        ``weekly_after`` lists ``(batch_id, day)`` pairs: the row of ``day``
+        counts the stage rows of batches up to that one.  Weekly rows of earlier
+        loads that count any of ``batch_ids`` are counted again.  The tables do
+        not depend on how rows are divided into loads, or on their order.
         """
-        new = self.append_raw(raw_rows, batch_ids)
+        new = self.append_raw(raw_rows, batch_ids, part)
 
         stage_cols = [c for c in RAW_COLUMNS if c != "id"]
         candidates = first_wins(accepted_rows(new), stage_cols)
-        # Stage rows of earlier batches; the folders this load rewrites are pruned, not read.
-        prior = (
-            self.stage()
-            .where(~F.col("batch_id").isin(list(batch_ids)))
-            .select(F.col("id").alias("_id"), F.col("batch_id").alias("_batch"))
-        )
-        # Earlier stage rows of this load's ids only: the candidate ids are the
+        # Stage rows of other loads with this load's ids: the candidates are the
         # small side, so the history is scanned and probed, not shuffled.
-        seen = prior.join(candidates.select(F.col("id").alias("_id")), "_id", "left_semi")
-        winners = candidates.join(
-            seen, (candidates["id"] == seen["_id"]) & (seen["_batch"] < candidates["batch_id"]), "left_anti"
+        replaced = self.read("superseded", SUPERSEDED_SCHEMA).where(F.col("load_id") != load_id)
+        seen = (
+            self._part("stage", STAGE_SCHEMA, batch_ids, part, own=False)
+            .select("id", "batch_id", "seq", "executing_account")
+            .join(candidates.select("id"), "id", "left_semi")
+            .join(replaced, ["id", "batch_id", "seq"], "left_anti")
         )
+        arrival = candidates.select("id", F.struct("batch_id", "seq").alias("_arrival"))
+        late = F.struct("batch_id", "seq") > F.col("_arrival")
+        known = seen.join(arrival, "id")
+        winners = candidates.join(known.where(~late), "id", "left_anti")
         stage_rows = winners.select(
             "id",
             "blockTime",
@@ -190,55 +222,61 @@ class LedgerStore:
             "sys_insertdatetime",
             "batch_id",
             "seq",
-        ).sortWithinPartitions("blockDate")
+        )
+        beaten = known.where(late).select("id", "batch_id", "seq", "executing_account")
+        # Written first: the stage folders it reads are not the ones that this load rewrites.
+        beaten.write.mode("overwrite").parquet(f"{self.path('superseded')}/load_id={load_id}")
         run_together(
-            lambda: self._write(rejected_rows(new), "rejected", "batch_id"),
-            lambda: self._write(stage_rows, "stage", "batch_id"),
+            lambda: self._write_part(rejected_rows(new), "rejected", batch_ids, part),
+            lambda: self._write_part(stage_rows, "stage", batch_ids, part, "blockDate"),
         )
-        added = self.stage().where(F.col("batch_id").isin(list(batch_ids)))
 
-        # Stage ids are unique and never change, so a program's stage count is its
-        # previous stage count plus this load's new stage rows.  A count carried
-        # over from the baseline is replaced, not added to, once the program
-        # reaches stage; programs this load does not touch keep their row.
+        # A program's stage count is its previous one plus this load's new stage
+        # rows, less those that they replaced.  A count carried over from the
+        # baseline is replaced, not added to, once the program reaches stage;
+        # programs this load does not touch keep their row.
         previous = self._latest("programs", PROGRAMS_SCHEMA, before=load_id)
-        delta = added.groupBy(F.col("executing_account").alias("program_called")).agg(
-            F.count(F.lit(1)).alias("_delta")
-        )
+        added = self._part("stage", STAGE_SCHEMA, batch_ids, part).select("executing_account", F.lit(1).alias("n"))
+        removed = self.read("superseded", SUPERSEDED_SCHEMA).where(F.col("load_id") == load_id)
+        changes = added.unionByName(removed.select("executing_account", F.lit(-1).alias("n")))
+        delta = changes.groupBy(F.col("executing_account").alias("program_called")).agg(F.sum("n").alias("_delta"))
         merged = previous.join(delta, "program_called", "full_outer")
         touched = F.col("_delta").isNotNull()
-        counted = F.when(F.col("from_stage"), F.col("transaction_count")).otherwise(F.lit(0)) + F.col("_delta")
-        programs = merged.select(
+        kept = F.when(F.col("from_stage"), F.col("transaction_count")).otherwise(F.lit(0))
+        programs = merged.where(~touched | (F.coalesce(kept, F.lit(0)) + F.col("_delta") > 0)).select(
             "program_called",
-            F.when(touched, counted).otherwise(F.col("transaction_count")).alias("transaction_count"),
+            F.when(touched, kept + F.col("_delta")).otherwise(F.col("transaction_count")).alias("transaction_count"),
             (F.coalesce("from_stage", F.lit(False)) | touched).alias("from_stage"),
             F.lit(load_id).cast("bigint").alias("load_id"),
         )
         after = list(weekly_after or [])
         if as_of is not None:
             after.append((max(batch_ids), as_of))
-        weekly = [lambda: self.refresh_weekly_after(after, load_id)] if after else []
+        weekly = [lambda: self.refresh_weekly_after(after, load_id, min(batch_ids))] if after else []
         run_together(lambda: self._write(programs, "programs", "load_id"), *weekly)
 
-    def refresh_weekly_after(self, after: list[tuple[int, dt.date]], load_id: int) -> None:
+    def refresh_weekly_after(self, after: list[tuple[int, dt.date]], load_id: int, changed: int | None = None) -> None:
         """Set the weekly row of each ``day`` from the stage rows of batches up to its ``batch_id``.
 
-        When a day appears more than once, its last batch decides.
+        When a day appears more than once, its last batch decides.  Stored rows
+        that count batch ``changed`` or a later one are set again too.  All days
+        are counted in one scan of stage.
         """
-        last = {}
-        for batch_id, day in sorted(after):
-            last[day] = batch_id
-        rows = None
-        for day, batch_id in sorted(last.items()):
-            start = day - dt.timedelta(days=M.WEEK_DAYS)
-            stage = (
-                self.stage()
-                .where((F.col("blockDate") >= F.lit(start)) & (F.col("batch_id") <= batch_id))
-                .select("blockDate", "signers")
-            )
-            row = M.weekly_active_signers(stage, day)
-            rows = row if rows is None else rows.unionByName(row)
-        weekly = M.upsert(self._latest("weekly", WEEKLY_SCHEMA, before=load_id), rows, "week_start_date")
+        current = self._latest("weekly", WEEKLY_SCHEMA, before=load_id)
+        last: dict[dt.date, int] = {}
+        stored = current.where(F.col("after_batch") >= changed).collect() if changed is not None else []
+        earlier = [(r.after_batch, r.week_start_date + dt.timedelta(days=M.WEEK_DAYS)) for r in stored]
+        for batch_id, day in [*after, *earlier]:
+            last[day] = max(batch_id, last.get(day, batch_id))
+        days = self.spark.createDataFrame(
+            [(day - dt.timedelta(days=M.WEEK_DAYS), batch_id) for day, batch_id in last.items()],
+            "week_start_date DATE, after_batch BIGINT",
+        )
+        counted = M.signers_after_batches(self.stage().select("blockDate", "batch_id", "signers"), last)
+        rows = days.join(counted, "week_start_date", "left").select(
+            "week_start_date", F.coalesce("distinct_payers", F.lit(0)).alias("distinct_payers"), "after_batch"
+        )
+        weekly = M.upsert(current, rows, "week_start_date")
         self._write(weekly.withColumn("load_id", F.lit(load_id).cast("bigint")), "weekly", "load_id")
 
     def restate_weekly(self, load_id: int) -> None:
@@ -249,17 +287,11 @@ class LedgerStore:
         previous snapshot until the new one is written.
         """
         current = self._latest("weekly", WEEKLY_SCHEMA, before=load_id)
-        restated = M.restate_weekly_history(self.stage_columns(["blockDate", "signers"]), current)
+        restated = M.restate_weekly_history(
+            self.stage_columns(["blockDate", "signers"]), current.select("week_start_date", "distinct_payers")
+        ).join(current.select("week_start_date", "after_batch"), "week_start_date")
         self._write(restated.withColumn("load_id", F.lit(load_id).cast("bigint")), "weekly", "load_id")
 
-    def refresh_weekly(self, as_of: dt.date, load_id: int) -> None:
-        """Set the weekly row of ``as_of`` from current stage in snapshot ``load_id``."""
-        start = as_of - dt.timedelta(days=M.WEEK_DAYS)
-        stage = self.stage().where(F.col("blockDate") >= F.lit(start)).select("blockDate", "signers")
-        row = M.weekly_active_signers(stage, as_of)
-        weekly = M.upsert(self._latest("weekly", WEEKLY_SCHEMA, before=load_id), row, "week_start_date")
-        self._write(weekly.withColumn("load_id", F.lit(load_id).cast("bigint")), "weekly", "load_id")
-
     # Views -------------------------------------------------------------
 
     def stage_rows(self) -> DataFrame:
@@ -285,8 +317,3 @@ class LedgerStore:
             "id", "batch_id", "seq", *[derived[c].alias(c) if c in derived else F.col(c) for c in columns]
         )
 
-
-def raw_for_database(raw: DataFrame) -> DataFrame:
-    """Raw rows with the signer list in database text form ``{A,B}``, for stores without arrays."""
-    return raw.withColumn("signers", signers_to_text(F.col("signers")))
-

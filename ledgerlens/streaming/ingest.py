@@ -1,12 +1,13 @@
 """Landed batches as a stream: raw log, rejects, stage and both aggregates kept current.
 
 The source is a file stream of landed-document files read with a declared
-schema.  Each micro-batch goes through ``foreachBatch``: its landed batches
-are loaded into a ``LedgerStore`` as one load that equals loading them one
-by one in ``batch_id`` order, each refreshing the weekly row of its landing day.  The store writes every batch and
-snapshot into its own folder and reads only earlier ones, so a micro-batch
-that is replayed after a failure rewrites the same files, and the stream's
-checkpoint makes a restart resume at the first unprocessed file.
+schema.  Each micro-batch goes through ``foreachBatch`` as one load of a
+``LedgerStore``, which also refreshes the weekly rows of its landing days.  The
+files of a landed batch may come in different micro-batches, and batches in any
+order: the tables are the same in the end.  A micro-batch that is replayed after
+a failure rewrites its own folders, and the checkpoint makes a restart resume at
+the first unprocessed file.  The checkpoint belongs to the store: one without
+the other cannot be continued.
 
 Stage is the deduplication state: ids are never forgotten, unlike
 ``dropDuplicatesWithinWatermark``, because a late redelivery must still lose
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.ledger import DEFAULT_AS_OF
 from ledgerlens.operators.normalize import corrupt_documents, normalize_documents
-from ledgerlens.plans.store import LedgerStore, run_together
+from ledgerlens.plans.store import STREAM_LOADS, LedgerStore, run_together
 from ledgerlens.sources.landing import LANDED_SCHEMA
 from ledgerlens.sources.workspace import exists
 
@@ -48,13 +49,13 @@ def _landing_days(batch: DataFrame) -> list[tuple[int, dt.date]]:
     return sorted((r["batch_id"], r["day"]) for r in rows)
 
 
-def process_landed(store: LedgerStore, batch: DataFrame, load: bool = True, as_of=DEFAULT_AS_OF) -> None:
-    """Transform (and load) the landed batches of one micro-batch as one load.
+def process_landed(
+    store: LedgerStore, batch: DataFrame, epoch: int = 0, load: bool = True, as_of=DEFAULT_AS_OF
+) -> None:
+    """Transform (and load) the landed rows of micro-batch ``epoch`` as one load.
 
-    The result equals loading them one by one in ``batch_id`` order: stage
-    picks first arrivals across the batches, and the weekly row of each
-    landing day is counted over the stage rows of batches up to that day's
-    last batch.  Retention is applied at ``as_of``.  Rows keep their landing
+    Stage keeps the first arrival of each id over all loads, and the weekly row
+    of each landing day counts the stage rows of batches up to that day's last.  Retention is applied at ``as_of``.  Rows keep their landing
     time as ``sys_insertdatetime``, so a replay writes exactly the same rows.
     """
     batch = batch.persist()
@@ -65,10 +66,10 @@ def process_landed(store: LedgerStore, batch: DataFrame, load: bool = True, as_o
         batch_ids = [b for b, _ in days]
         raw = normalize_documents(batch, as_of, ingested_at=F.col("landed_at"), keep=("batch_id", "seq", "landed_at"))
         if load:
-            work = partial(store.load, raw, batch_ids, load_id=max(batch_ids), weekly_after=days)
+            work = partial(store.load, raw, batch_ids, load_id=STREAM_LOADS + epoch, weekly_after=days, part=epoch + 1)
         else:
-            work = partial(store.append_raw, raw, batch_ids)
-        run_together(partial(store.quarantine_documents, corrupt_documents(batch)), work)
+            work = partial(store.append_raw, raw, batch_ids, part=epoch + 1)
+        run_together(partial(store.quarantine_documents, corrupt_documents(batch), batch_ids, epoch + 1), work)
     finally:
         batch.unpersist()
 
@@ -82,7 +83,7 @@ def start_ingest(
     as_of=DEFAULT_AS_OF,
 ) -> StreamingQuery:
     """Start the stream from ``source`` (see ``landed_stream``) into ``store``, checkpointed at ``checkpoint``."""
-    writer = source.writeStream.foreachBatch(lambda df, _epoch: process_landed(store, df, load, as_of)).option(
+    writer = source.writeStream.foreachBatch(lambda df, epoch: process_landed(store, df, epoch, load, as_of)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -3,10 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledger_rows import AS_OF, LANDED_AT, LANDED_DDL, landed_rows
 from ledgerlens.operators.normalize import normalize_documents
-from ledgerlens.plans.store import LedgerStore
+from ledgerlens.plans.store import QUARANTINE_SCHEMA, RAW_SCHEMA, STAGE_SCHEMA, LedgerStore
 
 
 def load_batch(spark, store, batch_id, as_of=AS_OF, renumber_to=None):
@@ -95,7 +96,7 @@ def test_later_day_adds_a_weekly_row_and_empty_week_gives_zero(spark, store):
     assert rows[dt.date(2024, 1, 18)] == 3
     # Window 2024-01-19 on, 01-26 excluded: t2 (A, B), t3 (B, A), t5 (D), t16 (H).
     assert rows[dt.date(2024, 1, 19)] == 4
-    store.refresh_weekly(dt.date(2030, 1, 1), load_id=5)
+    store.refresh_weekly_after([(2, dt.date(2030, 1, 1))], load_id=5)
     assert weekly(store)[dt.date(2029, 12, 25)] == 0
 
 
@@ -110,3 +111,24 @@ def test_restate_weekly_recounts_every_stored_week(spark, store):
     assert after[dt.date(2024, 1, 1)] == 0
     # Window 2024-01-18..24 (upper bound now set): t1, t2, t3 (A, B) and t16 (H); t6 on 01-26 is outside.
     assert after[dt.date(2024, 1, 18)] == 3
+
+
+def test_rerun_replaces_everything_even_with_nothing(spark, store):
+    load_batch(spark, store, 1)
+    store.quarantine_documents(spark.createDataFrame([(1, "20240125", "a", 1, "x", 1)], QUARANTINE_SCHEMA), [1])
+    nothing = spark.createDataFrame([], RAW_SCHEMA)
+    store.load(nothing, [1], load_id=1, as_of=AS_OF)
+    store.quarantine_documents(spark.createDataFrame([], QUARANTINE_SCHEMA), [1])
+    for table in (store.raw(), store.rejected(), store.stage(), store.quarantine()):
+        assert table.count() == 0
+    assert programs(store) == {"P1": 100, "P9": 5}
+
+
+def test_stage_files_are_few_and_sorted_by_date(spark, store):
+    rows = spark.createDataFrame(landed_rows(1) + landed_rows(2), LANDED_DDL).repartition(6)
+    store.load(normalize_documents(rows, AS_OF, ingested_at=LANDED_AT), [1, 2], load_id=2, as_of=AS_OF)
+    stage = store.read("stage", STAGE_SCHEMA)
+    assert stage.select(F.input_file_name()).distinct().count() == 2
+    for path in stage.inputFiles():
+        dates = [r.blockDate for r in spark.read.parquet(path).select("blockDate").collect()]
+        assert dates == sorted(dates)

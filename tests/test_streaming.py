@@ -58,6 +58,27 @@ def test_one_file_per_trigger_equals_one_trigger(spark, tmp_path):
         assert normalized([tuple(r) for r in a.collect()]) == normalized([tuple(r) for r in b.collect()])
 
 
+def stored(store):
+    tables = [store.raw(), store.rejected(), store.quarantine(), store.stage().drop("meta", "transaction")]
+    return [normalized([tuple(r) for r in t.collect()]) for t in [*tables, store.programs(), store.weekly()]]
+
+
+@pytest.mark.parametrize("order", ["split", "reversed", "restarted"])
+def test_tables_do_not_depend_on_how_files_arrive(spark, tmp_path, order):
+    first, second = landed_rows(1), landed_rows(2)
+    halves = [first[1::2], second, first[::2]]
+    parts = {"split": [first[::2], first[1::2], second], "reversed": [second, first], "restarted": halves}[order]
+    whole = LedgerStore(spark, str(tmp_path / "whole"))
+    ingest.process_landed(whole, spark.createDataFrame(first + second, LANDED_DDL))
+    landing, store = str(tmp_path / "landed"), LedgerStore(spark, str(tmp_path / "parts"))
+    for rows in parts:
+        spark.createDataFrame(rows, LANDED_DDL).coalesce(1).write.mode("append").parquet(landing)
+        if order == "restarted":
+            ingest.run_ingest(spark, landing, store, str(tmp_path / "checkpoint"))
+    ingest.run_ingest(spark, landing, store, str(tmp_path / "checkpoint"), files_per_trigger=1)
+    assert stored(store) == stored(whole)
+
+
 def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
     store = LedgerStore(spark, str(tmp_path / "ledger"))
     batch = spark.createDataFrame(landed_rows(1) + landed_rows(2), LANDED_DDL)
