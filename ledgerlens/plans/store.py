@@ -92,10 +92,10 @@ class LedgerStore:
         return self.read("quarantine", QUARANTINE_SCHEMA)
 
     def stage(self) -> DataFrame:
-        superseded = self.read("superseded", SUPERSEDED_SCHEMA)
-        return self.read("stage", STAGE_SCHEMA).join(superseded, ["id", "batch_id", "seq"], "left_anti").select(
-            *[field.split()[0] for field in STAGE_SCHEMA.split(", ")]
-        )
+        stage, superseded = self.read("stage", STAGE_SCHEMA), self.read("superseded", SUPERSEDED_SCHEMA)
+        if superseded.isEmpty():  # nothing arrived late: readers scan only the columns they use
+            return stage
+        return stage.join(superseded, ["id", "batch_id", "seq"], "left_anti").select(*stage.columns)
 
     def _latest(self, table: str, schema: str, before: int | None = None) -> DataFrame:
         """The newest snapshot of ``table`` (older than load ``before`` when given)."""
