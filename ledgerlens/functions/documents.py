@@ -31,22 +31,29 @@ def parse_json_text(text: Column) -> Column:
 
 
 def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``: the VARIANT of the JSON text column ``text``, parsed once per row.
+    """Add ``name``: the VARIANT of the JSON text column ``text``, parsed once per row; null unless all of it is one value.
+
+    The parser stops after the first complete value, so the text is read as the
+    first element of an array of two: whatever follows its value breaks the
+    array or adds elements.
 
     The parse is produced by a one-element generator.  The optimizer pushes
     filters through plain projections by copying their expressions, which
     would parse a document once per predicate; it never pushes a filter on a
     generator's output below the generator, so the parse stays single.
     """
-    return df.select("*", F.explode(F.array(parse_json_text(F.col(text)))).alias(name))
+    pair = parse_json_text(F.concat(F.lit("["), F.col(text), F.lit(",0]")))
+    first, last, more = (F.try_variant_get("_pair", f"$[{i}]", "variant") for i in range(3))
+    whole = F.when(last.isNotNull() & more.isNull(), first)
+    paired = df.select("*", F.explode(F.array(pair)).alias("_pair"))
+    return paired.select("*", F.explode(F.array(whole)).alias(name)).drop("_pair")
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text parsed and its top-level value is an object.
 
-    The text must also end with the object's closing brace: the parser stops
-    after the first complete value, so text after it would otherwise pass.
-    Never null: a null text is not an object.
+    The text must also end with the object's closing brace.  Never null: a null
+    text is not an object.
     """
     return F.coalesce(parsed.isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))
 
@@ -93,3 +100,21 @@ def program_indexes(parsed: Column) -> Column:
     return F.transform(
         instructions, lambda ins: F.try_variant_get(ins, "$.programIdIndex", "int")
     )
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def called_programs(transaction: Column) -> Column:
+    """The distinct programs that any instruction of a transaction (JSON text) calls."""
+
+    def programs(tx: Column) -> Column:
+        instructions = field(tx, "$.message.instructions", "array<variant>")
+        return _with(
+            field(tx, "$.message.accountKeys", "array<string>"),
+            lambda keys: F.transform(instructions, lambda i: key_at(keys, F.try_variant_get(i, "$.programIdIndex", "int"))),
+        )
+
+    return F.array_compact(F.array_distinct(_with(parse_json_text(transaction), programs)))

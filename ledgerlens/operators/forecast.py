@@ -1,6 +1,6 @@
 """Per-program daily volume: a least-squares trend learned per program, projected forward.
 
-For every program active in the training window, the daily series is made
+For every program, silent ones included, the daily series is made
 dense (days without transactions count as 0) and a straight line
 ``y = intercept + slope * t`` is fitted by ordinary least squares.  The fit
 needs only five sums per program (n, sum t, sum y, sum t*y, sum t*t), so it is
@@ -33,11 +33,9 @@ def fit_trends(daily: DataFrame, first_day, last_day) -> DataFrame:
     """
     first_day, last_day = as_date(first_day), as_date(last_day)
     span = (last_day - first_day).days + 1
-    window = daily.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    inside = F.when(F.col("day").between(F.lit(first_day), F.lit(last_day)), F.col("n")).otherwise(F.lit(0.0))
     t = F.datediff("day", F.lit(first_day)).cast("double")
-    sums = window.groupBy("program_called").agg(
-        F.sum("n").alias("sy"), F.sum(t * F.col("n")).alias("sty")
-    )
+    sums = daily.groupBy("program_called").agg(F.sum(inside).alias("sy"), F.sum(t * inside).alias("sty"))
     # Sums over t of the dense series do not depend on the data: t = 0 .. span - 1.
     n = float(span)
     st = span * (span - 1) / 2.0
@@ -70,8 +68,8 @@ def forecast(trends: DataFrame, first_day, horizon_start, horizon: int = 7) -> D
 def volume_forecast(stage: DataFrame, as_of, history_days: int = 28, horizon: int = 7) -> DataFrame:
     """Forecast of each program's daily transactions for ``as_of .. as_of + horizon - 1``.
 
-    Learned from the ``history_days`` days before ``as_of``; rows dated on or
-    after ``as_of`` are not used for training.
+    Learned from the ``history_days`` days before ``as_of``.  Every program of
+    stage is forecast; one without transactions in those days is expected to stay silent.
     """
     as_of = as_date(as_of)
     first_day = as_of - dt.timedelta(days=history_days)

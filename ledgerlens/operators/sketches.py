@@ -1,7 +1,7 @@
 """Estimates for dashboards at scale: distinct counts, shares, quantiles and samples.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose
-fixed-size registers merge across tasks, so no group is ever held whole.
+Distinct counts use HyperLogLog sketches of a fixed size that merge across
+tasks, so no group is ever held whole.
 Quantiles use ``percentile_approx``, a mergeable summary with a rank error of
 ``1 / accuracy``.  Sampling hashes each id with the seed, so the same seed
 keeps the same rows however the data is partitioned.
@@ -11,55 +11,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ledger import DEFAULT_AS_OF, WEEK_DAYS, as_date
 from ledgerlens.operators.metrics import signer_rows, transactions_per_program
 
-# Relative standard deviation asked of the distinct-count sketches: Spark rounds it to 2^15
-# registers (about 24 KB per group), a standard error near 0.6%, so a 3% bound holds at more
-# than five deviations.
-SKETCH_RSD = 0.007
-# Groups whose estimate is below this are counted exactly: a single register collision
-# would already exceed 3% of a small count, and exact counting of small groups is cheap.
-EXACT_BELOW = 50000
-# Coarse sketch (2^10 registers) used only to decide which groups are small.
-PROBE_RSD = 0.05
+# Registers of a distinct-count sketch (as a power of two): the standard error is near 0.6%, and
+# groups of up to a few thousand values are counted almost exactly.
+SKETCH_BITS = 15
 # percentile_approx accuracy: the rank error is at most 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10000
 
 
-def distinct_estimate(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """Distinct ``value`` per ``keys`` group: exact for small groups, a fine sketch for large ones.
-
-    A coarse sketch (about 1 KB per group) first sorts the groups: those it
-    puts under ``EXACT_BELOW`` are counted exactly from their own rows, the
-    rest get the fine sketch over their own rows only.  Exact work is thus
-    bounded per group, and fine sketch buffers exist only for large groups.
-    """
-    probe = rows.groupBy(*keys).agg(F.approx_count_distinct(value, PROBE_RSD).alias("_probe"))
-    small = probe.where(F.col("_probe") < EXACT_BELOW).select(*keys)
-    large = probe.where(F.col("_probe") >= EXACT_BELOW).select(*keys)
-    exact = rows.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct(value).alias("_exact"))
-    fine = rows.join(large, keys, "left_semi").groupBy(*keys).agg(
-        F.approx_count_distinct(value, SKETCH_RSD).alias("_fine")
-    )
-    return (
-        probe.select(*keys)
-        .join(exact, keys, "left")
-        .join(fine, keys, "left")
-        .select(*keys, F.coalesce("_exact", "_fine").cast("double").alias(name))
-    )
-
-
-def total_distinct_estimate(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Distinct ``value`` over all rows, as one row: exact when the sketch finds fewer than ``EXACT_BELOW``."""
-    probe = rows.agg(F.approx_count_distinct(value, PROBE_RSD)).scalar()
-    small = probe < F.lit(EXACT_BELOW)
-    exact = rows.where(small).agg(F.count_distinct(value).alias("_exact"))
-    fine = rows.where(~small).agg(F.approx_count_distinct(value, SKETCH_RSD)).scalar()
-    return exact.select(F.when(small, F.col("_exact")).otherwise(fine).cast("double").alias(name))
+def distinct_estimate(value: str) -> Column:
+    """Aggregate: the estimated number of distinct non-null values, 0 for none."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS)).cast("double")
 
 
 def approx_weekly_active_signers(stage: DataFrame, as_of=DEFAULT_AS_OF, days: int = WEEK_DAYS) -> DataFrame:
@@ -67,25 +34,22 @@ def approx_weekly_active_signers(stage: DataFrame, as_of=DEFAULT_AS_OF, days: in
     as_of = as_date(as_of)
     start = as_of - dt.timedelta(days=days)
     window = stage.where((F.col("blockDate") >= F.lit(start)) & (F.col("blockDate") != F.lit(as_of)))
-    est = total_distinct_estimate(signer_rows(window), "signer", "distinct_payers_est")
+    est = signer_rows(window).agg(distinct_estimate("signer").alias("distinct_payers_est"))
     return est.select(F.lit(start).alias("week_start_date"), "distinct_payers_est")
 
 
 def approx_transactions_per_program(raw: DataFrame) -> DataFrame:
     """Estimated distinct ids per program over raw rows with an id and a program, without deduplicating first."""
-    keyed = raw.where(F.col("id").isNotNull() & F.col("executing_account").isNotNull()).select(
-        F.col("executing_account").alias("program_called"), "id"
+    keyed = raw.where(F.col("id").isNotNull() & F.col("executing_account").isNotNull())
+    return keyed.groupBy(F.col("executing_account").alias("program_called")).agg(
+        distinct_estimate("id").alias("transaction_est")
     )
-    return distinct_estimate(keyed, ["program_called"], "id", "transaction_est")
 
 
 def approx_daily_active_signers(stage: DataFrame) -> DataFrame:
     """Estimated distinct signers per block date; every date with stage rows appears."""
-    dates = stage.select("blockDate").distinct()
-    est = distinct_estimate(signer_rows(stage, "blockDate"), ["blockDate"], "signer", "signers_est")
-    return dates.join(est, "blockDate", "left").select(
-        "blockDate", F.coalesce("signers_est", F.lit(0.0)).alias("signers_est")
-    )
+    signers = stage.select("blockDate", F.explode_outer("signers").alias("signer"))
+    return signers.groupBy("blockDate").agg(distinct_estimate("signer").alias("signers_est"))
 
 
 def heavy_hitter_programs(stage: DataFrame, threshold: float = 0.01) -> DataFrame:

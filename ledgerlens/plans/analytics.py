@@ -52,10 +52,8 @@ def sample_stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def cosigner_components(spark: SparkSession, folder: str) -> DataFrame:
     """Signers grouped by co-signing: components of the graph linking signers of one stage transaction."""
     st = stage(spark, folder, ["signers"])
-    members = st.select("id", F.explode(F.array_distinct("signers")).alias("signer"))
-    comps = connected_components(
-        members.select(F.col("signer").alias("node")), star_edges(members, "id", "signer")
-    )
+    links = st.select(F.explode(F.array_distinct("signers")).alias("src"), F.array_min("signers").alias("dst")).distinct()
+    comps = connected_components(links.select(F.col("src").alias("node")), links.where(F.col("src") != F.col("dst")))
     return comps.select(F.col("node").alias("signer"), "component", "size")
 
 

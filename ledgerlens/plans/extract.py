@@ -99,7 +99,7 @@ def land_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Listing and lookup requests for the tracked addresses, answered from the recorded responses."""
+    """Listing and lookup requests for the tracked addresses, sent to the record of responses."""
     recorded = _responses(spark, folder)
     listing = keyed_requests(R.listing_requests(read_table(spark, folder, "addresses")))
     lookups = keyed_requests(R.transaction_requests(R.listed_signatures(recorded)))
@@ -128,9 +128,9 @@ def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_files(spark: SparkSession, folder: str) -> DataFrame:
     """The landed documents rewritten into fewer files per landing day, read back."""
-    source = landing.read_landed_table(spark, table_path(folder, "landed_transactions"), spread_rows=False)
+    source = landing.read_landed_table(spark, table_path(folder, "landed_transactions"))
     target = new_folder(spark, "compacted")
-    landing.compact_files(spark, source, target)
+    landing.compact_files(source, target)
     return spark.read.schema(landing.LANDED_SCHEMA).parquet(target).select(
         "run_date", "batch_id", "seq", "address", "landed_at", "doc"
     )

@@ -17,7 +17,7 @@ from ledgerlens.operators.normalize import RAW_COLUMNS, corrupt_documents, norma
 from ledgerlens.operators.stage import stored_raw_rows
 from ledgerlens.plans.extract import extract_job
 from ledgerlens.plans.pipeline import SOLANA, transform_and_load
-from ledgerlens.plans.store import LedgerStore, run_together
+from ledgerlens.plans.store import LedgerStore, batch_ids, run_together
 from ledgerlens.sources.landing import read_landed_table
 from ledgerlens.sources.tables import read_table, table_path
 from ledgerlens.sources.workspace import new_folder
@@ -25,11 +25,6 @@ from ledgerlens.sources.workspace import new_folder
 STAGE_COLUMNS = ["id", "blockTime", "slot", "blockDate", "executing_account", "signers", "fee", "batch_id", "seq"]
 
 
-def batch_ids(df: DataFrame) -> list[int]:
-    """The distinct batch ids of a table (one small row per load batch)."""
-    return sorted(r[0] for r in df.select("batch_id").distinct().collect())
-
-
 def transform(store: LedgerStore, landed: DataFrame, batches: list[int], as_of=DEFAULT_AS_OF, ingested_at=None) -> DataFrame:
     """Normalize landed documents of ``batches`` into the store's raw table; quarantine the rest.
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.documents import called_programs
 from ledgerlens.functions.ledger import DEFAULT_AS_OF, WEEK_DAYS, as_date, failed_from_meta, fee_from_meta
 from ledgerlens.operators.normalize import RAW_COLUMNS, normalize_documents
 from ledgerlens.operators.stage import accepted_rows, first_wins, stored_raw_rows
@@ -40,25 +41,26 @@ def week_window(as_of=DEFAULT_AS_OF, days: int = WEEK_DAYS):
 _DERIVED = {
     "fee": lambda: fee_from_meta(F.col("meta")),
     "failed": lambda: failed_from_meta(F.col("meta")),
+    "called_programs": lambda: called_programs(F.col("transaction")),
 }
 
 
 def stage(spark: SparkSession, folder: str, columns: list[str], as_of=DEFAULT_AS_OF, where: Column | None = None) -> DataFrame:
     """Stage with ``id`` and the requested columns: one row per id, first arrival wins.
 
-    ``fee`` (``meta.fee`` as a long) and ``failed`` (``meta.err`` set) may be
-    requested besides the raw columns.  With ``where`` (a condition on raw
-    columns, such as a date window) only stage rows meeting it are returned,
-    and only ids with some delivery meeting it are deduplicated: a winner that
-    meets the condition is such a delivery, so the result is exact while the
-    deduplication covers the window's ids instead of the whole history.
+    ``fee`` (``meta.fee`` as a long), ``failed`` (``meta.err`` set) and
+    ``called_programs`` (those of all instructions) may be requested besides
+    the raw columns.  With ``where`` (a condition on raw columns, such as a date
+    window) only stage rows meeting it are returned; deliveries that do not
+    meet it are deduplicated too but carry no other values through the shuffle.
     """
     rows = accepted_rows(raw_rows(spark, folder, as_of))
-    if where is not None:
-        touched = rows.where(where).select("id").distinct()
-        rows = rows.join(touched, "id", "left_semi")
     for name in columns:
         if name in _DERIVED:
             rows = rows.withColumn(name, _DERIVED[name]())
-    winners = first_wins(rows, list(columns))
-    return winners if where is None else winners.where(where)
+    if where is None:
+        return first_wins(rows, list(columns))
+    rows = rows.withColumn("_inside", where)
+    carried = [F.when(F.col("_inside"), F.col(name)).alias(name) for name in columns]
+    winners = first_wins(rows.select("id", "batch_id", "seq", "_inside", *carried), ["_inside", *columns])
+    return winners.where("_inside").drop("_inside")

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.documents import field, parse_json_text
 from ledgerlens.functions.ledger import DEFAULT_AS_OF, fee_from_meta, retention_cutoff
 from ledgerlens.operators import metrics as M
 from ledgerlens.operators import stage as S
@@ -20,7 +19,9 @@ from ledgerlens.operators.normalize import corrupt_documents as _corrupt
 from ledgerlens.operators.normalize import document_fields, parse_documents
 from ledgerlens.operators.stage import accepted_rows, stage_rows
 from ledgerlens.plans.ledger import landed_raw_rows, raw_rows, stage, week_window
+from ledgerlens.plans.store import LedgerStore, batch_ids
 from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.workspace import new_folder
 
 # Days of the default weekly backfill: the landing days of the ledger.
 SERIES_FIRST_DAY = dt.date(2024, 1, 8)
@@ -109,10 +110,12 @@ def weekly_users_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restate_weekly_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored weekly row recounted over current stage."""
+    """The weekly table after every stored row was recounted over current stage and the table replaced as a whole."""
     weeks = read_table(spark, folder, "agg_weekly_users")
-    st = stage(spark, folder, ["blockDate", "signers"], where=_stored_weeks_span(weeks))
-    return M.restate_weekly_history(st, weeks)
+    store = LedgerStore(spark, new_folder(spark, "ledger"))
+    store.initialize(weekly=weeks)
+    store.restate_weekly(0, stage(spark, folder, ["blockDate", "signers"], where=_stored_weeks_span(weeks)))
+    return store.weekly()
 
 
 def program_counts_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,15 +145,20 @@ def failed_share_per_program(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_null_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalized landed rows that cannot enter stage, with the reason."""
-    return S.rejected_rows(landed_raw_rows(spark, folder)).select(
-        "seq", "batch_id", "id", "executing_account", "reason"
-    )
+    """The reject table, with reasons, after loading the landed documents; accepted rows went on to stage."""
+    rows = landed_raw_rows(spark, folder)
+    batches = batch_ids(read_table(spark, folder, "landed_transactions"))
+    store = LedgerStore(spark, new_folder(spark, "ledger"))
+    store.load(rows, batches, load_id=max(batches, default=0))
+    return store.rejected().select("seq", "batch_id", "id", "executing_account", "reason")
 
 
 def corrupt_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed rows whose document is not a JSON object, for repair and refetch."""
-    return _corrupt(read_table(spark, folder, "landed_transactions")).drop("doc")
+    """The quarantine table of landed rows whose document is not a JSON object; it keeps their text for repair and refetch."""
+    landed = read_table(spark, folder, "landed_transactions")
+    store = LedgerStore(spark, new_folder(spark, "ledger"))
+    store.quarantine_documents(_corrupt(landed), batch_ids(landed))
+    return store.quarantine().select("seq", "batch_id", "run_date", "address", "doc_chars")
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,23 +221,11 @@ def address_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_instruction_program_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per program: stage transactions calling it in any instruction, and by first instruction only."""
-    st = stage(spark, folder, ["executing_account", "transaction"])
-    tx = st.select("id", "executing_account", parse_json_text(F.col("transaction")).alias("_tx"))
-    keyed = tx.select(
-        "id",
-        "executing_account",
-        field(F.col("_tx"), "$.message.accountKeys", "array<string>").alias("_keys"),
-        F.transform(
-            field(F.col("_tx"), "$.message.instructions", "array<variant>"),
-            lambda ins: F.try_variant_get(ins, "$.programIdIndex", "int"),
-        ).alias("_idx"),
+    st = stage(spark, folder, ["executing_account", "called_programs"])
+    every = F.array_union(F.coalesce("called_programs", F.array()), F.array("executing_account"))
+    calls = st.select("executing_account", "called_programs", F.explode(every).alias("program"))
+    counts = calls.groupBy("program").agg(
+        F.count_if(F.array_contains("called_programs", F.col("program"))).alias("any_instruction"),
+        F.count_if(F.col("program") == F.col("executing_account")).alias("first_instruction"),
     )
-    called = keyed.select(
-        "id", F.explode(F.array_distinct(F.transform("_idx", lambda i: F.get(F.col("_keys"), i)))).alias("program")
-    ).where(F.col("program").isNotNull())
-    any_ins = called.groupBy("program").agg(F.count(F.lit(1)).alias("any_instruction"))
-    first = st.groupBy(F.col("executing_account").alias("program")).agg(F.count(F.lit(1)).alias("first_instruction"))
-    return any_ins.join(first, "program", "left").select(
-        "program", "any_instruction", F.coalesce("first_instruction", F.lit(0)).alias("first_instruction")
-    )
-
+    return counts.where(F.col("any_instruction") > 0)

@@ -63,6 +63,11 @@ def run_together(*actions: Callable[[], None]) -> None:
             future.result()
 
 
+def batch_ids(df: DataFrame) -> list[int]:
+    """The distinct batch ids of a table (one small row per load batch)."""
+    return sorted(r[0] for r in df.select("batch_id").distinct().collect())
+
+
 class LedgerStore:
     """Stored ledger tables under ``root`` (any Hadoop file system path)."""
 
@@ -279,17 +284,18 @@ class LedgerStore:
         weekly = M.upsert(current, rows, "week_start_date")
         self._write(weekly.withColumn("load_id", F.lit(load_id).cast("bigint")), "weekly", "load_id")
 
-    def restate_weekly(self, load_id: int) -> None:
-        """Recount every stored weekly row over current stage, as a new snapshot ``load_id``.
+    def restate_weekly(self, load_id: int, stage: DataFrame | None = None) -> None:
+        """Recount every stored weekly row over ``stage`` (by default the stored one), as a new snapshot ``load_id``.
 
         Late transactions reach the weeks they belong to; no row is added or
         removed.  The table is replaced as a whole: readers keep seeing the
         previous snapshot until the new one is written.
         """
         current = self._latest("weekly", WEEKLY_SCHEMA, before=load_id)
-        restated = M.restate_weekly_history(
-            self.stage_columns(["blockDate", "signers"]), current.select("week_start_date", "distinct_payers")
-        ).join(current.select("week_start_date", "after_batch"), "week_start_date")
+        stage = self.stage_columns(["blockDate", "signers"]) if stage is None else stage
+        restated = M.restate_weekly_history(stage, current.select("week_start_date", "distinct_payers")).join(
+            current.select("week_start_date", "after_batch").distinct(), "week_start_date"
+        )
         self._write(restated.withColumn("load_id", F.lit(load_id).cast("bigint")), "weekly", "load_id")
 
     # Views -------------------------------------------------------------

@@ -45,8 +45,3 @@ def jdbc_append(
     options = dict(properties or {})
     options.update({"batchsize": str(batch_size), "numPartitions": str(connections)})
     out.coalesce(connections).write.mode("append").jdbc(url, table, properties=options)
-
-
-def jdbc_read(spark, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """A database table read back over JDBC."""
-    return spark.read.jdbc(url, table, properties=dict(properties or {}))

@@ -31,15 +31,6 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def make_empty_file(spark: SparkSession, folder: str, name: str) -> None:
-    """Create ``folder`` with an empty file ``name`` through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(path, name), True).close()
-
-
 def exists(spark: SparkSession, folder: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)

@@ -55,8 +55,9 @@ def process_landed(
     """Transform (and load) the landed rows of micro-batch ``epoch`` as one load.
 
     Stage keeps the first arrival of each id over all loads, and the weekly row
-    of each landing day counts the stage rows of batches up to that day's last.  Retention is applied at ``as_of``.  Rows keep their landing
-    time as ``sys_insertdatetime``, so a replay writes exactly the same rows.
+    of each landing day counts the stage rows of batches up to that day's last.
+    Retention is applied at ``as_of``.  Rows keep their landing time as
+    ``sys_insertdatetime``, so a replay writes exactly the same rows.
     """
     batch = batch.persist()
     try:

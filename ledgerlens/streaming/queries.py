@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.normalize import RAW_COLUMNS
 from ledgerlens.operators.stage import stored_raw_rows
-from ledgerlens.plans.jobs import batch_ids, new_store
-from ledgerlens.plans.store import LedgerStore
+from ledgerlens.plans.jobs import new_store
+from ledgerlens.plans.store import LedgerStore, batch_ids
 from ledgerlens.sources.tables import read_table, table_path
 from ledgerlens.sources.workspace import new_folder
 from ledgerlens.streaming import ingest
@@ -69,7 +69,7 @@ def topic_transform(spark: SparkSession, folder: str) -> DataFrame:
     """Published records (key = transaction id, value = normalized row) of the valid topic records."""
     published, dead = new_folder(spark, "published"), new_folder(spark, "dead_letter")
     T.run(T.start_topic_transform(_topic(spark, folder), published, dead, new_folder(spark, "checkpoint")))
-    return spark.read.parquet(published).select(
+    return T.read_epochs(spark, published, T.PUBLISHED_SCHEMA).select(
         "partition", "offset", "out_key", "id", "blockTime", "blockDate", "executing_account", "signers"
     )
 
@@ -78,7 +78,7 @@ def topic_dead_letter(spark: SparkSession, folder: str) -> DataFrame:
     """Topic records that cannot become stage rows, with the reason."""
     dead = new_folder(spark, "dead_letter")
     T.run(T.start_dead_letter(_topic(spark, folder), dead, new_folder(spark, "checkpoint")))
-    return spark.read.parquet(dead).select("partition", "offset", "reason")
+    return T.read_epochs(spark, dead, T.DEAD_LETTER_SCHEMA).select("partition", "offset", "reason")
 
 
 def topic_dedupe_stream(spark: SparkSession, folder: str) -> DataFrame:

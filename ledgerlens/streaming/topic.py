@@ -22,8 +22,18 @@ from ledgerlens.operators.normalize import document_fields, parse_documents
 from ledgerlens.sources.workspace import exists
 
 TOPIC_SCHEMA = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-# Dead-letter reasons, in the order their checks apply.
-DEAD_LETTER_REASONS = ("null_value", "not_json", "null_time", "too_old", "null_id", "null_program")
+# Schemas of the tables that the streams write.
+PUBLISHED_SCHEMA = (
+    "partition INT, offset BIGINT, out_key STRING, id STRING, blockTime BIGINT, blockDate DATE, "
+    "executing_account STRING, signers ARRAY<STRING>, key BINARY, value BINARY, epoch BIGINT"
+)
+DEAD_LETTER_SCHEMA = "partition INT, offset BIGINT, reason STRING, epoch BIGINT"
+WINNERS_SCHEMA = (
+    "id STRING, timestamp TIMESTAMP, partition INT, offset BIGINT, slot BIGINT, blockDate DATE, "
+    "executing_account STRING, epoch BIGINT"
+)
+DAILY_COUNTS_SCHEMA = "blockDate DATE, executing_account STRING, transactions BIGINT, epoch BIGINT"
+HOURLY_SCHEMA = "hour_start TIMESTAMP, id STRING, records BIGINT, valid BIGINT, epoch BIGINT"
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, **options) -> DataFrame:
@@ -97,9 +107,9 @@ def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     ).partitionBy("epoch").parquet(path)
 
 
-def spark_read_epoch(spark: SparkSession, path: str, epoch: int) -> DataFrame:
-    """The rows one micro-batch wrote under ``path``."""
-    return spark.read.parquet(path).where(F.col("epoch") == epoch)
+def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that all micro-batches wrote under ``path``; none if there were none."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
@@ -167,7 +177,8 @@ def start_topic_transform(
             _write_epoch(out, published, epoch)
             _write_epoch(decoded.where(~F.col("valid")).select("partition", "offset", "reason"), dead_letter, epoch)
             if publish is not None:
-                publish(spark_read_epoch(out.sparkSession, published, epoch), epoch)
+                written = read_epochs(out.sparkSession, published, PUBLISHED_SCHEMA)
+                publish(written.where(F.col("epoch") == epoch), epoch)
         finally:
             decoded.unpersist()
 
@@ -203,7 +214,7 @@ def start_topic_dedupe(records: DataFrame, winners: str, checkpoint: str, as_of=
 
 def read_winners(spark: SparkSession, winners: str) -> DataFrame:
     """Current first record per id from the change log of ``start_topic_dedupe`` (later changes only lower it)."""
-    log = spark.read.parquet(winners)
+    log = read_epochs(spark, winners, WINNERS_SCHEMA)
     best = log.groupBy("id").agg(
         F.min(F.struct("timestamp", "partition", "offset", "slot", "blockDate", "executing_account")).alias("w")
     )
@@ -228,19 +239,17 @@ def start_daily_program_counts(records: DataFrame, winners: str, counts: str, ch
         spark = batch.sparkSession
         changed = batch.select("id", "first.*").persist()
         try:
-            previous = None
-            if exists(spark, winners):
-                log = spark.read.parquet(winners).where(F.col("epoch") < epoch)
-                old = log.join(changed.select("id"), "id", "left_semi").groupBy("id").agg(
-                    F.min(F.struct("timestamp", "partition", "offset", "blockDate", "executing_account")).alias("w")
-                )
-                previous = old.select(
-                    F.col("w.blockDate").alias("blockDate"),
-                    F.col("w.executing_account").alias("executing_account"),
-                    F.lit(-1).alias("d"),
-                )
+            log = read_epochs(spark, winners, WINNERS_SCHEMA).where(F.col("epoch") < epoch)
+            old = log.join(changed.select("id"), "id", "left_semi").groupBy("id").agg(
+                F.min(F.struct("timestamp", "partition", "offset", "blockDate", "executing_account")).alias("w")
+            )
+            previous = old.select(
+                F.col("w.blockDate").alias("blockDate"),
+                F.col("w.executing_account").alias("executing_account"),
+                F.lit(-1).alias("d"),
+            )
             added = changed.select("blockDate", "executing_account", F.lit(1).alias("d"))
-            delta = added if previous is None else added.unionByName(previous)
+            delta = added.unionByName(previous)
             before = _latest_counts(spark, counts, epoch)
             merged = (
                 before.select("blockDate", "executing_account", F.col("transactions").alias("d"))
@@ -258,9 +267,7 @@ def start_daily_program_counts(records: DataFrame, winners: str, counts: str, ch
 
 
 def _latest_counts(spark: SparkSession, counts: str, epoch: int | None = None) -> DataFrame:
-    if not exists(spark, counts):
-        return spark.createDataFrame([], "blockDate DATE, executing_account STRING, transactions BIGINT")
-    snaps = spark.read.parquet(counts)
+    snaps = read_epochs(spark, counts, DAILY_COUNTS_SCHEMA)
     if epoch is not None:
         snaps = snaps.where(F.col("epoch") < epoch)
     last = snaps.agg(F.max("epoch").alias("epoch"))
@@ -292,7 +299,7 @@ def start_hourly_volume(records: DataFrame, log: str, checkpoint: str, as_of=DEF
 
 def read_hourly_volume(spark: SparkSession, log: str) -> DataFrame:
     """Per hour: records, valid records and distinct valid ids, from the running counts of the log."""
-    latest = spark.read.parquet(log).groupBy("hour_start", "id").agg(
+    latest = read_epochs(spark, log, HOURLY_SCHEMA).groupBy("hour_start", "id").agg(
         F.max("records").alias("records"), F.max("valid").alias("valid")
     )
     return latest.groupBy("hour_start").agg(

@@ -115,6 +115,20 @@ def test_cosigner_components_match_union_find(spark, request, which):
     assert got == expected
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_address_overlap_matches_union_find(spark, request, which):
+    from ledgerlens.operators.stage import accepted_rows
+    from ledgerlens.plans.ledger import landed_raw_rows
+
+    rows = accepted_rows(landed_raw_rows(spark, request.getfixturevalue(which), keep=("batch_id", "seq", "address")))
+    first, edges, nodes = {}, [], set()
+    for r in rows.select("id", "address").where("address is not null").collect():
+        nodes.add(r.address)
+        edges.append((r.address, first.setdefault(r.id, r.address)))
+    got = analytics.address_overlap_components(spark, request.getfixturevalue(which)).where("address is not null")
+    assert {r.address: (r.component, r.size) for r in got.collect()} == brute_components(sorted(nodes), edges)
+
+
 def test_star_edges_never_pair_all_members(spark):
     members = spark.createDataFrame([("g", f"m{i}") for i in range(100)], "grp string, member string")
     edges = star_edges(members, "grp", "member").collect()
@@ -150,11 +164,10 @@ def test_forecast_held_out_week(spark, data_dir):
     st = build_stage(spark, folder, ["blockDate", "executing_account"])
     as_of = dt.date(2024, 1, 15)
     fc = volume_forecast(st, as_of, history_days=28, horizon=7)
-    trained = st.where(F.col("blockDate").between(as_of - dt.timedelta(days=28), as_of - dt.timedelta(days=1)))
-    active = {r[0] for r in trained.select("executing_account").distinct().collect()}
+    programs = {r[0] for r in st.select("executing_account").distinct().collect()}
     rows = fc.collect()
-    assert {r.program_called for r in rows} == active
-    assert all(r.forecast_transactions >= 0 for r in rows) and len(rows) == 7 * len(active)
+    assert {r.program_called for r in rows} == programs
+    assert all(r.forecast_transactions >= 0 for r in rows) and len(rows) == 7 * len(programs)
     held_out = st.where(F.col("blockDate").between(as_of, as_of + dt.timedelta(days=6)))
     actual = {(r[0], r[1]): r[2] for r in held_out.groupBy("executing_account", "blockDate").count().collect()}
     model_err = sum(abs(r.forecast_transactions - actual.get((r.program_called, r.forecast_date), 0)) for r in rows)
@@ -190,20 +203,16 @@ def test_fee_quantiles_are_real_fees_near_their_rank(spark, request, which):
             assert ranks and min(abs(i - q * len(values)) for i in ranks) <= 0.01 * len(values) + 1
 
 
-def test_large_groups_use_the_sketch_within_three_percent(spark):
+def test_distinct_estimates_within_three_percent(spark):
     from pyspark.sql import functions as F
 
-    from ledgerlens.operators.sketches import EXACT_BELOW, distinct_estimate, total_distinct_estimate
-
-    # Made-up values: group "big" has 3 * EXACT_BELOW distinct values, group "small" 17, each repeated.
-    n = 3 * EXACT_BELOW
-    big = spark.range(2 * n).select(F.lit("big").alias("g"), (F.col("id") % n).cast("string").alias("v"))
-    small = spark.range(40).select(F.lit("small").alias("g"), (F.col("id") % 17).cast("string").alias("v"))
-    rows = big.unionByName(small).repartition(6)
-    got = {r.g: r.est for r in distinct_estimate(rows, ["g"], "v", "est").collect()}
-    assert got["small"] == 17
-    assert abs(got["big"] - n) <= 0.03 * n
-    total = total_distinct_estimate(rows, "v", "est").first().est
-    assert abs(total - n) <= 0.03 * n
-    empty = total_distinct_estimate(rows.where("false"), "v", "est").first().est
-    assert empty == 0
+    from ledgerlens.operators.sketches import distinct_estimate
+
+    # Made-up values: group "big" has 150000 distinct values, "middle" 3000, "small" 17, each repeated.
+    sizes = {"big": 150_000, "middle": 3_000, "small": 17}
+    groups = [spark.range(2 * n).select(F.lit(g).alias("g"), (F.col("id") % n).cast("string").alias("v")) for g, n in sizes.items()]
+    rows = groups[0].unionByName(groups[1]).unionByName(groups[2]).repartition(6)
+    got = {r.g: r.est for r in rows.groupBy("g").agg(distinct_estimate("v").alias("est")).collect()}
+    assert round(got["small"]) == 17
+    assert all(abs(got[g] - n) <= 0.03 * n for g, n in sizes.items())
+    assert rows.where("false").agg(distinct_estimate("v").alias("est")).first().est == 0

@@ -10,7 +10,7 @@ from compare import assert_same, duckdb_rows
 from ledgerlens.operators import responses as R
 from ledgerlens.plans import extract, extract_sql
 from ledgerlens.sources import landing
-from ledgerlens.sources.rpc import fetch_json, keyed_requests
+from ledgerlens.sources.rpc import fetch_json, keyed_requests, replay_responses
 
 
 def jv(text):
@@ -88,6 +88,10 @@ ENVELOPES = [
     (200, "<html>", "invalid_json"),
     (200, "", "invalid_json"),
     (200, None, "invalid_json"),
+    (200, "429 Too Many Requests", "invalid_json"),
+    (200, '{"result":1}{"b":2}', "invalid_json"),
+    (200, '{"result":1},{"b":2}', "invalid_json"),
+    (200, '{"result":1}],[{"b":2}', "invalid_json"),
     (429, "{}", "http_error"),
     (503, '{"result":1}', "http_error"),
     (None, None, "transport_error"),
@@ -151,6 +155,33 @@ def test_fetch_retries_and_reports_failures(spark):
     assert sorted(outcomes.values()) == ["http_error", "http_error", "ok", "transport_error"]
 
 
+def test_unsupported_verb_is_an_error_before_sending(spark):
+    requests = spark.createDataFrame([], "request_key string, method string, params string, body string")
+    with pytest.raises(ValueError, match="PUT"):
+        fetch_json(requests, "http://rpc.invalid", verb="PUT")
+
+
+def test_replay_prefers_the_latest_success(spark):
+    # Made-up record: a call that succeeded and then failed, one that always failed, one never made.
+    call = "getTransaction"
+    rows = [(call, '["a"]', 200, '{"result":1}', 1), (call, '[ "a" ]', 200, '{"result":2}', 2), (call, '["a"]', 503, "", 3), (call, '["b"]', 400, "x", 1)]
+    recorded = spark.createDataFrame(rows, "method string, params string, http_status int, body string, at int").selectExpr(
+        "cast(at as string) as request_key", "method", "params", "http_status", "body", "timestamp_seconds(at) as requested_at"
+    )
+    requests = keyed_requests(
+        spark.createDataFrame([(call, json.dumps({"params": [p]})) for p in "abc"], "method string, body string")
+    )
+    got = {json.loads(r.params)[0]: (r.http_status, r.body, r.attempts) for r in replay_responses(requests, recorded).collect()}
+    assert got == {"a": (200, '{"result":2}', 1), "b": (400, "x", 1), "c": (None, None, 3)}
+
+
+def test_registered_fetch_answers_every_request(spark, small):
+    got = extract.fetch_json(spark, small).collect()
+    asked = extract.build_listing_requests(spark, small).count() + extract.build_transaction_requests(spark, small).count()
+    assert len(got) == len({r.request_key for r in got}) == asked
+    assert sum(r.http_status == 200 for r in got) > 0
+
+
 def test_land_json_batches_are_separate(spark, tmp_path):
     root = str(tmp_path / "landing")
     # Made-up documents, one pretty-printed over several lines.
@@ -170,6 +201,9 @@ def test_land_json_batches_are_separate(spark, tmp_path):
         ]
     )
     assert os.path.isdir(os.path.join(root, "run_date=20240126", "batch_id=9"))
+    # Landing a batch again without documents leaves none of the old ones.
+    landing.land_json(spark, spark.createDataFrame([], "doc string"), root, "20240125", 7)
+    assert [r.batch_id for r in landing.read_landing(spark, root).collect()] == [8]
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
@@ -184,6 +218,18 @@ def test_compact_files_keeps_every_row(spark, request, which):
     assert normalized([tuple(r) for r in out.collect()]) == normalized(expected)
 
 
+def test_compacted_files_are_near_the_target_size(spark, data_dir, tmp_path):
+    source = landing.read_landed_table(spark, f"{data_dir}/sf0.01/landed_transactions.parquet")
+    target = 64 * 1024
+    landing.compact_files(source, str(tmp_path / "compacted"), target)
+    days = [d for d in (tmp_path / "compacted").iterdir() if d.is_dir()]
+    files = {d: [f.stat().st_size for f in d.glob("*.parquet")] for d in days}
+    assert any(len(sizes) > 1 for sizes in files.values())
+    for sizes in files.values():
+        assert max(sizes) <= 2.5 * target
+        assert len(sizes) == 1 or min(sizes) >= target / 2.5
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_scan_landing_flags_corrupt(spark, request, which):
     folder = request.getfixturevalue(which)

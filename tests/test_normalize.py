@@ -58,6 +58,6 @@ def test_null_meta_and_corrupt_documents(spark):
 
 def test_text_after_an_object_is_not_an_object(spark):
     # Made-up documents: a complete object followed by stray text, and one with trailing spaces.
-    docs = ['{"blockTime": 1705708800} x', '{"blockTime": 1705708800}  \n']
+    docs = ['{"blockTime": 1705708800} x', '{"blockTime": 1705708800}  \n', '{"blockTime": 1705708800}{"a": 1}']
     landed = spark.createDataFrame([("20240125", 1, i, "a", LANDED_AT, d) for i, d in enumerate(docs)], LANDED_DDL)
-    assert [r.seq for r in corrupt_documents(landed).collect()] == [0]
+    assert [r.seq for r in corrupt_documents(landed).collect()] == [0, 2]

@@ -23,11 +23,10 @@ def test_each_document_is_parsed_once(spark, small):
     assert text.count("parseJson") == 1
 
 
-def test_window_filter_reaches_the_raw_scan(spark, small):
+def test_window_reports_read_the_data_once(spark, small):
     text = plan(reports.weekly_active_signers(spark, small))
-    # The window's ids are found by a scan that filters on the stored date column.
-    assert "GreaterThanOrEqual(blockDate" in text
-    assert "ReadSchema: struct<id:string,blockDate:date,executing_account:string>" in text
+    assert text.count("ReadSchema") == 2  # history and landed documents
+    assert "Join" not in text and text.count("parseJson") == 1
 
 
 def test_deduplication_aggregates_before_the_shuffle(spark, small):

@@ -160,6 +160,27 @@ def test_topic_streams_split_and_restarted(spark, tmp_path, small):
     )
 
 
+@pytest.mark.parametrize("publishing", [True, False])
+def test_topic_starting_with_tombstones(spark, tmp_path, publishing):
+    """The first micro-batch has no valid record, the second no invalid one."""
+    export, sent = str(tmp_path / "topic"), []
+    good = next(r[-1] for r in landed_rows(1) if r[-1])
+    for offset, value in enumerate([None, good.encode()]):  # made-up records
+        row = (None, value, "tx", 0, offset, dt.datetime(2024, 1, 25, offset))
+        spark.createDataFrame([row], T.TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(export)
+        publish = (lambda batch, epoch: sent.append(batch.count())) if publishing else None
+        stream = T.topic_file_stream(spark, export)
+        T.run(T.start_topic_transform(stream, str(tmp_path / "p"), str(tmp_path / "d"), str(tmp_path / "c1"), publish=publish))
+        T.run(T.start_daily_program_counts(stream, str(tmp_path / "w"), str(tmp_path / "n"), str(tmp_path / "c2")))
+    assert sent == ([0, 1] if publishing else [])
+    assert T.read_epochs(spark, str(tmp_path / "d"), T.DEAD_LETTER_SCHEMA).count() == 1
+    assert [r.transactions for r in T.read_daily_program_counts(spark, str(tmp_path / "n")).collect()] == [1]
+
+
+def test_topic_without_dead_letters(spark, tmp_path):
+    assert T.read_epochs(spark, str(tmp_path / "never written"), T.DEAD_LETTER_SCHEMA).count() == 0
+
+
 def test_topic_transform_publishes_each_micro_batch_once_written(spark, tmp_path, small):
     sent = []
 
