@@ -1,14 +1,14 @@
 """Score documents by cross-entropy difference between a target and a background language model.
 
-Both models are word bigram models over one vocabulary of hashed word classes,
-with the same smoothing; one counts the target documents, the other the whole
-corpus.  A document's score is the mean over its words of the target model's
-loss minus the background model's, so lower scores are closer to the target.
-A document's own words are taken out of the counts before it is scored.
-
-Word counts per class are a table of fixed size that every task gets.  Bigram
-counts grow with the corpus: each bundle of documents sends its distinct bigrams
-to hash ranges, which return the totals of those that other bundles have too.
+Both models are word bigram models over every word of the corpus, with the same
+smoothing; one counts the target documents, the other the whole corpus.  A
+document's score is the mean over its words of the target model's loss minus the
+background model's, so lower scores are closer to the target.  A document's own
+words are taken out of the counts before it is scored.
+
+Words and bigrams are known by 64-bit hashes, and their counts grow with the
+corpus: each bundle of documents sends its distinct ones to hash ranges, which
+return their totals over all bundles in the order they came.
 """
 
 from __future__ import annotations
@@ -20,58 +20,79 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.bundles import bundled, numbers, small_side
-from ledgerlens.llm.words import ALPHANUMERIC, Words, text_slices
+from ledgerlens.llm.bundles import bundled, ranges_of, small_side
+from ledgerlens.llm.words import ALPHANUMERIC, BASE, Words, mix, text_slices
 
-CLASS_BITS = 16
-CLASSES = 1 << CLASS_BITS
+PRIOR_COUNT = 0.5
 PRIOR_WEIGHT = 20.0
-_SPREAD = np.uint32(0x9E3779B1)  # odd: spreads bigrams evenly over 32 bits, and can be undone
-_GATHERED = np.uint32(pow(0x9E3779B1, -1, 1 << 32))
+START = np.uint64(0)  # stands before the first word of a text
 
 
-def _classes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The class of every word, and the words' documents."""
-    words = Words(texts, ALPHANUMERIC, lower=True)
-    return (words.hashes >> np.uint64(64 - CLASS_BITS)).astype(np.uint32), words.owners()
-
-
-def _bigrams(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct ``(document, bigram)`` pairs of a bundle and how often each occurs; a text starts after class 0."""
-    classes, owners = _classes(table["text"].combine_chunks())
-    before = np.zeros(len(classes), np.uint32)
-    if len(classes):
-        before[1:] = np.where(owners[1:] == owners[:-1], classes[:-1], 0)
-    codes = ((before << np.uint32(CLASS_BITS)) | classes) * _SPREAD
-    pairs, counts = np.unique((owners.astype(np.uint64) << np.uint64(32)) | codes, return_counts=True)
-    return (pairs >> np.uint64(32)).astype(np.int64), pairs.astype(np.uint32), counts
-
-
-def _totals(table: pa.Table, documents: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct bigrams of the bundle with their counts in target documents and in all."""
-    distinct, place = np.unique(codes, return_inverse=True)
-    target = table["target"].to_numpy()[documents]
-    return distinct, np.bincount(place, counts * target, len(distinct)), np.bincount(place, counts, len(distinct)), place
+class _Counts:
+    """Distinct words and bigrams of a bundle, sorted by hash, and how often each occurs.
 
+    ``word``, ``history`` and ``bigram`` give every running word's place, its
+    predecessor's and that of the two together among the distinct ``hashes``.
+    """
 
-def _word_counts(texts: DataFrame) -> np.ndarray:
-    """Words per class (row) in target documents and in all: summed in tasks, then across them."""
+    def __init__(self, table: pa.Table):
+        words = Words(table["text"].combine_chunks(), ALPHANUMERIC, lower=True)
+        self.owners, size = words.owners(), len(words.hashes)
+        before = np.full(size, START)
+        before[1:] = np.where(self.owners[1:] == self.owners[:-1], words.hashes[:-1], START)
+        bigrams = mix(before * np.uint64(BASE) + words.hashes * np.uint64(pow(BASE, 3, 1 << 64)))
+        self.opening = opening = np.flatnonzero(np.diff(self.owners, prepend=-1))
+        self.holders = np.concatenate([self.owners, self.owners, self.owners[opening]])
+        self.hashes, self.places = np.unique(np.concatenate([words.hashes, bigrams, before[opening]]), return_inverse=True)
+        self.word, self.bigram = self.places[:size], self.places[size : 2 * size]
+        self.history = np.zeros(size, np.int64)
+        self.history[1:] = self.word[:-1]
+        self.history[opening] = self.places[2 * size :]
+        self.target = table["target"].to_numpy()
+        self.every = np.bincount(self.places, minlength=len(self.hashes))
+        self.inside = np.bincount(self.places, self.target[self.holders], len(self.hashes))
+
+    def own(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How often each running word, its predecessor and the two together occur in their own document."""
+        pairs = (self.holders.astype(np.uint64) << np.uint64(32)) | self.places.astype(np.uint64)
+        _, place, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        counts, size = counts[place], len(self.word)
+        history = np.roll(counts[:size], 1)
+        history[self.opening] = 1
+        return counts[:size], history, counts[size : 2 * size]
+
+
+def _stored(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes as the largest needs (told first): all lowest bytes, then the next."""
+    width = max(1, (int(values.max()).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _restored(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    for value in column:
+        raw = np.frombuffer(value.as_buffer(), np.uint8)
+        planes = raw[1:].reshape(raw[0], -1)
+        out = np.zeros((planes.shape[1], 8), np.uint8)
+        out[:, : len(planes)] = planes.T
+        yield out.view("<u8").ravel()
+
+
+def _sizes(texts: DataFrame) -> tuple[int, int, int]:
+    """Distinct words of the corpus, and running words in target documents and in all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, CLASSES), np.int64)
         for batch in batches:
             for part in text_slices(batch, 0):
-                classes, owners = _classes(part.column(0))
-                target = part.column(1).to_numpy(zero_copy_only=False)[owners]
-                total += [np.bincount(classes[target], minlength=CLASSES), np.bincount(classes, minlength=CLASSES)]
-        seen = np.flatnonzero(total[1])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, total[:, seen])], ["class", "target", "every"])
+                words = Words(part.column(0), ALPHANUMERIC, lower=True)
+                distinct, place = np.unique(words.hashes, return_inverse=True)
+                target = part.column(1).to_numpy(zero_copy_only=False)[words.owners()]
+                counts = [np.bincount(place, w, len(distinct)).astype(np.int64) for w in (target, None)]
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in (distinct.view(np.int64), *counts)], ["word", "target", "every"])
 
-    rows = texts.select("text", "target").mapInArrow(count, "class long, target long, every long")
-    sums = rows.groupBy("class").agg(F.sum("target").alias("target"), F.sum("every").alias("every")).toArrow()
-    out = np.zeros((CLASSES, 2))
-    out[sums["class"].to_numpy()] = np.stack([sums["target"].to_numpy(), sums["every"].to_numpy()], 1)
-    return out
+    rows = texts.select("text", "target").mapInArrow(count, "word long, target long, every long")
+    words = rows.groupBy("word").agg(F.sum("target").alias("target"), F.sum("every").alias("every"))
+    found = words.agg(F.count("word"), F.sum("target"), F.sum("every")).first()
+    return found[0], found[1] or 0, found[2] or 0
 
 
 def cross_entropy_difference(
@@ -90,61 +111,59 @@ def cross_entropy_difference(
     texts, ranges = bundled(
         marked.withColumn("target", F.col("_target").isNotNull()), id_column, text_column, "target"
     )
-    counts = texts.sparkSession.sparkContext.broadcast(_word_counts(texts))
+    vocabulary, *running = _sizes(texts)
     documents = texts.groupBy("bundle")
 
     def distinct(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        codes, inside, every, _ = _totals(table, *_bigrams(table))
-        bounds = np.append(np.searchsorted(codes, [(r << 32) // ranges for r in range(ranges)]), len(codes))
+        counts = _Counts(table)
+        bounds = ranges_of(counts.hashes, ranges)
         parts = [(r, slice(low, high)) for r, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])) if high > low]
         return pa.table(
             {
                 "part": pa.array([r for r, _ in parts], pa.int32()),
                 "bundle": pa.array([key[0].as_py()] * len(parts), pa.int32()),
-                "codes": pa.array([codes[p].tobytes() for _, p in parts], pa.binary()),
-                "target": pa.array([inside[p].astype(np.uint32).tobytes() for _, p in parts], pa.binary()),
-                "every": pa.array([every[p].astype(np.uint32).tobytes() for _, p in parts], pa.binary()),
+                "steps": pa.array([_stored(np.diff(counts.hashes[p], prepend=np.uint64(0))) for _, p in parts], pa.binary()),
+                "target": pa.array([_stored(counts.inside[p]) for _, p in parts], pa.binary()),
+                "every": pa.array([_stored(counts.every[p]) for _, p in parts], pa.binary()),
             }
         )
 
     def summed(part: pa.Table) -> pa.Table:
-        codes = [*numbers(part["codes"], np.uint32)]
-        seen, place, senders = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
-        totals = [np.bincount(place, np.concatenate([*numbers(part[c], np.uint32)]), len(seen)) for c in ("target", "every")]
-        out = {"bundle": [], "codes": [], "target": [], "every": []}
-        for bundle, own, at in zip(part["bundle"].to_pylist(), codes, np.split(place, np.cumsum([len(c) for c in codes])[:-1])):
-            more = senders[at] > 1
-            if more.any():
-                out["bundle"].append(bundle)
-                out["codes"].append(own[more].tobytes())
-                for name, total in zip(("target", "every"), totals):
-                    out[name].append(total[at[more]].astype(np.uint64).tobytes())
-        return pa.table({name: pa.array(v, pa.int32() if name == "bundle" else pa.binary()) for name, v in out.items()})
+        senders = [np.cumsum(steps, dtype=np.uint64) for steps in _restored(part["steps"])]
+        ends = np.cumsum([len(hashes) for hashes in senders])[:-1]
+        hashes = np.concatenate(senders)
+        del senders
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        repeats = np.diff(first, append=len(hashes))
+        del hashes
+        out = {"part": part["part"], "bundle": part["bundle"]}
+        for name in ("target", "every"):
+            total = np.concatenate([*_restored(part[name])])
+            total[order] = np.repeat(np.add.reduceat(total[order], first), repeats)
+            out[name] = pa.array([_stored(t) for t in np.split(total, ends)], pa.binary())
+        return pa.table(out)
 
     def scored(table: pa.Table, totals: pa.Table) -> pa.Table:
-        owners, codes, own = _bigrams(table)
-        known, inside, every, place = _totals(table, owners, codes, own)
-        if totals.num_rows:
-            at = np.searchsorted(known, np.concatenate([*numbers(totals["codes"], np.uint32)]))
-            inside[at] = np.concatenate([*numbers(totals["target"])])
-            every[at] = np.concatenate([*numbers(totals["every"])])
-        plain = codes * _GATHERED
-        history, word = plain >> np.uint32(CLASS_BITS), plain & np.uint32(CLASSES - 1)
-        target = table["target"].to_numpy()[owners]
+        counts = _Counts(table)
+        owners, totals = counts.owners, totals.sort_by("part")
+        size = np.bincount(owners, minlength=table.num_rows)
+        own_word, own_history, own_bigram = counts.own()
         losses = []
-        for column, (total, mine) in enumerate(((inside[place], own * target), (every[place], own))):
-            words = counts.value[:, column]
-            prior = (words[word] + 0.5) / (words.sum() + 0.5 * CLASSES)
-            context = np.maximum(words[history] - mine, 0)
-            likely = (np.maximum(total - mine, 0) + PRIOR_WEIGHT * prior) / (np.maximum(context, total - mine) + PRIOR_WEIGHT)
-            losses.append(np.bincount(owners, -own * np.log(likely), table.num_rows))
-        size = np.bincount(owners, own, table.num_rows)
+        for name, words, inside in zip(("target", "every"), running, (counts.target, np.ones(len(size), bool))):
+            total = np.concatenate([np.zeros(0, np.uint64), *_restored(totals[name])]).astype(np.int64)
+            others, mine = words - inside * size, inside[owners]
+            prior = (total[counts.word] - mine * own_word + PRIOR_COUNT) / (others[owners] + PRIOR_COUNT * vocabulary)
+            context = total[counts.history] - mine * own_history
+            likely = (total[counts.bigram] - mine * own_bigram + PRIOR_WEIGHT * prior) / (context + PRIOR_WEIGHT)
+            losses.append(np.bincount(owners, -np.log(likely), table.num_rows))
         inner, outer = (loss / np.maximum(size, 1) for loss in losses)
         return pa.table(
             {"id": table["id"], "n_words": pa.array(size.astype(np.int64)), "target_loss": inner, "background_loss": outer, "score": inner - outer}
         )
 
-    sent = documents.applyInArrow(distinct, "part int, bundle int, codes binary, target binary, every binary")
-    totals = sent.groupBy("part").applyInArrow(summed, "bundle int, codes binary, target binary, every binary")
+    sent = documents.applyInArrow(distinct, "part int, bundle int, steps binary, target binary, every binary")
+    totals = sent.groupBy("part").applyInArrow(summed, "part int, bundle int, target binary, every binary")
     ddl = f"id {kind}, n_words long, target_loss double, background_loss double, score double"
     return documents.cogroup(totals.groupBy("bundle")).applyInArrow(scored, ddl).withColumnRenamed("id", id_column)

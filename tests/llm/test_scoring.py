@@ -1,12 +1,15 @@
 """Language, toxicity, domain scores and personal data: held-out accuracy and hand-made cases."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import corpus
 import pyarrow as pa
 import pytest
 
-from ledgerlens.llm import language, personal_data, toxicity
+from ledgerlens.llm import bundles, language, personal_data, toxicity
 from ledgerlens.llm.domain_scoring import cross_entropy_difference
 
 # Invented languages: syllables that differ between codes, and overlap within a family.
@@ -71,6 +74,31 @@ def test_domain_scores_prefer_the_target(spark, labelled):
     assert cross_entropy_difference(docs.where("false"), target).count() == 0
 
 
+def test_domain_scores_count_every_word_by_itself(spark, monkeypatch):
+    monkeypatch.setattr(bundles, "BUNDLE_BYTES", 50_000)
+    monkeypatch.setattr(bundles, "RANGE_BYTES", 100_000)
+    texts = corpus.texts() + [" ".join(f"w{n * n % 90_001}" for n in range(at, at + 9_000)) for at in range(0, 90_000, 9_000)]
+    target = {5, 9, 10, 16, 20, 21, 22}
+    chosen = spark.createDataFrame([(i,) for i in target], "doc_id long")
+    found = corpus.by_id(cross_entropy_difference(corpus.documents(spark, texts), chosen))
+    rows = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c < "\x80" else c for c in t or "")) for t in texts]
+    pairs = [[*zip([None, *row], row)] for row in rows]
+    vocabulary = len({w for row in rows for w in row})
+    assert vocabulary > 40_000
+    for name, members in (("target_loss", target), ("background_loss", range(len(rows)))):
+        words = Counter(w for i in members for w in rows[i])
+        both = Counter(p for i in members for p in pairs[i])
+        words_in_all, openings = words.total(), sum(bool(rows[i]) for i in members)
+        for i, row in enumerate(rows):
+            own, own_both = (Counter(row), Counter(pairs[i])) if i in members else (Counter(), Counter())
+            loss, own_words = 0.0, own.total()
+            for before, word in pairs[i]:
+                prior = (words[word] - own[word] + 0.5) / (words_in_all - own_words + 0.5 * vocabulary)
+                context = words[before] - own[before] if before else openings - bool(own)
+                loss -= math.log((both[before, word] - own_both[before, word] + 20 * prior) / (context + 20))
+            assert found[i][name] == pytest.approx(loss / max(1, len(row)), rel=1e-9)
+
+
 def test_personal_data(spark):
     # Made-up addresses, numbers and a published sample account; none belongs to anyone.
     texts = [
