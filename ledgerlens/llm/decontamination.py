@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from ledgerlens.llm.fm_index import FMIndex
 from ledgerlens.llm.words import ALPHANUMERIC, Words, text_slices
@@ -35,6 +36,7 @@ HITS = [
     pa.field("items", pa.list_(pa.string())),
     pa.field("spans", pa.list_(pa.list_(pa.int64()))),
 ]
+FOUND = "_contaminated_spans"
 HITS_DDL = "n_words long, n_hit long, items array<string>, spans array<array<long>>"
 
 
@@ -150,15 +152,16 @@ def _blocks(
     yield context.broadcast(Phrases(block, window)), False
 
 
-def _merged(earlier: list[list[int]], new: list[list[int]]) -> list[list[int]]:
-    """Union of two sorted lists of ranges."""
-    out: list[list[int]] = []
-    for low, high in sorted(earlier + new):
-        if out and low <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], high)
-        else:
-            out.append([low, high])
-    return out
+def _inside(words: Words, spans: list[list[list[int]]]) -> np.ndarray:
+    """Which words lie in the given byte ranges of their documents."""
+    edges = np.zeros(len(words.hashes) + 1, np.int64)
+    for document, ranges in enumerate(spans):
+        if ranges:
+            low, high = words.first[document], words.first[document + 1]
+            places = low + np.searchsorted(words.starts[low:high] - words.offsets[document], np.array(ranges))
+            edges[places[:, 0]] += 1
+            edges[places[:, 1]] -= 1
+    return np.cumsum(edges[:-1]) > 0
 
 
 def _search(phrases: Broadcast, more: bool):
@@ -169,17 +172,15 @@ def _search(phrases: Broadcast, more: bool):
             for part in text_slices(batch, 1):
                 words = Words(part.column(1), ALPHANUMERIC, lower=True)
                 hit, found = _marked(words, phrases.value)
-                earlier = part.select(["items", "spans"]).to_pylist() if part.num_columns > 2 else None
+                earlier = part.select(["items", "spans"]).to_pydict() if part.num_columns > 2 else None
+                if earlier:
+                    hit |= _inside(words, earlier["spans"])
                 sums = np.concatenate([[0], np.cumsum(hit)])
                 n_hit = sums[words.first[1:]] - sums[words.first[:-1]]
                 spans = [_spans(words, hit, d) if n else [] for d, n in enumerate(n_hit)]
                 items = [found.get(d, set()) for d in range(part.num_rows)]
-                for d, old in enumerate(earlier or ()):
-                    spans[d] = _merged(old["spans"], spans[d])
-                    items[d] = items[d] | set(old["items"])
-                    begin = words.starts[words.first[d] : words.first[d + 1]] - words.offsets[d]
-                    ends = np.array([0] + [end for _, end in spans[d]])
-                    n_hit[d] = (begin < ends[np.searchsorted([low for low, _ in spans[d]], begin, "right")]).sum()
+                if earlier:
+                    items = [names.union(old) for names, old in zip(items, earlier["items"])]
                 results = [words.counts, n_hit, [sorted(names) for names in items], spans]
                 yield pa.RecordBatch.from_arrays(
                     part.columns[: 1 + more] + [pa.array(x, f.type) for x, f in zip(results, HITS)],
@@ -222,17 +223,29 @@ def find_contamination(
     return found.select(F.col("id").alias(id_column), "n_words", "n_hit", "items", "spans")
 
 
-def _cut(phrases: Broadcast, column: int):
+def _cut(phrases: Broadcast, column: int, width: int, more: bool):
+    """Task function cutting the hits out of the texts, or adding them as a last column while ``more`` blocks follow."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, column):
                 words = Words(part.column(column), ALPHANUMERIC, lower=True)
                 hit, _ = _marked(words, phrases.value)
-                if hit.any():
+                if part.num_columns > width:  # what earlier blocks hit
+                    hit |= _inside(words, part.column(width).to_pylist())
+                    part = part.select(range(width))
+                spans = {
+                    int(d): _spans(words, hit, d)
+                    for d in np.unique(np.searchsorted(words.first, np.flatnonzero(hit), "right") - 1)
+                }
+                if more:
+                    found = pa.array([spans.get(d, []) for d in range(part.num_rows)], HITS[-1].type)
+                    part = pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, FOUND])
+                elif spans:
                     texts = part.column(column).to_pylist()
-                    for d in np.unique(np.searchsorted(words.first, np.flatnonzero(hit), "right") - 1):
+                    for d, ranges in spans.items():
                         raw, at, kept = texts[d].encode(), 0, []
-                        for low, high in _spans(words, hit, d):
+                        for low, high in ranges:
                             kept.append(raw[at:low])
                             at = high
                         texts[d] = b"".join([*kept, raw[at:]]).decode()
@@ -250,10 +263,11 @@ def remove_contamination(
     window: int = WINDOW,
 ) -> DataFrame:
     """``docs`` with every benchmark passage cut out of its text; rows and other columns stay as they are."""
-    column = docs.columns.index(text_column)
+    column, schema = docs.columns.index(text_column), docs.schema
+    with_hits = StructType([*schema.fields, StructField(FOUND, ArrayType(ArrayType(LongType())))])
     for phrases, more in _blocks(benchmark, item_column, text_column, window):
-        docs = docs.mapInArrow(_cut(phrases, column), docs.schema)
-        if more:
+        docs = docs.mapInArrow(_cut(phrases, column, len(schema), more), with_hits if more else schema)
+        if more:  # texts stay whole until every block has been searched
             path = new_folder(docs.sparkSession, "decontaminated")
             docs.write.parquet(path)
             docs = docs.sparkSession.read.parquet(path)

@@ -57,6 +57,20 @@ def test_contamination(spark, monkeypatch, block):
     assert again.where("n_hit > 0").count() == 0 and clean.count() == len(texts)
 
 
+def test_removal_does_not_depend_on_the_blocks(spark, monkeypatch):
+    row = [f"w{n}" for n in range(60)]
+    items = [("a", " ".join(row[5:20])), ("b", " ".join(row[15:30])), ("c", " ".join(row[30:42])), ("d", " ".join(row[:5] + row[42:47]))]
+    benchmark = spark.createDataFrame(items, "item_id string, text string").coalesce(1)
+    docs = corpus.documents(spark, [" ".join(row), None, "é " + " ".join(row[10:50]), "w1 w2"])
+    for block in (2_000_000, 1):
+        monkeypatch.setattr(decontamination, "BLOCK_WORDS", block)
+        clean = corpus.by_id(decontamination.remove_contamination(docs, benchmark))
+        assert clean[0].text == " ".join(row[:5]) + "  " + " ".join(row[42:])
+        assert [clean[i].text for i in (1, 2, 3)] == [None, "é  " + " ".join(row[42:50]), "w1 w2"]
+        found = corpus.by_id(decontamination.find_contamination(docs, benchmark))
+        assert [len(found[i].spans) for i in range(4)] == [1, 0, 1, 0]
+
+
 def test_repeated_passages(spark):
     found = corpus.by_id(remove_repeated_passages(corpus.documents(spark)))
     seen = {}
