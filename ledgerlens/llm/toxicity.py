@@ -4,8 +4,8 @@ A word's vector is the sum of two hashed embeddings, of the whole word and of
 its first four bytes.  Filters over one, two and three neighbouring words slide
 over the whole text; each filter's maximum enters a logistic layer.  The network
 is trained in numpy on a bounded, labelled sample.  Decision thresholds are
-calibrated for each language that the texts themselves show, and scores are
-shifted so that 0.5 is the threshold everywhere.
+calibrated on all other labelled documents, for each language that the texts
+themselves show, and scores are shifted so that 0.5 is the threshold everywhere.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.bundles import small_side
 from ledgerlens.llm.language import LanguageModel
 from ledgerlens.llm.words import ALPHANUMERIC, Words, mix, text_slices
 
@@ -29,6 +30,10 @@ SAMPLE_TEXT_BYTES = 32_768
 STEPS = 600
 BATCH = 32
 PADDING = max(WIDTHS)
+FITTED_SHARE = 0.75
+LOGIT_STEPS = 64  # histogram steps per unit
+LARGEST_LOGIT = 50
+LEAST_PER_LANGUAGE = 10
 _SEED = 23
 
 
@@ -143,17 +148,56 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits - shift, -50, 50)))
 
 
-def best_threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
-    """The logit with the fewest weighted errors, in the middle of the gap around it."""
-    order = np.argsort(logits)
-    logits, gain = logits[order], np.where(labels[order] > 0, weights[order], -weights[order])
-    missed = np.concatenate([[0], np.cumsum(gain)])  # relative errors with the threshold before each position
+def best_threshold(logits: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The logit with the fewest errors, in the middle of the gap around it.
+
+    ``logits`` are distinct and ascending; ``toxic`` and ``clean`` tell how many documents have each.
+    """
+    missed = np.concatenate([[0], np.cumsum(toxic - clean)])  # relative errors with the threshold before each position
     edges = np.concatenate([[logits[0] - 2], (logits[1:] + logits[:-1]) / 2, [logits[-1] + 2]])
     fewest = np.flatnonzero(missed <= missed.min() + 1e-9)
     gaps = np.diff(np.concatenate([[logits[0] - 2], logits, [logits[-1] + 2]]))
     return float(edges[fewest[np.argmax(gaps[fewest])]])
 
 
+def _histogram(rows: DataFrame, network: ConvolutionalClassifier, languages: LanguageModel) -> pa.Table:
+    """``(lang, label, drawable, step, n)``: how many texts of each kind have a logit in each step."""
+    shared = rows.sparkSession.sparkContext.broadcast((network, languages))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, languages = shared.value
+        for batch in batches:
+            for part in text_slices(batch, 0):
+                logits = np.clip(network.logits(*word_ids(part.column(0))), -LARGEST_LOGIT, LARGEST_LOGIT)
+                steps = np.floor(logits * LOGIT_STEPS).astype(np.int32)
+                names, _ = languages.predict(part.column(0))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names, pa.string()), *part.columns[1:], pa.array(steps)], ["lang", "label", "drawable", "step"]
+                )
+
+    judged = rows.select("text", "label", "drawable").mapInArrow(judge, "lang string, label int, drawable boolean, step int")
+    return judged.groupBy("lang", "label", "drawable", "step").agg(F.count(F.lit(1)).alias("n")).toArrow()
+
+
+def _thresholds(found: pa.Table, held_out: dict[int, float]) -> tuple[dict[str, float], float]:
+    """Thresholds of the languages with enough documents of either label, and of all texts together.
+
+    ``held_out`` is the share of either label's drawable documents that ``found`` counts.
+    """
+    names, label, step, n = (found[c].to_numpy() for c in ("lang", "label", "step", "n"))
+    share = np.where(found["drawable"].to_numpy(), np.where(label == 1, held_out[1], held_out[0]), 1.0)
+
+    def threshold(chosen: np.ndarray, least: int) -> float | None:
+        if min(n[chosen & (label == side)].sum() for side in (0, 1)) < least:
+            return None
+        steps, place = np.unique(step[chosen], return_inverse=True)
+        sides = [np.bincount(place, (n / share * (label == side))[chosen], len(steps)) for side in (1, 0)]
+        return best_threshold((steps + 0.5) / LOGIT_STEPS, *sides)
+
+    own = {name: threshold(names == name, LEAST_PER_LANGUAGE) for name in sorted(set(names.tolist()))}
+    return {name: t for name, t in own.items() if t is not None}, threshold(np.ones(len(n), bool), 1) or 0.0
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -162,44 +206,34 @@ def train(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
-    """Fit on about ``SAMPLE_PER_CLASS`` documents of each label, of at most ``SAMPLE_TEXT_BYTES`` each.
+    """Fit on a sample of the labelled documents and calibrate on all others, however long.
 
-    Three quarters train the network; the rest, weighted by how common its label
-    is, sets the thresholds.  Documents without text or label are ignored.
+    About ``SAMPLE_PER_CLASS`` documents of each label are drawn, or all if there
+    are fewer; those of at most ``SAMPLE_TEXT_BYTES`` can train the network, and
+    ``FITTED_SHARE`` of them do.  Documents without text or label are ignored.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where(
         F.col("label").isin(0, 1) & F.col("id").isNotNull()
     )
     counts = {row.label: row.n for row in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    fitted = {side: FITTED_SHARE * min(1.0, SAMPLE_PER_CLASS / max(1, counts.get(side, 0))) for side in (0, 1)}
     draw = F.pmod(F.xxhash64("id", F.lit(_SEED)), F.lit(1 << 30)) / F.lit(1 << 30)
-    share = F.when(F.col("label") == 1, SAMPLE_PER_CLASS / max(1, counts.get(1, 0))).otherwise(
-        SAMPLE_PER_CLASS / max(1, counts.get(0, 0))
-    )
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(
-        F.col("text").isNotNull() & (F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-    )
-    sample = texts.join(F.broadcast(known.where(draw < share)), "id").select("id", "text", "label").toArrow()
+    known = known.withColumn("drawn", draw < F.when(F.col("label") == 1, fitted[1]).otherwise(fitted[0]))
+    drawable = F.octet_length("text") <= SAMPLE_TEXT_BYTES
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = texts.where(F.col("text").isNotNull()).withColumn("drawable", drawable)
+    sample = texts.where("drawable").join(F.broadcast(known.where("drawn")), "id").select("id", "text", "label").toArrow()
     sample = sample.sort_by([("id", "ascending")]).combine_chunks()
     target = np.array(sample["label"].to_pylist(), np.float32)
     network = ConvolutionalClassifier()
     if not len(target) or target.min() == target.max():  # nothing to tell apart: everything gets the only known side
         return ToxicityModel(network, languages, {}, -50.0 if len(target) and target[0] else 50.0)
-    texts = pa.chunked_array(sample["text"]).combine_chunks()
-    ids, bounds = word_ids(texts)
+    ids, bounds = word_ids(pa.chunked_array(sample["text"]).combine_chunks())
     ends = np.append(bounds[1:, 0], len(ids))
-    documents = [ids[low:end] for (low, _), end in zip(bounds, ends)]
-    fitted = np.arange(len(target)) % 4 != 3
-    network.fit([d for d, use in zip(documents, fitted) if use], target[fitted])
-    logits = network.logits(ids, bounds)
-    common = np.where(target > 0, counts[1] / target.sum(), counts[0] / (1 - target).sum())
-    names = np.array(languages.predict(texts)[0], object)
-    usual = best_threshold(logits[~fitted], target[~fitted], common[~fitted])
-    thresholds = {}
-    for name in set(names.tolist()):
-        chosen = ~fitted & (names == name)
-        if target[chosen].sum() >= 10 and (1 - target[chosen]).sum() >= 10:
-            thresholds[name] = best_threshold(logits[chosen], target[chosen], common[chosen])
-    return ToxicityModel(network, languages, thresholds, usual)
+    network.fit([ids[low:end] for (low, _), end in zip(bounds, ends)], target)
+    others = texts.join(small_side(known), "id").where(~(F.col("drawable") & F.col("drawn")))
+    found = _histogram(others, network, languages)
+    return ToxicityModel(network, languages, *_thresholds(found, {side: 1 - share for side, share in fitted.items()}))
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -64,6 +64,14 @@ def test_toxicity_held_out(spark, labelled, languages):
     assert toxicity.score(labelled.where("false"), model).count() == 0
 
 
+def test_toxicity_thresholds_use_all_labels(spark, monkeypatch, labelled, languages):
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", 60)
+    monkeypatch.setattr(toxicity, "SAMPLE_TEXT_BYTES", 2_000)
+    docs = labelled.selectExpr("doc_id", "if(lang = 'es', repeat(text || ' ', 20), text) text")  # too long to train on
+    model = toxicity.train(docs, labelled.select("doc_id", "toxic"), languages)
+    assert set(model.thresholds) == set(SYLLABLES)
+
+
 def test_domain_scores_prefer_the_target(spark, labelled):
     docs = labelled.select("doc_id", "text").union(corpus.documents(spark).selectExpr("doc_id + 10000", "text"))
     target = labelled.where("lang = 'fr' and doc_id % 2 = 0 or lang = 'fr' and doc_id % 5 != 0").select("doc_id")
