@@ -29,6 +29,7 @@ from ledgerlens.sources.workspace import new_folder
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
+ADDED_TOKEN = "<|endoftext|>"  # follows the ranked tokens of the vocabulary
 GROUP_ITEMS = 16_384
 CACHE_WORDS = 1_000_000
 
@@ -46,12 +47,13 @@ class Tokenizer(dict):
 
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line)
+        known = {base64.b64decode(w): int(r) for w, r in pairs}
         self.encoding = tiktoken.Encoding(
-            "byte-level", pat_str=PATTERN, mergeable_ranks={base64.b64decode(w): int(r) for w, r in pairs}, special_tokens={}
+            "byte-level", pat_str=PATTERN, mergeable_ranks=known, special_tokens={ADDED_TOKEN: max(known.values()) + 1}
         )
 
     def whole(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= CACHE_WORDS:

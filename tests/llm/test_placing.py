@@ -12,11 +12,11 @@ from ledgerlens.llm import packing, sharding, vector_search
 
 def test_packed_pieces_restore_the_tokens(spark):
     folder = os.environ["TOKENIZER_DIR"]
-    pieces = packing.tokenize(corpus.documents(spark), os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    texts = [*corpus.texts(), "<|endoftext|>", "one <|endoftext|> two<|endoftext|>\n <|endoftext|>three  <|endoftext|> <|endoftext"]
+    pieces = packing.tokenize(corpus.documents(spark, texts), os.path.join(folder, "byte_bpe_50k.tiktoken"))
     rows = packing.pack(pieces).collect()
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
-    for i, text in enumerate(corpus.texts()):
+    for i, text in enumerate(texts):
         own = sorted((r.start, bytes(r.ids)) for r in rows if r.doc_id == i)
         ids = np.frombuffer(b"".join(part for _, part in own), "<u4").tolist()
         assert ids == reference.encode(text or "", add_special_tokens=False).ids + [0]
