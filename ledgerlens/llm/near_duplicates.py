@@ -281,7 +281,22 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, the one with the smallest id; columns stay."""
-    groups = near_duplicate_groups(docs, id_column, text_column)
-    dropped = groups.where(~F.col("kept")).select(id_column).distinct()
-    return docs.join(small_side(dropped), id_column, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id; columns stay.
+
+    Rows are judged one by one: of a repeated row one stays, and texts that only
+    share an id do not affect each other.  A row without id stays only if its
+    whole group has none.
+    """
+    spark, row = docs.sparkSession, max(docs.columns, key=len) + "_row"  # a name that no column has
+    paths = [new_folder(spark, name) for name in ("numbered", "members")]
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(paths[0])
+    numbered = spark.read.parquet(paths[0])
+    groups = near_duplicate_groups(numbered, row, text_column).select(row, "component_id")
+    shared = groups.where(F.col(row) != F.col("component_id")).select("component_id").distinct()
+    ids = numbered.select(row, F.col(id_column).alias("id"))
+    groups.join(small_side(shared), "component_id").join(ids, row).write.parquet(paths[1])
+    members = spark.read.parquet(paths[1])
+    first = F.min(F.struct(F.col("id").isNull(), "id", row))[row].alias("first")
+    kept = members.groupBy("component_id").agg(first)
+    dropped = members.join(small_side(kept), "component_id").where(F.col(row) != F.col("first")).select(row)
+    return numbered.join(small_side(dropped), row, "left_anti").select(*docs.columns)

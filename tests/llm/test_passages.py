@@ -106,10 +106,18 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == sorted(set(group))
 
 
+def test_near_duplicates_are_dropped_row_by_row(spark):
+    one, other, third = (" ".join(corpus.words(seed, 40)) for seed in (21, 22, 23))
+    rows = [(1, one), (1, one), (2, one), (2, other), (None, third), (3, third), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, other), (3, third), (4, None), (4, None)], key=str)
+
+
 def test_empty_tables(spark):
     nothing = corpus.documents(spark, [None]).where("false")
     benchmark = spark.createDataFrame([], "item_id string, text string")
     assert remove_repeated_passages(nothing).count() == 0
-    assert near_duplicate_groups(nothing).count() == 0
+    assert near_duplicate_groups(nothing).count() == 0 and drop_near_duplicates(nothing).count() == 0
     assert decontamination.find_contamination(nothing, benchmark).count() == 0
     assert decontamination.find_contamination(corpus.documents(spark), benchmark).where("n_hit > 0").count() == 0
