@@ -24,7 +24,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a language that the labelled documents show."""
+    """Drop documents without letters, whose language cannot be told; any other language stays."""
     return language.keep_identified(docs, language.train(docs))
 
 

@@ -170,7 +170,12 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text is in a known language, unchanged."""
+    """The rows of ``docs`` whose text has letters, unchanged.
+
+    Null texts and texts without letters go.  A text in a language that the model
+    has not seen stays, since the model gives it the closest one it knows; a model
+    trained without any labelled text keeps nothing.
+    """
     column = docs.columns.index(text_column)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
