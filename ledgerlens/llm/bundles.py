@@ -21,6 +21,11 @@ RANGE_BYTES = 16 << 20
 BROADCAST_ROWS = 1_000_000
 
 
+def unused_name(table: DataFrame, purpose: str) -> str:
+    """A name for a working column that ``table`` cannot already have."""
+    return f"{max(table.columns, key=len, default='')}_{purpose}"
+
+
 def small_side(table: DataFrame) -> DataFrame:
     """``table``, marked for broadcast if it has at most ``BROADCAST_ROWS`` rows; a larger one joins by a shuffle."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

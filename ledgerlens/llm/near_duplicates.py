@@ -24,10 +24,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.bundles import numbers, small_side
+from ledgerlens.llm.bundles import numbers, small_side, unused_name
 from ledgerlens.llm.words import BASE, NON_SPACE, Words, mix, text_slices, windows
 from ledgerlens.operators.components import connected_components
 from ledgerlens.sources.workspace import new_folder
@@ -174,29 +174,48 @@ class _Search:
 
         Entries linked to the centre are connected already, so only outsiders are
         compared, each with all members.  Large groups are cut into a grid of
-        cells with at most about ``CELL_ROWS`` outsiders and as many members.
+        cells with about ``CELL_ROWS`` outsiders and as many members at most: a
+        group with few outsiders sends each member to few cells.
         """
         known = links.select("src", "dst", F.lit(True).alias("linked"))
         members = spokes.join(known, ["src", "dst"], "left").select(
             F.col("src").alias("id"), F.col("dst").alias("centre"), F.col("linked").isNull().alias("outside")
         )
-        size = members.groupBy("centre").agg(F.count(F.lit(1)).alias("size"), F.max("outside").alias("open"))
-        size = size.where(F.col("open") & (F.col("size") > 1)).select(
-            "centre", (F.floor(F.col("size") / CELL_ROWS) + 1).cast("int").alias("blocks")
-        )
-        own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-        every = F.sequence(F.lit(0), F.col("blocks") - 1)
-        as_member = F.transform(every, lambda other: F.struct(other.alias("row"), F.col("own").alias("column")))
-        as_outsider = F.transform(
-            F.filter(every, lambda other: F.col("outside") & (other != F.col("own"))),
-            lambda other: F.struct(F.col("own").alias("row"), other.alias("column")),
-        )
-        placed = members.join(size, "centre").withColumn("own", own)
-        full = placed.join(entries.select("id", "signature"), "id").join(sets, "id")
-        cells = full.select(
-            "centre", F.explode(F.concat(as_member, as_outsider)).alias("cell"), "own", "outside", "id", "signature", "shingles"
+        full = _grid(members).join(entries.select("id", "signature"), "id").join(sets, "id")
+        return (
+            full.select("centre", F.explode("cells").alias("cell"), "own_row", "own_column", "id", "signature", "shingles")
+            .groupBy("centre", "cell")
+            .applyInArrow(_cell_links, f"src {self.kind}, dst {self.kind}")
         )
-        return cells.groupBy("centre", "cell").applyInArrow(_cell_links, f"src {self.kind}, dst {self.kind}")
+
+
+def _grid(members: DataFrame) -> DataFrame:
+    """``members`` of the groups with outsiders, with their place and ``cells`` in the group's grid.
+
+    Outsiders are dealt to rows and all members to columns.  A member takes part
+    in every cell of its column, an outsider also in every cell of its row.
+    """
+    size = members.groupBy("centre").agg(F.count(F.lit(1)).alias("size"), F.count_if("outside").alias("outsiders"))
+    size = size.where((F.col("outsiders") > 0) & (F.col("size") > 1)).select(
+        "centre",
+        (F.floor(F.col("outsiders") / CELL_ROWS) + 1).cast("int").alias("rows"),
+        (F.floor(F.col("size") / CELL_ROWS) + 1).cast("int").alias("columns"),
+    )
+    placed = members.join(size, "centre").withColumns(
+        {
+            "own_row": F.when(F.col("outside"), F.pmod(F.xxhash64("id", F.lit(1)), F.col("rows")).cast("int")),
+            "own_column": F.pmod(F.xxhash64("id"), F.col("columns")).cast("int"),
+        }
+    )
+
+    def cell(row: Column, column: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"))
+
+    rows, columns = (F.sequence(F.lit(0), F.col(name) - 1) for name in ("rows", "columns"))
+    as_member = F.transform(rows, lambda row: cell(row, F.col("own_column")))
+    others = F.filter(columns, lambda column: F.col("outside") & (column != F.col("own_column")))
+    as_outsider = F.transform(others, lambda column: cell(F.col("own_row"), column))
+    return placed.withColumn("cells", F.concat(as_member, as_outsider))
 
 
 def _shared_shingles(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
@@ -221,8 +240,8 @@ def _shared_shingles(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarr
 def _cell_links(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
     """Confirmed links between the outsiders and the members of a cell: enough to connect what is linked."""
     where = key[1].as_py()
-    own, outside = cell["own"].to_numpy(), cell["outside"].to_numpy()
-    rows, columns = np.flatnonzero(outside & (own == where["row"])), np.flatnonzero(own == where["column"])
+    rows = np.flatnonzero(cell["own_row"].fill_null(-1).to_numpy() == where["row"])
+    columns = np.flatnonzero(cell["own_column"].to_numpy() == where["column"])
     src, dst = [], []
     if len(rows) and len(columns):
         sets = [*numbers(cell["shingles"])]
@@ -287,15 +306,18 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     share an id do not affect each other.  A row without id stays only if its
     whole group has none.
     """
-    spark, row = docs.sparkSession, max(docs.columns, key=len) + "_row"  # a name that no column has
-    paths = [new_folder(spark, name) for name in ("numbered", "members")]
-    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(paths[0])
-    numbered = spark.read.parquet(paths[0])
-    groups = near_duplicate_groups(numbered, row, text_column).select(row, "component_id")
+    spark, row = docs.sparkSession, unused_name(docs, "row")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = new_folder(spark, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = stored(near_duplicate_groups(numbered, row, text_column).select(row, "component_id"), "groups")
     shared = groups.where(F.col(row) != F.col("component_id")).select("component_id").distinct()
     ids = numbered.select(row, F.col(id_column).alias("id"))
-    groups.join(small_side(shared), "component_id").join(ids, row).write.parquet(paths[1])
-    members = spark.read.parquet(paths[1])
+    members = stored(groups.join(small_side(shared), "component_id").join(ids, row), "members")
     first = F.min(F.struct(F.col("id").isNull(), "id", row))[row].alias("first")
     kept = members.groupBy("component_id").agg(first)
     dropped = members.join(small_side(kept), "component_id").where(F.col(row) != F.col("first")).select(row)

@@ -14,7 +14,6 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -24,6 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.bundles import unused_name
 from ledgerlens.llm.words import text_slices
 from ledgerlens.sources.workspace import new_folder
 
@@ -31,7 +31,7 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 ADDED_TOKEN = "<|endoftext|>"  # follows the ranked tokens of the vocabulary
 GROUP_ITEMS = 16_384
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 200_000
 
 # Split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,11 +72,6 @@ class Tokenizer(dict):
             return self.whole(text)
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(ranks: bytes) -> Tokenizer:
-    return Tokenizer(ranks)
-
-
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset of each size: largest first, each into the lowest-numbered bin with room."""
     leaves = 1 << max(0, int(len(sizes) - 1)).bit_length()
@@ -116,7 +111,7 @@ def tokenize(
     names = ["id", "start", "length", "doc_tokens", "ids_crc32", *(["ids"] if with_ids else [])]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(ranks.value)
+        tokenizer = Tokenizer(ranks.value)  # of this task alone: its remembered words are freed with it
         for batch in batches:
             for part in text_slices(batch, 1):
                 rows, starts, totals, ids = [], [], [], []
@@ -153,25 +148,24 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS, seed: int = 17) -> Da
     after another from offset 0, and what is left of it is padding.  An empty
     table gives no sequences.
     """
-    spark = pieces.sparkSession
+    spark, row = pieces.sparkSession, unused_name(pieces, "row")
     path = new_folder(spark, "pieces")
-    pieces.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    pieces.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
     full = rows.where(F.col("length") >= length).withColumns(
-        {"sequence_id": 2 * F.col("_row"), "offset": F.lit(0).cast("long")}
+        {"sequence_id": 2 * F.col(row), "offset": F.lit(0).cast("long")}
     )
     rest = rows.where(F.col("length") < length)
     groups = rest.count() // GROUP_ITEMS + 1
     places = (
-        rest.select("_row", F.col("length").cast("int").alias("_length"))
+        rest.select(F.col(row).alias("_row"), F.col("length").cast("int").alias("_length"))
         .withColumn("_group", F.pmod(F.xxhash64("_row", F.lit(seed)), F.lit(groups)).cast("int"))
         .groupBy("_group")
         .applyInPandas(
-            lambda group: _packed(group, length), "_item long, sequence_id long, offset long"
+            lambda group: _packed(group, length), f"`{row}` long, sequence_id long, offset long"
         )
     )
-    placed = rest.join(places, F.col("_row") == F.col("_item")).drop("_item")
-    return full.unionByName(placed).drop("_row")
+    return full.unionByName(rest.join(places, row)).drop(row)
 
 
 def _packed(group: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -180,4 +174,4 @@ def _packed(group: pd.DataFrame, length: int) -> pd.DataFrame:
     rows = group["_row"].to_numpy()
     opener = np.zeros(int(bins.max()) + 1, np.int64)
     opener[bins[offsets == 0]] = rows[offsets == 0]  # a sequence is named after its first piece
-    return pd.DataFrame({"_item": rows, "sequence_id": 2 * opener[bins] + 1, "offset": offsets})
+    return pd.DataFrame({0: rows, 1: 2 * opener[bins] + 1, 2: offsets})

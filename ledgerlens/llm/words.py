@@ -9,6 +9,7 @@ probability about 2^-64 a pair.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -146,11 +147,26 @@ def windows(hashes: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarr
     return mix(total[at]), at
 
 
+@lru_cache(maxsize=1)
+def _trim():
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: Spark keeps Python workers, so what one task leaves weighs on the next."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def text_slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in row ranges of at most ``limit`` bytes of text (one longer text stands alone)."""
+    """The batch in row ranges of at most ``limit`` bytes of text (one longer text stands alone).
+
+    Memory that the slices took is released once the last one is done.
+    """
     offsets, _ = text_bytes(batch.column(column))
     at = 0
     while at < batch.num_rows:
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
         yield batch.slice(at, end - at)
         at = end
+    release_memory()

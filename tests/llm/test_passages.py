@@ -5,8 +5,9 @@ import re
 import corpus
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination
+from ledgerlens.llm import decontamination, near_duplicates
 from ledgerlens.llm.fm_index import FMIndex
 from ledgerlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from ledgerlens.llm.repeated_passages import remove_repeated_passages
@@ -114,6 +115,16 @@ def test_near_duplicates_are_dropped_row_by_row(spark):
     assert sorted(kept, key=str) == sorted([(1, one), (2, other), (3, third), (4, None), (4, None)], key=str)
 
 
+@pytest.mark.parametrize("outsiders", [1, 40])
+def test_large_groups_are_compared_in_few_cells(spark, monkeypatch, outsiders):
+    monkeypatch.setattr(near_duplicates, "CELL_ROWS", 10)
+    members = spark.range(400).select("id", F.lit(-1).alias("centre"), (F.col("id") < outsiders).alias("outside"))
+    grid = near_duplicates._grid(members).collect()
+    cells = [{(c["row"], c["column"]) for c in m.cells} for m in grid]
+    assert all(cells[a] & cells[b] for a in range(outsiders) for b in range(400))
+    assert sum(map(len, cells)) <= 400 * (outsiders // 10 + 1) + outsiders * 41
+
+
 def test_empty_tables(spark):
     nothing = corpus.documents(spark, [None]).where("false")
     benchmark = spark.createDataFrame([], "item_id string, text string")
