@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, language, packing, personal_data, sharding, toxicity, vector_search
+from ledgerlens.llm import decontamination, language, mixing, packing, personal_data, sharding, toxicity, vector_search
+from ledgerlens.llm.collocations import collocations
 from ledgerlens.llm.domain_scoring import cross_entropy_difference
+from ledgerlens.llm.hard_negatives import hard_negatives
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.repeated_passages import remove_repeated_passages
 from ledgerlens.sources.tables import table_path
@@ -120,3 +122,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document resembles those labelled as good than the corpus as a whole."""
     good = _table(spark, folder, "labels").where(F.col("quality") == 1)
     return cross_entropy_difference(_table(spark, folder, "documents"), good)
+
+
+def labelled_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; a seventh of all rows has its label moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).cast("long").alias("label")
+    known = _table(spark, folder, "embeddings").where(F.col("label").isNotNull())
+    vectors = vector_search.quantized(known, 256, keep=("label",)).select("vec_id", label, "weights")
+    return hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents mixed by source weights 1, 2, 3 and again, none taken more than three times."""
+    docs = mixing.measured(_table(spark, folder, "documents"), F.array("source"))
+    sizes = mixing.source_sizes(docs)
+    targets = mixing.capped_shares(sizes, {source: 1 + i % 3 for i, source in enumerate(sizes)})
+    mixed = mixing.mix(docs, {source: round(target) for source, target in targets.items()})
+    rows = [(source, sizes[source], float(target)) for source, target in targets.items()]
+    named = spark.createDataFrame(rows, "source string, source_size long, target double")
+    return mixed.join(named, F.get("sources", F.lit(0)).eqNullSafe(F.col("source"))).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", "taken"
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of two or three words in every language."""
+    return collocations(_table(spark, folder, "documents"))

@@ -22,19 +22,21 @@ BLOCK_ROWS = 64
 FOUND = "query_id long, vec_id long, score long"
 
 
-def quantized(vectors: DataFrame, scale: int, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    """``(vec_id, weights)``: each component as floor(scale * x), computed in double precision.
+def quantized(
+    vectors: DataFrame, scale: int, id_column: str = "vec_id", vector_column: str = "embedding", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """``(vec_id, weights, *keep)``: each component as floor(scale * x), computed in double precision.
 
     Rows without id or vector, and vectors with a null or non-finite component, are left out.
     """
     x = F.col(vector_column).cast("array<double>")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
     return vectors.where(F.col(id_column).isNotNull() & x.isNotNull() & finite).select(
-        F.col(id_column).cast("long").alias("vec_id"), F.transform(x, lambda v: F.floor(v * scale)).alias("weights")
+        F.col(id_column).cast("long").alias("vec_id"), F.transform(x, lambda v: F.floor(v * scale)).alias("weights"), *keep
     )
 
 
-def _matrix(weights: pd.Series, width: int) -> np.ndarray:
+def weight_matrix(weights: pd.Series, width: int) -> np.ndarray:
     """One row per vector, shorter ones filled with zeros; floats while every product sum stays exact."""
     out = np.zeros((len(weights), width), np.int64)
     for row, values in zip(out, weights):
@@ -54,7 +56,7 @@ def top_in_range(docs: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFr
     width = max((len(w) for w in [*docs["weights"], *queries["weights"]]), default=0)
     if not len(docs) or not len(queries):
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-    table, asked = _matrix(docs["weights"], width), _matrix(queries["weights"], width)
+    table, asked = weight_matrix(docs["weights"], width), weight_matrix(queries["weights"], width)
     largest = float(np.abs(table).max(initial=0)) * float(np.abs(asked).max(initial=0)) * max(width, 1)
     if largest < 2**53:
         table, asked = table.astype(np.float64), asked.astype(np.float64)

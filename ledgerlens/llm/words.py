@@ -135,6 +135,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
 
 
+def word_counts(texts: pa.Array, members: np.ndarray) -> np.ndarray:
+    """How many words each text has; words are runs of the bytes in ``members``."""
+    offsets, data = text_bytes(texts)
+    edges = offsets - offsets[0]
+    inside = members[data[offsets[0] : offsets[-1]]]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    starts = edges[:-1][edges[:-1] < len(inside)]
+    begins[starts] = inside[starts]
+    return np.diff(np.concatenate([[0], np.cumsum(begins)])[edges])
+
+
 def windows(hashes: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first word of every run of ``size`` consecutive words of one document."""
     count = len(hashes) - size + 1
