@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 BLOCK_TIME = "$.blockTime"
 SLOT = "$.slot"
 META = "$.meta"
+FEE = "$.meta.fee"
 TRANSACTION = "$.transaction"
 SIGNATURES = "$.transaction.signatures"
 FIRST_SIGNATURE = "$.transaction.signatures[0]"
@@ -24,6 +25,9 @@ ACCOUNT_KEYS = "$.transaction.message.accountKeys"
 INSTRUCTIONS = "$.transaction.message.instructions"
 FIRST_PROGRAM_INDEX = "$.transaction.message.instructions[0].programIdIndex"
 
+# Follows a text that is parsed as part of an array; no document holds it.
+END_OF_TEXT = "end of the text that ledgerlens parses"
+
 
 def parse_json_text(text: Column) -> Column:
     """VARIANT of a JSON text, or null when the text is not valid JSON."""
@@ -34,17 +38,17 @@ def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the VARIANT of the JSON text column ``text``, parsed once per row; null unless all of it is one value.
 
     The parser stops after the first complete value, so the text is read as the
-    first element of an array of two: whatever follows its value breaks the
-    array or adds elements.
+    first element of an array that ends in a marker: whatever follows its value
+    breaks the array or comes before the marker, also where the text closes the
+    array itself.
 
     The parse is produced by a one-element generator.  The optimizer pushes
     filters through plain projections by copying their expressions, which
     would parse a document once per predicate; it never pushes a filter on a
     generator's output below the generator, so the parse stays single.
     """
-    pair = parse_json_text(F.concat(F.lit("["), F.col(text), F.lit(",0]")))
-    first, last, more = (F.try_variant_get("_pair", f"$[{i}]", "variant") for i in range(3))
-    whole = F.when(last.isNotNull() & more.isNull(), first)
+    pair = parse_json_text(F.concat(F.lit("["), F.col(text), F.lit(f',"{END_OF_TEXT}"]')))
+    whole = F.when(F.try_variant_get("_pair", "$[1]", "string") == END_OF_TEXT, F.try_variant_get("_pair", "$[0]", "variant"))
     paired = df.select("*", F.explode(F.array(pair)).alias("_pair"))
     return paired.select("*", F.explode(F.array(whole)).alias(name)).drop("_pair")
 
@@ -107,8 +111,8 @@ def _with(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def called_programs(transaction: Column) -> Column:
-    """The distinct programs that any instruction of a transaction (JSON text) calls."""
+def program_sequence(transaction: Column) -> Column:
+    """The programs that the instructions of a transaction (JSON text) call, in order; unknown ones are left out."""
 
     def programs(tx: Column) -> Column:
         instructions = field(tx, "$.message.instructions", "array<variant>")
@@ -117,4 +121,57 @@ def called_programs(transaction: Column) -> Column:
             lambda keys: F.transform(instructions, lambda i: key_at(keys, F.try_variant_get(i, "$.programIdIndex", "int"))),
         )
 
-    return F.array_compact(F.array_distinct(_with(parse_json_text(transaction), programs)))
+    return F.array_compact(_with(parse_json_text(transaction), programs))
+
+
+def called_programs(transaction: Column) -> Column:
+    """The distinct programs that any instruction of a transaction (JSON text) calls."""
+    return F.array_distinct(program_sequence(transaction))
+
+
+def _all_accounts(tx: Column, meta: Column) -> Column:
+    """A transaction's account keys followed by the writable and the read-only addresses it loaded."""
+    loaded = [field(meta, f"$.loadedAddresses.{kind}", "array<string>") for kind in ("writable", "readonly")]
+    return F.concat(*[F.coalesce(part, F.array()) for part in (field(tx, "$.message.accountKeys", "array<string>"), *loaded)])
+
+
+def balances_after(transaction: Column, meta: Column) -> Column:
+    """``(account, balance)`` of every position with a balance after the transaction (both JSON texts), in order."""
+
+    def paired(accounts: Column, amounts: Column) -> Column:
+        def entry(account: Column, place: Column) -> Column:
+            balance = F.try_variant_get(F.get(amounts, place), "$", "bigint")
+            return F.struct(account.alias("account"), balance.alias("balance"))
+
+        return F.transform(accounts, entry)
+
+    every = _with(
+        F.struct(parse_json_text(transaction).alias("tx"), parse_json_text(meta).alias("meta")),
+        lambda d: _with(
+            F.struct(_all_accounts(d["tx"], d["meta"]).alias("keys"), field(d["meta"], "$.postBalances", "array<variant>").alias("post")),
+            lambda p: paired(p["keys"], p["post"]),
+        ),
+    )
+    return F.filter(every, lambda b: b["account"].isNotNull() & b["balance"].isNotNull())
+
+
+def instruction_calls(transaction: Column, meta: Column) -> Column:
+    """``(program, accounts, data)`` of every instruction, in order; indexes become the accounts they point to."""
+
+    def call(instruction: Column, keys: Column, accounts: Column) -> Column:
+        indexes = field(instruction, "$.accounts", "array<variant>")
+        return F.struct(
+            key_at(keys, field(instruction, "$.programIdIndex", "int")).alias("program"),
+            F.transform(indexes, lambda i: key_at(accounts, F.try_variant_get(i, "$", "int"))).alias("accounts"),
+            field(instruction, "$.data", "string").alias("data"),
+        )
+
+    def calls(tx: Column, meta: Column) -> Column:
+        lists = F.struct(
+            field(tx, "$.message.accountKeys", "array<string>").alias("keys"), _all_accounts(tx, meta).alias("accounts")
+        )
+        instructions = field(tx, "$.message.instructions", "array<variant>")
+        return _with(lists, lambda at: F.transform(instructions, lambda i: call(i, at["keys"], at["accounts"])))
+
+    parsed = F.struct(parse_json_text(transaction).alias("tx"), parse_json_text(meta).alias("meta"))
+    return _with(parsed, lambda d: calls(d["tx"], d["meta"]))

@@ -268,3 +268,38 @@ def signer_retention(stage: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_signers"),
         F.count("_again").alias("retained_signers"),
     ).withColumn("retention", (F.col("retained_signers") / F.col("active_signers")).cast("double"))
+
+
+def signer_churn(stage: DataFrame, day, min_weeks: int = 3) -> DataFrame:
+    """Signers active in at least ``min_weeks`` calendar weeks (Monday start) and silent from ``day`` on.
+
+    ``last_date`` is a signer's latest date and ``active_weeks`` its number of
+    weeks, which need not be consecutive.
+    """
+    week = F.date_trunc("week", F.col("blockDate"))
+    weeks = signer_rows(stage, "blockDate").groupBy("signer", week).agg(F.max("blockDate").alias("last_date"))
+    spans = weeks.where(F.col("signer").isNotNull()).groupBy("signer").agg(
+        F.max("last_date").alias("last_date"), F.count(F.lit(1)).alias("active_weeks")
+    )
+    return spans.where((F.col("last_date") < F.lit(as_date(day))) & (F.col("active_weeks") >= min_weeks))
+
+
+def program_audience_overlap(stage: DataFrame) -> DataFrame:
+    """For every two programs with common signers: how many, and their share of the signers of either.
+
+    Signers who use the same set of programs are counted first, and each set is
+    paired once with that weight, so the work follows the number of different
+    sets and not of signers.  ``program_a`` comes before ``program_b``.
+    """
+    uses = signer_rows(stage, "executing_account").where(F.col("signer").isNotNull()).distinct()
+    sets = uses.groupBy("signer").agg(F.array_sort(F.collect_list("executing_account")).alias("programs"))
+    sets = sets.groupBy("programs").agg(F.count(F.lit(1)).alias("signers"))
+    first = sets.select("programs", "signers", F.posexplode("programs").alias("at", "program_a"))
+    later = F.slice("programs", F.col("at") + 2, F.size("programs"))
+    shared = first.select("program_a", F.explode(later).alias("program_b"), "signers")
+    shared = shared.groupBy("program_a", "program_b").agg(F.sum("signers").alias("shared_signers"))
+    size = uses.groupBy("executing_account").agg(F.count(F.lit(1)).alias("size"))
+    for side in ("a", "b"):
+        shared = shared.join(size.withColumnsRenamed({"executing_account": f"program_{side}", "size": f"size_{side}"}), f"program_{side}")
+    either = F.col("size_a") + F.col("size_b") - F.col("shared_signers")
+    return shared.select("program_a", "program_b", "shared_signers", (F.col("shared_signers") / either).alias("overlap"))

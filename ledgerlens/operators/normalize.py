@@ -48,6 +48,7 @@ def document_fields(df: DataFrame, keep: list[str]) -> DataFrame:
         D.field(v, D.FIRST_SIGNATURE, "string").alias("id"),
         D.field(v, D.BLOCK_TIME, "bigint").alias("blockTime"),
         D.json_text_at(v, D.META).alias("meta"),
+        D.field(v, D.FEE, "bigint").alias("fee"),
         D.field(v, D.SLOT, "bigint").alias("slot"),
         D.json_text_at(v, D.TRANSACTION).alias("transaction"),
         D.field(v, D.ACCOUNT_KEYS, "array<string>").alias("_keys"),

@@ -188,3 +188,38 @@ def pending_signatures(listed: DataFrame, landed_ids: DataFrame, stored_ids: Dat
     ).where(F.col("signature").isNotNull())
     wanted = listed.select("signature").where(F.col("signature").isNotNull()).distinct()
     return wanted.join(fetched, "signature", "left_anti")
+
+
+# How far a listed signature came, from the least to the most.
+LINEAGE = ("pending", "failed", "fetched", "dropped", "rejected", "staged")
+
+
+def transaction_lineage(responses: DataFrame, documents: DataFrame, stored: DataFrame) -> DataFrame:
+    """``(signature, addresses, status)`` per listed signature: the furthest step it reached.
+
+    ``documents`` has the landed JSON objects as ``(id, retained, has_program)``
+    and ``stored`` the raw log as ``(id, has_program)``.  Every table states the
+    step it proves for a signature, and one grouped maximum over all of them
+    gives the status.  ``addresses`` counts the addresses that list it.
+    """
+
+    def reached(signature: Column, step: Column) -> list[Column]:
+        place = F.array_position(F.array(*[F.lit(s) for s in LINEAGE]), step)
+        return [signature.alias("signature"), F.lit(None).cast("string").alias("address"), place.alias("step")]
+
+    in_raw = F.when(F.col("has_program"), "staged").otherwise("rejected")
+    lookups = with_outcome(responses.where(F.col("method") == TX_METHOD))
+    facts = [
+        lookups.select(*reached(first_param(F.col("params")), F.when(F.col("outcome") == "ok", "fetched").otherwise("failed"))),
+        documents.select(*reached(F.col("id"), F.when(F.col("retained"), in_raw).otherwise("dropped"))),
+        stored.select(*reached(F.col("id"), in_raw)),
+    ]
+    listed = listed_signatures(responses).select("signature", "address").distinct()
+    every = listed.select("signature", "address", F.lit(1).cast("long").alias("step"), F.lit(True).alias("listed"))
+    for fact in facts:
+        every = every.unionByName(fact, allowMissingColumns=True)
+    known = every.where(F.col("signature").isNotNull()).groupBy("signature").agg(
+        F.count("address").alias("addresses"), F.max("step").cast("int").alias("step"), F.max("listed").alias("listed")
+    )
+    status = F.element_at(F.array(*[F.lit(s) for s in LINEAGE]), F.col("step"))
+    return known.where("listed").select("signature", "addresses", status.alias("status"))

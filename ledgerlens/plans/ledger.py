@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.documents import called_programs
+from ledgerlens.functions.documents import balances_after, called_programs, instruction_calls, program_sequence
 from ledgerlens.functions.ledger import DEFAULT_AS_OF, WEEK_DAYS, as_date, failed_from_meta, fee_from_meta
 from ledgerlens.operators.normalize import RAW_COLUMNS, normalize_documents
 from ledgerlens.operators.stage import accepted_rows, first_wins, stored_raw_rows
@@ -42,15 +42,18 @@ _DERIVED = {
     "fee": lambda: fee_from_meta(F.col("meta")),
     "failed": lambda: failed_from_meta(F.col("meta")),
     "called_programs": lambda: called_programs(F.col("transaction")),
+    "program_sequence": lambda: program_sequence(F.col("transaction")),
+    "balances": lambda: balances_after(F.col("transaction"), F.col("meta")),
+    "calls": lambda: instruction_calls(F.col("transaction"), F.col("meta")),
 }
 
 
 def stage(spark: SparkSession, folder: str, columns: list[str], as_of=DEFAULT_AS_OF, where: Column | None = None) -> DataFrame:
     """Stage with ``id`` and the requested columns: one row per id, first arrival wins.
 
-    ``fee`` (``meta.fee`` as a long), ``failed`` (``meta.err`` set) and
-    ``called_programs`` (those of all instructions) may be requested besides
-    the raw columns.  With ``where`` (a condition on raw columns, such as a date
+    ``fee`` (``meta.fee`` as a long), ``failed`` (``meta.err`` set),
+    ``called_programs`` and ``program_sequence`` (those of all instructions),
+    ``balances`` and ``calls`` may be requested besides the raw columns.  With ``where`` (a condition on raw columns, such as a date
     window) only stage rows meeting it are returned; deliveries that do not
     meet it are deduplicated too but carry no other values through the shuffle.
     """

@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ledger import DEFAULT_AS_OF, fee_from_meta, retention_cutoff
+from ledgerlens.functions.documents import key_at
+from ledgerlens.operators import accounts as A
 from ledgerlens.operators import metrics as M
+from ledgerlens.operators import responses as R
 from ledgerlens.operators import stage as S
 from ledgerlens.operators.normalize import corrupt_documents as _corrupt
 from ledgerlens.operators.normalize import document_fields, parse_documents
+from ledgerlens.operators.patterns import call_patterns
 from ledgerlens.operators.stage import accepted_rows, stage_rows
 from ledgerlens.plans.ledger import landed_raw_rows, raw_rows, stage, week_window
 from ledgerlens.plans.store import LedgerStore, batch_ids
@@ -27,6 +31,11 @@ from ledgerlens.sources.workspace import new_folder
 SERIES_FIRST_DAY = dt.date(2024, 1, 8)
 SERIES_LAST_DAY = dt.date(2024, 1, 26)
 
+# Day before which churned signers fell silent.
+CHURN_DAY = dt.date(2024, 1, 18)
+# Months of the balance statements.
+FIRST_STATEMENT, LAST_STATEMENT = dt.date(2023, 1, 31), dt.date(2024, 1, 31)
+
 _SIGNER_STAGE = ["blockDate", "executing_account", "signers"]
 
 
@@ -229,3 +238,46 @@ def all_instruction_program_counts(spark: SparkSession, folder: str) -> DataFram
         F.count_if(F.col("program") == F.col("executing_account")).alias("first_instruction"),
     )
     return counts.where(F.col("any_instruction") > 0)
+
+
+def signer_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Signers of three or more active weeks who fell silent before the alert day."""
+    return M.signer_churn(stage(spark, folder, ["blockDate", "signers"]), CHURN_DAY)
+
+
+def program_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the signers of any two programs are the same."""
+    return M.program_audience_overlap(stage(spark, folder, ["executing_account", "signers"]))
+
+
+def account_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest known balance of every account in stage."""
+    return A.latest_balances(stage(spark, folder, ["slot", "balances"]))
+
+
+def balance_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The last known balance of every account at the end of each statement month."""
+    st = stage(spark, folder, ["slot", "blockDate", "balances"])
+    return A.balances_as_of(st, A.month_ends(FIRST_STATEMENT, LAST_STATEMENT))
+
+
+def instruction_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every program call of every stage transaction with the accounts it touched."""
+    return A.instruction_calls(stage(spark, folder, ["blockDate", "calls"]))
+
+
+def program_call_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Programs that at least one in a thousand stage transactions calls in the same order."""
+    return call_patterns(stage(spark, folder, ["program_sequence"]), 1000)
+
+
+def transaction_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every listed signature came on its way from the listing to stage."""
+    landed = document_fields(parse_documents(read_table(spark, folder, "landed_transactions").select("doc")), [])
+    documents = landed.where("is_object").select(
+        "id",
+        F.coalesce(F.col("blockTime") >= retention_cutoff(DEFAULT_AS_OF), F.lit(False)).alias("retained"),
+        key_at(F.col("_keys"), F.col("_program_index")).isNotNull().alias("has_program"),
+    )
+    stored = read_table(spark, folder, "raw_transaction").select("id", F.col("executing_account").isNotNull().alias("has_program"))
+    return R.transaction_lineage(read_table(spark, folder, "rpc_responses"), documents, stored)

@@ -202,19 +202,23 @@ class LedgerStore:
 
         stage_cols = [c for c in RAW_COLUMNS if c != "id"]
         candidates = first_wins(accepted_rows(new), stage_cols)
-        # Stage rows of other loads with this load's ids: the candidates are the
-        # small side, so the history is scanned and probed, not shuffled.
-        replaced = self.read("superseded", SUPERSEDED_SCHEMA).where(F.col("load_id") != load_id)
-        seen = (
-            self._part("stage", STAGE_SCHEMA, batch_ids, part, own=False)
-            .select("id", "batch_id", "seq", "executing_account")
-            .join(candidates.select("id"), "id", "left_semi")
-            .join(replaced, ["id", "batch_id", "seq"], "left_anti")
-        )
-        arrival = candidates.select("id", F.struct("batch_id", "seq").alias("_arrival"))
-        late = F.struct("batch_id", "seq") > F.col("_arrival")
-        known = seen.join(arrival, "id")
-        winners = candidates.join(known.where(~late), "id", "left_anti")
+        others = self._part("stage", STAGE_SCHEMA, batch_ids, part, own=False)
+        if others.isEmpty():  # nothing can have arrived before
+            winners, beaten = candidates, self.spark.createDataFrame([], SUPERSEDED_SCHEMA).drop("load_id")
+        else:
+            # Stage rows of other loads with this load's ids.  Places are compared without
+            # payloads, and the history is scanned and probed, not shuffled.
+            arrival = first_wins(accepted_rows(new), []).select("id", F.struct("batch_id", "seq").alias("_arrival"))
+            replaced = self.read("superseded", SUPERSEDED_SCHEMA).where(F.col("load_id") != load_id)
+            seen = (
+                others.select("id", "batch_id", "seq", "executing_account")
+                .join(arrival.select("id"), "id", "left_semi")
+                .join(replaced, ["id", "batch_id", "seq"], "left_anti")
+            )
+            late = F.struct("batch_id", "seq") > F.col("_arrival")
+            known = seen.join(arrival, "id")
+            winners = candidates.join(known.where(~late), "id", "left_anti")
+            beaten = known.where(late).select("id", "batch_id", "seq", "executing_account")
         stage_rows = winners.select(
             "id",
             "blockTime",
@@ -228,7 +232,6 @@ class LedgerStore:
             "batch_id",
             "seq",
         )
-        beaten = known.where(late).select("id", "batch_id", "seq", "executing_account")
         # Written first: the stage folders it reads are not the ones that this load rewrites.
         beaten.write.mode("overwrite").parquet(f"{self.path('superseded')}/load_id={load_id}")
         run_together(

@@ -17,8 +17,9 @@ from ledgerlens.plans.jobs import new_store
 from ledgerlens.plans.store import LedgerStore, batch_ids
 from ledgerlens.sources.tables import read_table, table_path
 from ledgerlens.sources.workspace import new_folder
-from ledgerlens.streaming import ingest
+from ledgerlens.streaming import ingest, sessions
 from ledgerlens.streaming import topic as T
+from ledgerlens.streaming.topic_load import TopicStore, start_topic_load
 
 
 def bootstrap_history(spark: SparkSession, folder: str, store: LedgerStore) -> None:
@@ -100,3 +101,22 @@ def stream_hourly_topic_volume(spark: SparkSession, folder: str) -> DataFrame:
     log = new_folder(spark, "hourly")
     T.run(T.start_hourly_volume(_topic(spark, folder), log, new_folder(spark, "checkpoint")))
     return T.read_hourly_volume(spark, log)
+
+
+def topic_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage after loading the topic on top of the stored history, without landing files in between."""
+    store = TopicStore(spark, new_folder(spark, "topic-ledger"))
+    store.start_from(
+        stored_raw_rows(read_table(spark, folder, "raw_transaction")),
+        read_table(spark, folder, "agg_weekly_users"),
+        read_table(spark, folder, "agg_transaction_per_program"),
+    )
+    T.run(start_topic_load(_topic(spark, folder), store, new_folder(spark, "checkpoint")))
+    return store.stage()
+
+
+def signer_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every signer's sessions of activity on the topic."""
+    root = new_folder(spark, "sessions")
+    T.run(sessions.start_sessions(_topic(spark, folder), root, new_folder(spark, "checkpoint")))
+    return sessions.read_sessions(spark, root)

@@ -78,6 +78,7 @@ def decoded_records(records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         "id",
         "blockTime",
         "slot",
+        "fee",
         D.utc_date(F.col("blockTime")).alias("blockDate"),
         D.key_at(keys, F.col("_program_index")).alias("executing_account"),
         D.signers(keys, F.col("_num_required")).alias("signers"),
@@ -101,7 +102,7 @@ def _normalized_value(row_columns: list[str]) -> Column:
 NORMALIZED_COLUMNS = ["id", "blockTime", "blockDate", "executing_account", "signers"]
 
 
-def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     df.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("epoch").parquet(path)
@@ -112,7 +113,7 @@ def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
+def start_epochs(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handler)
@@ -174,24 +175,24 @@ def start_topic_transform(
                 F.col("id").cast("binary").alias("key"),
                 _normalized_value(NORMALIZED_COLUMNS).cast("binary").alias("value"),
             )
-            _write_epoch(out, published, epoch)
-            _write_epoch(decoded.where(~F.col("valid")).select("partition", "offset", "reason"), dead_letter, epoch)
+            write_epoch(out, published, epoch)
+            write_epoch(decoded.where(~F.col("valid")).select("partition", "offset", "reason"), dead_letter, epoch)
             if publish is not None:
                 written = read_epochs(out.sparkSession, published, PUBLISHED_SCHEMA)
                 publish(written.where(F.col("epoch") == epoch), epoch)
         finally:
             decoded.unpersist()
 
-    return _start(decoded_records(records, as_of), handle, checkpoint)
+    return start_epochs(decoded_records(records, as_of), handle, checkpoint)
 
 
 def start_dead_letter(records: DataFrame, dead_letter: str, checkpoint: str, as_of=DEFAULT_AS_OF) -> StreamingQuery:
     """Write every record that cannot become a stage row, with its reason, per micro-batch."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _write_epoch(batch.where(F.col("reason").isNotNull()).select("partition", "offset", "reason"), dead_letter, epoch)
+        write_epoch(batch.where(F.col("reason").isNotNull()).select("partition", "offset", "reason"), dead_letter, epoch)
 
-    return _start(decoded_records(records, as_of), handle, checkpoint)
+    return start_epochs(decoded_records(records, as_of), handle, checkpoint)
 
 
 def _first_record(valid: DataFrame, payload: list[str]) -> DataFrame:
@@ -207,9 +208,9 @@ def start_topic_dedupe(records: DataFrame, winners: str, checkpoint: str, as_of=
     first = _first_record(decoded, ["slot", "blockDate", "executing_account"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _write_epoch(batch.select("id", "first.*"), winners, epoch)
+        write_epoch(batch.select("id", "first.*"), winners, epoch)
 
-    return _start(first, handle, checkpoint, "update")
+    return start_epochs(first, handle, checkpoint, "update")
 
 
 def read_winners(spark: SparkSession, winners: str) -> DataFrame:
@@ -258,12 +259,12 @@ def start_daily_program_counts(records: DataFrame, winners: str, counts: str, ch
                 .agg(F.sum("d").cast("bigint").alias("transactions"))
                 .where(F.col("transactions") > 0)
             )
-            _write_epoch(changed, winners, epoch)
-            _write_epoch(merged, counts, epoch)
+            write_epoch(changed, winners, epoch)
+            write_epoch(merged, counts, epoch)
         finally:
             changed.unpersist()
 
-    return _start(first, handle, checkpoint, "update")
+    return start_epochs(first, handle, checkpoint, "update")
 
 
 def _latest_counts(spark: SparkSession, counts: str, epoch: int | None = None) -> DataFrame:
@@ -292,9 +293,9 @@ def start_hourly_volume(records: DataFrame, log: str, checkpoint: str, as_of=DEF
     )
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _write_epoch(batch, log, epoch)
+        write_epoch(batch, log, epoch)
 
-    return _start(grouped, handle, checkpoint, "update")
+    return start_epochs(grouped, handle, checkpoint, "update")
 
 
 def read_hourly_volume(spark: SparkSession, log: str) -> DataFrame:

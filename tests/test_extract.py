@@ -92,6 +92,8 @@ ENVELOPES = [
     (200, '{"result":1}{"b":2}', "invalid_json"),
     (200, '{"result":1},{"b":2}', "invalid_json"),
     (200, '{"result":1}],[{"b":2}', "invalid_json"),
+    (200, '{"result":1},0],[3', "invalid_json"),
+    (200, "1,0] x", "invalid_json"),
     (429, "{}", "http_error"),
     (503, '{"result":1}', "http_error"),
     (None, None, "transport_error"),

@@ -57,7 +57,7 @@ def test_null_meta_and_corrupt_documents(spark):
 
 
 def test_text_after_an_object_is_not_an_object(spark):
-    # Made-up documents: a complete object followed by stray text, and one with trailing spaces.
-    docs = ['{"blockTime": 1705708800} x', '{"blockTime": 1705708800}  \n', '{"blockTime": 1705708800}{"a": 1}']
+    # Made-up documents: a complete object followed by stray text (which may close an array around it), and one with trailing spaces.
+    docs = [f'{{"blockTime": 1705708800}}{rest}' for rest in (" x", "  \n", '{"a": 1}', ",0],[{}", ", {}")]
     landed = spark.createDataFrame([("20240125", 1, i, "a", LANDED_AT, d) for i, d in enumerate(docs)], LANDED_DDL)
-    assert [r.seq for r in corrupt_documents(landed).collect()] == [0, 2]
+    assert [r.seq for r in corrupt_documents(landed).collect()] == [0, 2, 3, 4]
