@@ -48,6 +48,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _NATIONAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+_PATTERNS = {"ip": _IP, "card": _CARD, "phone": _PHONE, "national_number": _NATIONAL}
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -77,6 +78,21 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts: the longest stretch of each candidate, ending before a space or at its end, with a right sum.
+
+    Upper-case words after an account look like more of it, so shorter ends are tried too.
+    """
+    match = _IBAN.search(text)
+    while match:
+        at, end = match.span()
+        while end > at and not _valid("iban", text[at:end]):
+            end = text.rfind(" ", at, end)
+        if end > at:
+            yield at, end
+        match = _IBAN.search(text, end if end > at else at + 4)
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -103,8 +119,11 @@ def _score(kind: str, text: str, start: int, end: int) -> float:
 def spans_of(text: str) -> list[tuple[str, int, int, float]]:
     """``(kind, start, end, score)`` of all personal data, by kind and start, in code points."""
     found = [("email", start, end) for start, end in _emails(text)]
-    for kind, pattern in zip(KINDS[1:], (_IP, _CARD, _PHONE, _IBAN, _NATIONAL)):
-        found += [(kind, *m.span()) for m in pattern.finditer(text) if _valid(kind, m[0])]
+    for kind in KINDS[1:]:
+        if kind == "iban":
+            found += [(kind, start, end) for start, end in _accounts(text)]
+        else:
+            found += [(kind, *m.span()) for m in _PATTERNS[kind].finditer(text) if _valid(kind, m[0])]
     scored = [(kind, start, end, _score(kind, text, start, end)) for kind, start, end in found]
     return [s for s in scored if s[0] in BASE_KINDS or s[3] >= MIN_SCORE]
 

@@ -40,20 +40,32 @@ def test_first_fit_decreasing_matches_a_plain_scan():
         free[place] -= sizes[item]
 
 
-def test_shards_grow_into_the_new_one_only(spark, monkeypatch):
+def test_shards_follow_the_tree(spark, monkeypatch):
     monkeypatch.setattr(sharding, "SLOT_BUCKET_ROWS", 500)
-    docs = spark.range(6000).selectExpr("if(id < 20, null, id) doc_id", "'x' slot_", "id _rows")
-    heavier = [sharding.Shard(s.number, s.region, s.rack, 3.0 if s.number == 5 else 1.0) for s in sharding.even_tree(10)]
-    trees = {"shard": sharding.even_tree(10), "grown": sharding.even_tree(11), "heavy": heavier}
-    rows = sharding.number_slots(sharding.place(docs, trees)).collect()
-    assert len(rows) == 6000 and {r.grown for r in rows if r.grown != r.shard} == {10}
-    assert {r.heavy for r in rows if r.heavy != r.shard} == {5}
+    docs = spark.range(9000).selectExpr("if(id < 20, null, id) doc_id", "'x' _row", "id b", "'y' _bucket", "id slot")
+    heavier = [sharding.Shard(s.number, s.region, s.rack, 3.0 if s.number == 5 else 1.0) for s in sharding.even_tree(16)]
+    trees = {"shard": sharding.even_tree(16), "grown": sharding.even_tree(17), "heavy": heavier}
+    placed = sharding.number_slots(sharding.place(docs, trees))
+    assert placed.columns == ["doc_id", "_row", "b", "_bucket", "shard", "grown", "heavy", "slot"]
+    rows = placed.collect()
+    assert sorted(r.b for r in rows) == list(range(9000)) and {(r["_row"], r["_bucket"]) for r in rows} == {("x", "y")}
+    assert {r.grown for r in rows if r.grown != r.shard} == {16}
+    # Shard 5 is in rack 1 (4 to 7) of region 0 (0 to 7): what was outside enters the region, the rest only nears the shard.
+    moved = [(r.shard, r.heavy) for r in rows if r.heavy != r.shard]
+    assert moved and all(new == 5 if old > 3 and old < 8 else 3 < new < 8 if old < 4 else new < 8 for old, new in moved)
     slots = {}
     for r in rows:
         slots.setdefault(r.shard, []).append(r.slot)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert all(480 < len(s) < 720 for s in slots.values())
-    assert sum(r.heavy == 5 for r in rows) > 1200
+    assert all(450 < len(s) < 680 for s in slots.values()) and sum(r.heavy == 5 for r in rows) > 1300
+    assert sharding.number_slots(sharding.place(docs.where("false"), trees)).count() == 0
+
+
+def test_working_columns_never_clash(spark):
+    pieces = spark.createDataFrame([(5, "a", 1), (1024, "b", 2), (7, "c", 3)], "length int, _row string, _item int")
+    packed = packing.pack(pieces)
+    assert packed.columns == ["length", "_row", "_item", "sequence_id", "offset"]
+    assert sorted(tuple(r)[:3] for r in packed.collect()) == [(5, "a", 1), (7, "c", 3), (1024, "b", 2)]
 
 
 def test_search_equals_brute_force(spark, monkeypatch):

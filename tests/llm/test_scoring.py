@@ -124,3 +124,40 @@ def test_personal_data(spark):
     assert not any(spans[i] for i in range(5, 9))
     masked = corpus.by_id(personal_data.mask_personal_data(corpus.documents(spark, texts)))
     assert masked[0].text == "mail é <email>, or <phone>." and masked[5].text is None and masked[8].text == texts[8]
+    assert personal_data.find_personal_data(corpus.documents(spark).where("false")).count() == 0
+
+
+@pytest.mark.parametrize(
+    "text, accounts",
+    [  # Published sample accounts.
+        ("IBAN AT61 1904 3002 3457 3201 BIC ABC", ["AT61 1904 3002 3457 3201"]),
+        ("BE68 5390 0754 7034 VAT", ["BE68 5390 0754 7034"]),
+        ("BE68 5390 0754 7034 AT61 1904 3002 3457 3201", ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201"]),
+        ("AB12 CDEF GHIJ DE89370400440532013000, DE89370400440532013001", ["DE89370400440532013000"]),
+    ],
+)
+def test_accounts_end_before_the_next_word(text, accounts):
+    assert [text[start:end] for kind, start, end, _ in personal_data.spans_of(text) if kind == "iban"] == accounts
+    assert not any(account in personal_data.masked(text) for account in accounts)
+
+
+def test_base_spans_are_those_of_their_patterns():
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    valid = {
+        "email": lambda found: True,
+        "ip": lambda found: all(int(part) <= 255 for part in found.split(".")),
+        "card": lambda found: 13 <= len(re.sub("[ -]", "", found)) <= 19 and personal_data.luhn(re.sub("[ -]", "", found)),
+        "phone": lambda found: 9 <= len(re.sub("[^0-9]", "", found)) <= 15,
+    }
+    pick, seen = random.Random(4), set()
+    for n in range(20_000):
+        text = "".join(pick.choices(["a@.-+ é(0192", "0123456789 -", "+12 3().-", "12.5.3"][n % 4], k=30))
+        expected = [(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text) if valid[k](m[0])]
+        assert [s[:3] for s in personal_data.spans_of(text) if s[0] in patterns] == expected
+        seen |= {kind for kind, _, _ in expected}
+    assert seen == set(patterns)
