@@ -264,6 +264,6 @@ def _ranked(phrases: DataFrame, words: DataFrame, spoken: DataFrame, contained_p
     scored = known.select("lang", F.concat_ws(" ", "t0", "t1", "t2").alias("phrase"), "a", lowest.alias("cut"))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep)
-    return best.join(F.broadcast(spoken), "lang").select(
+    return best.join(spoken, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
     )

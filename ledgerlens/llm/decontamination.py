@@ -13,6 +13,7 @@ a benchmark beyond one block takes one pass over the documents per block.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -132,24 +133,30 @@ def _spans(words: Words, hit: np.ndarray, document: int) -> list[list[int]]:
     return [[int(words.starts[low + b] - base), int(words.ends[low + e - 1] - base)] for b, e in zip(begin, end)]
 
 
-def _blocks(
-    benchmark: DataFrame, id_column: str, text_column: str, window: int
-) -> Iterator[tuple[Broadcast, bool]]:
+def _blocks(benchmark: DataFrame, id_column: str, text_column: str, window: int) -> Iterator[tuple[Broadcast, bool]]:
     """The benchmark's windows in blocks of bounded size, and whether another block follows.
 
-    Items stream to the driver; no more than one block of them is held at a time.
+    Spark tasks build the blocks and write them to the shared folder; one block
+    at a time is fetched from there and shared with the tasks that search.
     """
-    context = benchmark.sparkSession.sparkContext
-    block, size = [], 0
-    rows = benchmark.select(F.col(id_column).cast("string").alias("i"), F.col(text_column).cast("string").alias("t"))
-    for row in rows.toLocalIterator():
-        count = len(row.t or "") // 2 + 1
-        if block and size + count > BLOCK_WORDS:
-            yield context.broadcast(Phrases(block, window)), True
-            block, size = [], 0
-        block.append((row.i, row.t))
-        size += count
-    yield context.broadcast(Phrases(block, window)), False
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col(id_column).cast("string").alias("name"), F.col(text_column).cast("string").alias("text")).distinct()
+    words = items.agg(F.sum(F.floor(F.length("text") / 2) + 1)).first()[0] or 0
+    block = F.pmod(F.xxhash64("name", "text"), F.lit(words // BLOCK_WORDS + 1)).alias("block")
+
+    def built(part: pa.Table) -> pa.Table:
+        phrases = Phrases([*zip(part["name"].to_pylist(), part["text"].to_pylist())], window)
+        return pa.table({"block": part["block"][:1], "phrases": pa.array([pickle.dumps(phrases)], pa.binary())})
+
+    path = new_folder(spark, "benchmark")
+    items.select("name", "text", block).groupBy("block").applyInArrow(built, "block long, phrases binary").write.parquet(path)
+    stored = spark.read.parquet(path)
+    numbers = [row.block for row in stored.select("block").orderBy("block").collect()]
+    for number in numbers:
+        phrases = pickle.loads(stored.where(F.col("block") == number).first().phrases)
+        yield spark.sparkContext.broadcast(phrases), number != numbers[-1]
+    if not numbers:
+        yield spark.sparkContext.broadcast(Phrases([], window)), False
 
 
 def _inside(words: Words, spans: list[list[list[int]]]) -> np.ndarray:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.vector_search import weight_matrix
+from ledgerlens.sources.workspace import new_folder
 
 RANGE_ROWS = 65_536
 ANCHOR_ROWS = 8_192
@@ -160,7 +161,9 @@ def hard_negatives(
     near = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "vec_id")
     found = searched(asked, _positives(positives), "anchor_id long, vec_id long, score long")
     found = found.withColumn("place", F.row_number().over(near)).where(F.col("place") <= positives)
-    chosen = found.groupBy("anchor_id").agg(F.collect_list(F.struct("vec_id", "score")).alias("chosen"))
+    path = new_folder(vectors.sparkSession, "positives")  # used twice below, searched once
+    found.groupBy("anchor_id").agg(F.collect_list(F.struct("vec_id", "score")).alias("chosen")).write.parquet(path)
+    chosen = vectors.sparkSession.read.parquet(path)
     wanted = asked.join(chosen, "anchor_id").withColumn("positives", F.col("chosen.score"))
     schema = "anchor_id long, positive_score long, negative_id long, negative_score long"
     against = searched(wanted.drop("chosen"), _negatives(negatives, low, high), schema)
