@@ -1,8 +1,10 @@
 """Exact top-k inner-product search with block-at-a-time pruning.
 
-Vectors are dealt into document ranges and queries into blocks; each pair of a
-range and a query block is one task's work, of fixed size however large the
-table.  Inside, similar vectors are put next to each other and cut into blocks
+Vectors are dealt into document ranges.  Each query first searches one range,
+whose k-th score is the least that can matter elsewhere; it then searches the
+others with this bar, and ranges whose bounds stay below it are skipped.  Each
+pair of a range and a block of queries is one task's work, of fixed size however
+large the table.  Inside, similar vectors are put next to each other and cut into blocks
 that know the largest and smallest weight of every term.  A query sums these
 into an upper bound per block, scores blocks from the highest bound down
 through their forward index, and stops once no bound reaches its k-th score.
@@ -15,11 +17,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.workspace import new_folder
+
 RANGE_ROWS = 32_768
 QUERY_ROWS = 4_096
 BLOCK_ROWS = 64
 
 FOUND = "query_id long, vec_id long, score long"
+NOTHING = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+NO_BAR = -(1 << 63)
 
 
 def quantized(
@@ -52,10 +58,13 @@ def _locality_order(docs: np.ndarray) -> np.ndarray:
 
 
 def top_in_range(docs: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best rows of ``docs`` for each query, ties to the smaller id, a row never for itself."""
+    """The ``k`` best rows of ``docs`` for each query, ties to the smaller id, a row never for itself.
+
+    Rows that score less than the query's ``bar`` may be left out.
+    """
     width = max((len(w) for w in [*docs["weights"], *queries["weights"]]), default=0)
     if not len(docs) or not len(queries):
-        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        return NOTHING
     table, asked = weight_matrix(docs["weights"], width), weight_matrix(queries["weights"], width)
     largest = float(np.abs(table).max(initial=0)) * float(np.abs(asked).max(initial=0)) * max(width, 1)
     if largest < 2**53:
@@ -68,25 +77,27 @@ def top_in_range(docs: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFr
     forward, names = table[order].reshape(blocks, BLOCK_ROWS, width), ids[order].reshape(blocks, BLOCK_ROWS)
     bounds = np.maximum(asked, 0) @ forward.max(1).T + np.minimum(asked, 0) @ forward.min(1).T
     found = []
-    for query, weights, bound in zip(queries["query_id"].to_numpy(), asked, bounds):
+    for query, kth, weights, bound in zip(queries["query_id"].to_numpy(), queries["bar"].to_numpy(), asked, bounds):
         ranked = np.argsort(-bound, kind="stable")
-        scores, near, at, wave, kth = [], [], 0, max(2, 2 * k // BLOCK_ROWS), None
-        while at < blocks and (kth is None or bound[ranked[at]] >= kth):
+        scores, near, at, wave = [], [], 0, max(2, 2 * k // BLOCK_ROWS)
+        while at < blocks and bound[ranked[at]] >= kth:
             take = ranked[at : at + wave]
-            take = take[bound[take] >= kth] if kth is not None else take
+            take = take[bound[take] >= kth]
             usable = real[take] & (names[take] != query)
             scores.append((forward[take] @ weights)[usable])
             near.append(names[take][usable])
             at, wave = at + wave, 2 * wave
             every = np.concatenate(scores)
             if len(every) >= k:
-                kth = np.partition(every, len(every) - k)[len(every) - k]
+                kth = max(kth, np.partition(every, len(every) - k)[len(every) - k])
                 keep = every >= kth
                 scores, near = [every[keep]], [np.concatenate(near)[keep]]
+        if not scores:  # nothing in this range reaches the bar
+            continue
         score, name = np.concatenate(scores), np.concatenate(near)
         best = np.lexsort((name, -score))[:k]
         found.append(pd.DataFrame({"query_id": query, "vec_id": name[best], "score": score[best].astype(np.int64)}))
-    return pd.concat(found, ignore_index=True)
+    return pd.concat([NOTHING, *found], ignore_index=True)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -95,21 +106,33 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both tables have ``(vec_id, weights)`` with integer weights; missing trailing
     weights count as zero.  Every vector but the query's own id is a candidate;
     ties go to the smaller id, and fewer candidates give fewer rows.  Repeated
-    rows are candidates each.  Scores are exact while they fit in 64 bits.
+    rows are candidates each; a repeated query id is searched once, by its
+    smallest weights.  Scores are exact while they fit in 64 bits.
     """
-    ranges = vectors.count() // RANGE_ROWS + 1
+    spark, ranges = vectors.sparkSession, vectors.count() // RANGE_ROWS + 1
     groups = queries.count() // QUERY_ROWS + 1
 
-    def dealt(count: int):
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-
-    def every(count: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    docs = vectors.select("vec_id", "weights", dealt(ranges).alias("r"), every(groups).alias("g"))
-    asked = queries.select(F.col("vec_id").alias("query_id"), "weights", every(ranges).alias("r"), dealt(groups).alias("g"))
-    cells = docs.groupBy("r", "g").cogroup(asked.groupBy("r", "g"))
-    found = cells.applyInPandas(lambda d, q: top_in_range(d, q, k), FOUND)
+    def dealt(column: str, count: int):
+        return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
+
+    def search(docs: DataFrame, asked: DataFrame) -> DataFrame:
+        return docs.groupBy("r", "g").cogroup(asked.groupBy("r", "g")).applyInPandas(lambda d, q: top_in_range(d, q, k), FOUND)
+
+    docs = vectors.select("vec_id", "weights", dealt("vec_id", ranges).alias("r"))
+    asked = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("weights").alias("weights"))
+    asked = asked.withColumns({"home": dealt("query_id", ranges), "g": F.lit(0), "bar": F.lit(NO_BAR)})
+    found = search(docs.withColumn("g", F.lit(0)), asked.withColumn("r", F.col("home")))
+    if ranges > 1:
+        path = new_folder(spark, "nearest")
+        found.write.parquet(path)
+        found = spark.read.parquet(path)
+        bars = found.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("reached"))
+        others = F.filter(F.sequence(F.lit(0), F.lit(ranges - 1)), lambda r: r != F.col("home"))
+        further = asked.join(bars, "query_id", "left").select(
+            "query_id", "weights", F.coalesce("reached", "bar").alias("bar"), dealt("query_id", groups).alias("g"), F.explode(others).alias("r")
+        )
+        copies = docs.withColumn("g", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        found = found.unionByName(search(copies, further))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

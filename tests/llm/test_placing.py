@@ -5,6 +5,7 @@ import zlib
 
 import corpus
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import packing, sharding, vector_search
@@ -80,10 +81,20 @@ def test_search_equals_brute_force(spark, monkeypatch):
     whole = {i: np.floor(64 * np.float32(row).astype(float)).astype(int) for i, row in enumerate(table)}
     whole |= {701: np.zeros(6, int), 705: np.array([128, 0, 0, 0, 0, 0])}
     asked = [i for i in whole if i % 20 == 0 or i == 705]
-    found = vector_search.top_k(vectors, vectors.where("vec_id % 20 = 0 or vec_id = 705"), 20)
+    queries = vectors.where("vec_id % 20 = 0 or vec_id = 705")
+    found = vector_search.top_k(vectors, queries.unionByName(queries.where("vec_id < 100")), 20)
     expected = set()
     for query in asked:
         best = sorted((-int(whole[query] @ row), i) for i, row in whole.items() if i != query)[:20]
         expected |= {(query, rank + 1, i, -score) for rank, (score, i) in enumerate(best)}
-    assert {tuple(r) for r in found.collect()} == expected
+    rows = [tuple(r) for r in found.collect()]
+    assert set(rows) == expected and len(rows) == len(expected)
     assert vector_search.top_k(vectors.where("false"), vectors).count() == 0
+
+
+def test_ranges_below_the_bar_are_skipped(monkeypatch):
+    docs = pd.DataFrame({"vec_id": range(100), "weights": [np.array([i, 1]) for i in range(100)]})
+    queries = pd.DataFrame({"query_id": [200, 201], "weights": [np.array([1, 0])] * 2, "bar": [97, 100]})
+    found = vector_search.top_in_range(docs, queries, 5)
+    assert found[found["score"] >= 97].values.tolist() == [[200, 99, 99], [200, 98, 98], [200, 97, 97]]
+    assert set(found["query_id"]) == {200}
