@@ -9,6 +9,9 @@ not guarantee.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,24 +138,45 @@ def _all_accounts(tx: Column, meta: Column) -> Column:
     return F.concat(*[F.coalesce(part, F.array()) for part in (field(tx, "$.message.accountKeys", "array<string>"), *loaded)])
 
 
-def balances_after(transaction: Column, meta: Column) -> Column:
-    """``(account, balance)`` of every position with a balance after the transaction (both JSON texts), in order."""
+def _account_amounts(transaction: Column, meta: Column, lists: dict[str, str]) -> Column:
+    """``(account, *lists)`` of every position that has an account and all the amounts, in order.
 
-    def paired(accounts: Column, amounts: Column) -> Column:
+    ``lists`` maps the name of an amount to the path of its list in ``meta``.
+    """
+
+    def paired(p: Column) -> Column:
         def entry(account: Column, place: Column) -> Column:
-            balance = F.try_variant_get(F.get(amounts, place), "$", "bigint")
-            return F.struct(account.alias("account"), balance.alias("balance"))
+            amounts = [F.try_variant_get(F.get(p[name], place), "$", "bigint").alias(name) for name in lists]
+            return F.struct(account.alias("account"), *amounts)
 
-        return F.transform(accounts, entry)
+        return F.transform(p["keys"], entry)
 
     every = _with(
         F.struct(parse_json_text(transaction).alias("tx"), parse_json_text(meta).alias("meta")),
         lambda d: _with(
-            F.struct(_all_accounts(d["tx"], d["meta"]).alias("keys"), field(d["meta"], "$.postBalances", "array<variant>").alias("post")),
-            lambda p: paired(p["keys"], p["post"]),
+            F.struct(
+                _all_accounts(d["tx"], d["meta"]).alias("keys"),
+                *[field(d["meta"], path, "array<variant>").alias(name) for name, path in lists.items()],
+            ),
+            paired,
         ),
     )
-    return F.filter(every, lambda b: b["account"].isNotNull() & b["balance"].isNotNull())
+    return F.filter(every, lambda b: reduce(and_, [b[name].isNotNull() for name in ("account", *lists)]))
+
+
+def balances_after(transaction: Column, meta: Column) -> Column:
+    """``(account, balance)`` of every position with a balance after the transaction (both JSON texts), in order."""
+    return _account_amounts(transaction, meta, {"balance": "$.postBalances"})
+
+
+def balance_changes(transaction: Column, meta: Column) -> Column:
+    """``(account, opening, closing)``: each account's balances before and after the transaction, at its first position with both."""
+    both = _account_amounts(transaction, meta, {"opening": "$.preBalances", "closing": "$.postBalances"})
+
+    def first_places(entries: Column) -> Column:
+        return F.filter(entries, lambda e, place: F.array_position(entries["account"], e["account"]) == place + 1)
+
+    return _with(both, first_places)
 
 
 def instruction_calls(transaction: Column, meta: Column) -> Column:
@@ -175,3 +199,34 @@ def instruction_calls(transaction: Column, meta: Column) -> Column:
 
     parsed = F.struct(parse_json_text(transaction).alias("tx"), parse_json_text(meta).alias("meta"))
     return _with(parsed, lambda d: calls(d["tx"], d["meta"]))
+
+
+def failure_cause(transaction: Column, meta: Column) -> Column:
+    """``(instruction, program, error, code)`` of a failed transaction (both JSON texts).
+
+    An error of one instruction names its 0-based place and a cause; any other
+    error is its own cause and has neither place nor program.  A cause is a text,
+    or an object whose only key names the error and may hold its code.
+    """
+
+    def described(tx: Column, place: Column, cause: Column) -> Column:
+        called = F.get(field(tx, "$.message.instructions", "array<variant>"), place)
+        parts = field(cause, "$", "map<string,variant>")
+        only = F.when(F.size(parts) == 1, F.map_entries(parts)[0])
+        text = F.when(F.schema_of_variant(cause) == "STRING", field(cause, "$", "string"))
+        whole = F.schema_of_variant(only["value"]) == "BIGINT"
+        return F.struct(
+            place.alias("instruction"),
+            key_at(field(tx, "$.message.accountKeys", "array<string>"), field(called, "$.programIdIndex", "int")).alias("program"),
+            F.coalesce(text, only["key"]).alias("error"),
+            F.when(whole, field(only["value"], "$", "bigint")).alias("code"),
+        )
+
+    def explained(tx: Column, err: Column) -> Column:
+        stopped = field(err, "$.InstructionError", "variant")
+        cause = F.when(stopped.isNull(), err).otherwise(field(stopped, "$[1]", "variant"))
+        parts = F.struct(field(stopped, "$[0]", "int").alias("place"), cause.alias("cause"))
+        return _with(parts, lambda p: described(tx, p["place"], p["cause"]))
+
+    parsed = F.struct(parse_json_text(transaction).alias("tx"), field(parse_json_text(meta), "$.err", "variant").alias("err"))
+    return _with(parsed, lambda d: explained(d["tx"], d["err"]))

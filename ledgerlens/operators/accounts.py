@@ -10,9 +10,12 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Slots whose rows of one account are compared in one task: about half an hour of the ledger.
+SPAN_SLOTS = 4096
+
 
 def _given_balances(stage: DataFrame, *keep: str) -> DataFrame:
     """``(account, given, *keep)``: every balance given to an account, comparable by how recent it is.
@@ -62,3 +65,29 @@ def instruction_calls(stage: DataFrame) -> DataFrame:
     """One row per instruction of each transaction: its position, program, accounts and data."""
     calls = stage.select("id", "blockDate", F.posexplode("calls").alias("position", "call"))
     return calls.select("id", F.col("position").cast("int").alias("position"), "blockDate", "call.program", "call.accounts", "call.data")
+
+
+def balance_gaps(stage: DataFrame, span_slots: int = SPAN_SLOTS) -> DataFrame:
+    """``(account, id, previous_id, difference)`` where an account opens with another balance than it last closed with.
+
+    Transactions follow each other by slot, then id; those without a slot take no
+    part.  An account that nearly every transaction touches is compared in spans
+    of ``span_slots`` slots: the last row of each span is handed on to the
+    account's next span, so no task needs an account's whole history.
+    """
+    changes = stage.where(F.col("slot").isNotNull()).select("slot", "id", F.explode("balance_changes").alias("entry"))
+    rows = changes.select("entry.*", "slot", "id", F.floor(F.col("slot") / span_slots).alias("span"))
+    last = rows.groupBy("account", "span").agg(F.max(F.struct("slot", "id", "closing")).alias("last"))
+    following = F.lead("span").over(Window.partitionBy("account").orderBy("span"))
+    handed = last.select("account", "last.*", following.alias("span")).where(F.col("span").isNotNull())
+    order = Window.partitionBy("account", "span").orderBy("slot", "id")
+    before = F.lag(F.struct("id", "closing")).over(order)
+    # Only rows that were handed on lack an opening balance.
+    compared = rows.unionByName(handed, allowMissingColumns=True).withColumn("before", before)
+    difference = F.col("opening") - F.col("before.closing")
+    return compared.where(difference != 0).select("account", "id", F.col("before.id").alias("previous_id"), difference.alias("difference"))
+
+
+def failure_causes(stage: DataFrame) -> DataFrame:
+    """``(id, instruction, program, error, code)``: what stopped each failed transaction."""
+    return stage.where(F.col("failure").isNotNull()).select("id", "failure.*")

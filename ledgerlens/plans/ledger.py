@@ -12,7 +12,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.documents import balances_after, called_programs, instruction_calls, program_sequence
+from ledgerlens.functions.documents import (
+    balance_changes,
+    balances_after,
+    called_programs,
+    failure_cause,
+    instruction_calls,
+    program_sequence,
+)
 from ledgerlens.functions.ledger import DEFAULT_AS_OF, WEEK_DAYS, as_date, failed_from_meta, fee_from_meta
 from ledgerlens.operators.normalize import RAW_COLUMNS, normalize_documents
 from ledgerlens.operators.stage import accepted_rows, first_wins, stored_raw_rows
@@ -44,6 +51,8 @@ _DERIVED = {
     "called_programs": lambda: called_programs(F.col("transaction")),
     "program_sequence": lambda: program_sequence(F.col("transaction")),
     "balances": lambda: balances_after(F.col("transaction"), F.col("meta")),
+    "balance_changes": lambda: balance_changes(F.col("transaction"), F.col("meta")),
+    "failure": lambda: F.when(failed_from_meta(F.col("meta")), failure_cause(F.col("transaction"), F.col("meta"))),
     "calls": lambda: instruction_calls(F.col("transaction"), F.col("meta")),
 }
 
@@ -53,9 +62,11 @@ def stage(spark: SparkSession, folder: str, columns: list[str], as_of=DEFAULT_AS
 
     ``fee`` (``meta.fee`` as a long), ``failed`` (``meta.err`` set),
     ``called_programs`` and ``program_sequence`` (those of all instructions),
-    ``balances`` and ``calls`` may be requested besides the raw columns.  With ``where`` (a condition on raw columns, such as a date
-    window) only stage rows meeting it are returned; deliveries that do not
-    meet it are deduplicated too but carry no other values through the shuffle.
+    ``balances``, ``balance_changes``, ``calls`` and ``failure`` (null unless
+    failed) may be requested besides the raw columns.  With ``where`` (a condition
+    on raw columns, such as a date window) only stage rows meeting it are
+    returned; deliveries that do not meet it are deduplicated too but carry no
+    other values through the shuffle.
     """
     rows = accepted_rows(raw_rows(spark, folder, as_of))
     for name in columns:

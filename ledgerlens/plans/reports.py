@@ -17,6 +17,7 @@ from ledgerlens.functions.documents import key_at
 from ledgerlens.operators import accounts as A
 from ledgerlens.operators import metrics as M
 from ledgerlens.operators import responses as R
+from ledgerlens.operators import signers as G
 from ledgerlens.operators import stage as S
 from ledgerlens.operators.normalize import corrupt_documents as _corrupt
 from ledgerlens.operators.normalize import document_fields, parse_documents
@@ -261,6 +262,27 @@ def balance_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return A.balances_as_of(st, A.month_ends(FIRST_STATEMENT, LAST_STATEMENT))
 
 
+def balance_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances that changed between two known transactions, so one between them is missing."""
+    return A.balance_gaps(stage(spark, folder, ["slot", "balance_changes"]))
+
+
+def failure_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The instruction, program and error that stopped each failed stage transaction."""
+    return A.failure_causes(stage(spark, folder, ["failure"]))
+
+
+def signer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known about each signer just before each of its stage transactions."""
+    return G.signer_history(stage(spark, folder, ["blockTime", "executing_account", "failed", "signers"]))
+
+
+def signer_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Signers that a stolen key of the busiest signer could have reached, and since which slot."""
+    st = stage(spark, folder, ["slot", "signers"])
+    return G.signer_exposure(st, G.busiest_signer(st))
+
+
 def instruction_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Every program call of every stage transaction with the accounts it touched."""
     return A.instruction_calls(stage(spark, folder, ["blockDate", "calls"]))
