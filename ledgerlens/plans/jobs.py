@@ -18,6 +18,7 @@ from ledgerlens.operators.stage import stored_raw_rows
 from ledgerlens.plans.extract import extract_job
 from ledgerlens.plans.pipeline import SOLANA, transform_and_load
 from ledgerlens.plans.store import LedgerStore, batch_ids, run_together
+from ledgerlens.plans.withdrawal import withdraw_batch, withdrawn_transactions
 from ledgerlens.sources.landing import read_landed_table
 from ledgerlens.sources.tables import read_table, table_path
 from ledgerlens.sources.workspace import new_folder
@@ -95,3 +96,29 @@ def ledger_etl_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
     )
     transform_and_load(SOLANA, store, docs, batch, as_of)
     return store.programs()
+
+
+def load_in_parts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> tuple[LedgerStore, list[int]]:
+    """``load_all`` as two loads: the raw history as part 0 of its batches, landed documents as part 1 of theirs.
+
+    Returns the store and the landed batches, which can then be withdrawn without touching the history.
+    """
+    store = new_store(spark, folder)
+    history = stored_raw_rows(read_table(spark, folder, "raw_transaction"))
+    landed = read_landed_table(spark, table_path(folder, "landed_transactions"))
+    earlier, batches = batch_ids(history), batch_ids(landed)
+    if earlier:
+        store.load(history, earlier, load_id=0)
+    if batches:
+        store.quarantine_documents(corrupt_documents(landed), batches, part=1)
+        after = [(max(earlier + batches), as_date(as_of))]
+        store.load(normalize_documents(landed, as_of), batches, load_id=1, weekly_after=after, part=1)
+    return store, batches
+
+
+def withdraw_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the first landed batch out of a loaded store; returns its stage transactions and what took over."""
+    store, batches = load_in_parts(spark, folder)
+    if batches:
+        withdraw_batch(store, min(batches), load_id=2, part=1)
+    return withdrawn_transactions(store, 2)

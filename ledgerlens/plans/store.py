@@ -9,6 +9,8 @@ Tables (Parquet):
   ``meta`` and ``transaction`` are stored as VARIANT.
 - ``superseded``: stage rows that an earlier delivery replaced when it arrived
   late, one folder per ``load_id``.
+- ``withdrawals``, ``withdrawn``, ``restored``: batches taken out again, their stage
+  rows, and those that took over (see ``ledgerlens.plans.withdrawal``).
 - ``programs``, ``weekly``: full snapshots, one folder per ``load_id``;
   readers take the latest one.
 
@@ -45,13 +47,21 @@ STAGE_SCHEMA = (
 )
 QUARANTINE_COLUMNS = ["seq", "run_date", "address", "doc_chars", "doc", "batch_id"]
 QUARANTINE_SCHEMA = "seq BIGINT, run_date STRING, address STRING, doc_chars INT, doc STRING, batch_id BIGINT"
-SUPERSEDED_SCHEMA = "id STRING, batch_id BIGINT, seq BIGINT, executing_account STRING, load_id BIGINT"
+# restored_in is the withdrawal that put the row into stage, or none.
+SUPERSEDED_SCHEMA = "id STRING, batch_id BIGINT, seq BIGINT, executing_account STRING, restored_in BIGINT, load_id BIGINT"
+# What a withdrawal took from stage.
+WITHDRAWN_SCHEMA = "id STRING, executing_account STRING, load_id BIGINT"
+RESTORED_SCHEMA = STAGE_SCHEMA + ", part BIGINT, load_id BIGINT"
+# A withdrawal is prepared first and counts for readers once it is done.
+WITHDRAWALS_SCHEMA = "batch_id BIGINT, part BIGINT, load_id BIGINT, state STRING"
 # after_batch is the last batch a row counts; baseline rows have none.
 WEEKLY_SCHEMA = "week_start_date DATE, distinct_payers BIGINT, after_batch BIGINT, load_id BIGINT"
 # from_stage marks counts kept from stage (as opposed to counts carried over from a baseline).
 PROGRAMS_SCHEMA = "program_called STRING, transaction_count BIGINT, from_stage BOOLEAN, load_id BIGINT"
 # Load id of the snapshots a store starts from.
 BASELINE_LOAD = -1
+# In place of a withdrawal, for stage rows that a load wrote.
+NOT_RESTORED = -1
 # Load ids of a stream's micro-batches start here, after those of all batch loads.
 STREAM_LOADS = 1 << 40
 
@@ -68,12 +78,23 @@ def batch_ids(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select("batch_id").distinct().collect())
 
 
+def stage_form(winners: DataFrame, *keep: str) -> DataFrame:
+    """Accepted raw rows in the columns of stage, payloads as VARIANT, plus ``keep``."""
+    payloads = {name: F.try_parse_json(name).alias(name) for name in ("meta", "transaction")}
+    return winners.select(*[payloads.get(name, F.col(name)) for name in [*RAW_COLUMNS, *keep]])
+
+
 class LedgerStore:
-    """Stored ledger tables under ``root`` (any Hadoop file system path)."""
+    """Stored ledger tables under ``root`` (any Hadoop file system path).
+
+    With ``withdrawing``, a withdrawal ``(batch_id, part, load_id)``, it reads as
+    if that one were done already.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, withdrawing: tuple[int, int, int] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.withdrawing = withdrawing
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -87,24 +108,54 @@ class LedgerStore:
         columns = [field.split()[0] for field in schema.split(", ")]
         return self.spark.read.schema(schema).parquet(self.path(table)).select(*columns)
 
+    def withdrawals(self) -> tuple[list[tuple[int, int, int]], list[int]]:
+        """The batches withdrawn as ``(batch_id, part, load_id)``, and the ids of withdrawals not done yet."""
+        rows = self.read("withdrawals", WITHDRAWALS_SCHEMA).collect() if exists(self.spark, self.path("withdrawals")) else []
+        done = {(r.batch_id, r.part, r.load_id) for r in rows if r.state == "done"}
+        done |= {self.withdrawing} if self.withdrawing else set()
+        return sorted(done), sorted({r.load_id for r in rows} - {load_id for *_, load_id in done})
+
+    def kept(self, table: str, schema: str) -> DataFrame:
+        """A stored table with ``part``, without the rows of withdrawn batches."""
+        rows = self.read(table, schema)
+        for batch_id, part, _ in self.withdrawals()[0]:
+            rows = rows.where((F.col("batch_id") != batch_id) | (F.col("part") != part))
+        return rows
+
     def raw(self) -> DataFrame:
-        return self.read("raw", RAW_SCHEMA)
+        return self.kept("raw", RAW_SCHEMA + ", part BIGINT").drop("part")
 
     def rejected(self) -> DataFrame:
-        return self.read("rejected", REJECTED_SCHEMA)
+        return self.kept("rejected", REJECTED_SCHEMA + ", part BIGINT").drop("part")
 
     def quarantine(self) -> DataFrame:
-        return self.read("quarantine", QUARANTINE_SCHEMA)
+        return self.kept("quarantine", QUARANTINE_SCHEMA + ", part BIGINT").drop("part")
+
+    def _superseded(self) -> DataFrame:
+        return self.read("superseded", SUPERSEDED_SCHEMA).fillna(NOT_RESTORED, "restored_in")
+
+    def placed_stage(self) -> DataFrame:
+        """Stage with ``part`` and ``restored_in``, which tell where a row came from; superseded rows included."""
+        stage = self.kept("stage", STAGE_SCHEMA + ", part BIGINT").withColumn("restored_in", F.lit(NOT_RESTORED).cast("bigint"))
+        done = [load_id for *_, load_id in self.withdrawals()[0]]
+        if not done:
+            return stage
+        restored = self.kept("restored", RESTORED_SCHEMA).where(F.col("load_id").isin(done))
+        return stage.unionByName(restored.withColumnRenamed("load_id", "restored_in"))
 
     def stage(self) -> DataFrame:
-        stage, superseded = self.read("stage", STAGE_SCHEMA), self.read("superseded", SUPERSEDED_SCHEMA)
+        return self.current_stage().drop("part", "restored_in")
+
+    def current_stage(self) -> DataFrame:
+        """``placed_stage`` without the rows that an earlier delivery replaced."""
+        stage, superseded = self.placed_stage(), self._superseded()
         if superseded.isEmpty():  # nothing arrived late: readers scan only the columns they use
             return stage
-        return stage.join(superseded, ["id", "batch_id", "seq"], "left_anti").select(*stage.columns)
+        return stage.join(superseded, ["id", "batch_id", "seq", "restored_in"], "left_anti").select(*stage.columns)
 
-    def _latest(self, table: str, schema: str, before: int | None = None) -> DataFrame:
+    def latest(self, table: str, schema: str, before: int | None = None) -> DataFrame:
         """The newest snapshot of ``table`` (older than load ``before`` when given)."""
-        snaps = self.read(table, schema)
+        snaps = self.read(table, schema).where(~F.col("load_id").isin(self.withdrawals()[1]))
         if before is not None:
             snaps = snaps.where(F.col("load_id") < before)
         last = snaps.agg(F.max("load_id").alias("load_id"))
@@ -112,15 +163,16 @@ class LedgerStore:
 
     def weekly(self) -> DataFrame:
         """The current weekly active-signer table."""
-        return self._latest("weekly", WEEKLY_SCHEMA).select("week_start_date", "distinct_payers")
+        return self.latest("weekly", WEEKLY_SCHEMA).select("week_start_date", "distinct_payers")
 
     def programs(self) -> DataFrame:
         """The current per-program transaction table."""
-        return self._latest("programs", PROGRAMS_SCHEMA).select("program_called", "transaction_count")
+        return self.latest("programs", PROGRAMS_SCHEMA).select("program_called", "transaction_count")
 
     # Writing -----------------------------------------------------------
 
-    def _write(self, df: DataFrame, table: str, *partition: str) -> None:
+    def write(self, df: DataFrame, table: str, *partition: str) -> None:
+        """Replace the partitions that ``df`` has rows for."""
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -139,17 +191,17 @@ class LedgerStore:
             if exists(self.spark, folder):
                 empty.write.mode("overwrite").parquet(folder)
         rows = df.withColumn("part", F.lit(part).cast("bigint")).hint("rebalance", "batch_id")
-        self._write(rows.sortWithinPartitions("batch_id", "part", *order), table, "batch_id", "part")
+        self.write(rows.sortWithinPartitions("batch_id", "part", *order), table, "batch_id", "part")
 
-    def _part(self, table: str, schema: str, batch_ids: list[int], part: int, own: bool = True) -> DataFrame:
-        """The rows of a stored table that belong to this part of the batches, or all the others."""
+    def _part(self, table: str, schema: str, batch_ids: list[int], part: int) -> DataFrame:
+        """The rows of a stored table that belong to this part of the batches."""
         inside = F.col("batch_id").isin(list(batch_ids)) & (F.col("part") == part)
-        return self.read(table, schema + ", part BIGINT").where(inside if own else ~inside).drop("part")
+        return self.read(table, schema + ", part BIGINT").where(inside).drop("part")
 
     def initialize(self, weekly: DataFrame | None = None, programs: DataFrame | None = None) -> None:
         """Start from stored aggregate tables (for example an earlier database's snapshots)."""
         if weekly is not None:
-            self._write(
+            self.write(
                 weekly.select(
                     "week_start_date",
                     F.col("distinct_payers").cast("bigint").alias("distinct_payers"),
@@ -160,7 +212,7 @@ class LedgerStore:
                 "load_id",
             )
         if programs is not None:
-            self._write(
+            self.write(
                 programs.select(
                     "program_called",
                     F.col("transaction_count").cast("bigint").alias("transaction_count"),
@@ -197,41 +249,37 @@ class LedgerStore:
         counts the stage rows of batches up to that one.  Weekly rows of earlier
         loads that count any of ``batch_ids`` are counted again.  The tables do
         not depend on how rows are divided into loads, or on their order.
+        Batches withdrawn from this part stay out when they are loaded again.
         """
+        withdrawn = {batch_id for batch_id, its_part, _ in self.withdrawals()[0] if its_part == part}
+        if withdrawn.intersection(batch_ids):
+            batch_ids = [batch_id for batch_id in batch_ids if batch_id not in withdrawn]
+            raw_rows = raw_rows.where(F.col("batch_id").isin(batch_ids))
+            if not batch_ids:
+                return
         new = self.append_raw(raw_rows, batch_ids, part)
 
         stage_cols = [c for c in RAW_COLUMNS if c != "id"]
         candidates = first_wins(accepted_rows(new), stage_cols)
-        others = self._part("stage", STAGE_SCHEMA, batch_ids, part, own=False)
+        own = F.col("batch_id").isin(list(batch_ids)) & (F.col("part") == part) & (F.col("restored_in") == NOT_RESTORED)
+        others = self.placed_stage().where(~own)
         if others.isEmpty():  # nothing can have arrived before
             winners, beaten = candidates, self.spark.createDataFrame([], SUPERSEDED_SCHEMA).drop("load_id")
         else:
             # Stage rows of other loads with this load's ids.  Places are compared without
             # payloads, and the history is scanned and probed, not shuffled.
             arrival = first_wins(accepted_rows(new), []).select("id", F.struct("batch_id", "seq").alias("_arrival"))
-            replaced = self.read("superseded", SUPERSEDED_SCHEMA).where(F.col("load_id") != load_id)
+            replaced = self._superseded().where(F.col("load_id") != load_id)
             seen = (
-                others.select("id", "batch_id", "seq", "executing_account")
+                others.select("id", "batch_id", "seq", "executing_account", "restored_in")
                 .join(arrival.select("id"), "id", "left_semi")
-                .join(replaced, ["id", "batch_id", "seq"], "left_anti")
+                .join(replaced, ["id", "batch_id", "seq", "restored_in"], "left_anti")
             )
             late = F.struct("batch_id", "seq") > F.col("_arrival")
             known = seen.join(arrival, "id")
             winners = candidates.join(known.where(~late), "id", "left_anti")
-            beaten = known.where(late).select("id", "batch_id", "seq", "executing_account")
-        stage_rows = winners.select(
-            "id",
-            "blockTime",
-            F.try_parse_json("meta").alias("meta"),
-            "slot",
-            F.try_parse_json("transaction").alias("transaction"),
-            "blockDate",
-            "executing_account",
-            "signers",
-            "sys_insertdatetime",
-            "batch_id",
-            "seq",
-        )
+            beaten = known.where(late).select("id", "batch_id", "seq", "executing_account", "restored_in")
+        stage_rows = stage_form(winners)
         # Written first: the stage folders it reads are not the ones that this load rewrites.
         beaten.write.mode("overwrite").parquet(f"{self.path('superseded')}/load_id={load_id}")
         run_together(
@@ -243,7 +291,7 @@ class LedgerStore:
         # rows, less those that they replaced.  A count carried over from the
         # baseline is replaced, not added to, once the program reaches stage;
         # programs this load does not touch keep their row.
-        previous = self._latest("programs", PROGRAMS_SCHEMA, before=load_id)
+        previous = self.latest("programs", PROGRAMS_SCHEMA, before=load_id)
         added = self._part("stage", STAGE_SCHEMA, batch_ids, part).select("executing_account", F.lit(1).alias("n"))
         removed = self.read("superseded", SUPERSEDED_SCHEMA).where(F.col("load_id") == load_id)
         changes = added.unionByName(removed.select("executing_account", F.lit(-1).alias("n")))
@@ -261,7 +309,7 @@ class LedgerStore:
         if as_of is not None:
             after.append((max(batch_ids), as_of))
         weekly = [lambda: self.refresh_weekly_after(after, load_id, min(batch_ids))] if after else []
-        run_together(lambda: self._write(programs, "programs", "load_id"), *weekly)
+        run_together(lambda: self.write(programs, "programs", "load_id"), *weekly)
 
     def refresh_weekly_after(self, after: list[tuple[int, dt.date]], load_id: int, changed: int | None = None) -> None:
         """Set the weekly row of each ``day`` from the stage rows of batches up to its ``batch_id``.
@@ -270,12 +318,14 @@ class LedgerStore:
         that count batch ``changed`` or a later one are set again too.  All days
         are counted in one scan of stage.
         """
-        current = self._latest("weekly", WEEKLY_SCHEMA, before=load_id)
+        current = self.latest("weekly", WEEKLY_SCHEMA, before=load_id)
         last: dict[dt.date, int] = {}
         stored = current.where(F.col("after_batch") >= changed).collect() if changed is not None else []
         earlier = [(r.after_batch, r.week_start_date + dt.timedelta(days=M.WEEK_DAYS)) for r in stored]
         for batch_id, day in [*after, *earlier]:
             last[day] = max(batch_id, last.get(day, batch_id))
+        if not last:
+            return
         days = self.spark.createDataFrame(
             [(day - dt.timedelta(days=M.WEEK_DAYS), batch_id) for day, batch_id in last.items()],
             "week_start_date DATE, after_batch BIGINT",
@@ -285,7 +335,7 @@ class LedgerStore:
             "week_start_date", F.coalesce("distinct_payers", F.lit(0)).alias("distinct_payers"), "after_batch"
         )
         weekly = M.upsert(current, rows, "week_start_date")
-        self._write(weekly.withColumn("load_id", F.lit(load_id).cast("bigint")), "weekly", "load_id")
+        self.write(weekly.withColumn("load_id", F.lit(load_id).cast("bigint")), "weekly", "load_id")
 
     def restate_weekly(self, load_id: int, stage: DataFrame | None = None) -> None:
         """Recount every stored weekly row over ``stage`` (by default the stored one), as a new snapshot ``load_id``.
@@ -294,12 +344,12 @@ class LedgerStore:
         removed.  The table is replaced as a whole: readers keep seeing the
         previous snapshot until the new one is written.
         """
-        current = self._latest("weekly", WEEKLY_SCHEMA, before=load_id)
+        current = self.latest("weekly", WEEKLY_SCHEMA, before=load_id)
         stage = self.stage_columns(["blockDate", "signers"]) if stage is None else stage
         restated = M.restate_weekly_history(stage, current.select("week_start_date", "distinct_payers")).join(
             current.select("week_start_date", "after_batch").distinct(), "week_start_date"
         )
-        self._write(restated.withColumn("load_id", F.lit(load_id).cast("bigint")), "weekly", "load_id")
+        self.write(restated.withColumn("load_id", F.lit(load_id).cast("bigint")), "weekly", "load_id")
 
     # Views -------------------------------------------------------------
 
