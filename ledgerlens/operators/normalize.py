@@ -57,7 +57,7 @@ def document_fields(df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def _ingest_time(ingested_at) -> Column:
+def ingest_time(ingested_at) -> Column:
     if ingested_at is None:
         return F.current_timestamp()
     if isinstance(ingested_at, Column):
@@ -96,7 +96,7 @@ def normalize_documents(
         D.utc_date(F.col("blockTime")).alias("blockDate"),
         D.key_at(keys, F.col("_program_index")).alias("executing_account"),
         D.signers(keys, F.col("_num_required")).alias("signers"),
-        _ingest_time(ingested_at).alias("sys_insertdatetime"),
+        ingest_time(ingested_at).alias("sys_insertdatetime"),
         *keep,
     )
 

@@ -44,6 +44,13 @@ def listing_requests(addresses: DataFrame) -> DataFrame:
     return distinct.select("address", F.lit(LIST_METHOD).alias("method"), body.alias("body"))
 
 
+def page_body(address: Column, before: Column, entries: int) -> Column:
+    """Body of the call for the next ``entries`` signatures of an address, after ``before`` or from the newest on."""
+    options = F.to_json(F.struct(F.lit(entries).alias("limit"), before.alias("before")))
+    params = F.concat(F.lit("["), _json_string(address), F.lit(","), options, F.lit("]"))
+    return F.concat(F.lit(f'{{"jsonrpc":"2.0","id":1,"method":"{LIST_METHOD}","params":'), params, F.lit("}"))
+
+
 def transaction_requests(signatures: DataFrame) -> DataFrame:
     """One ``getTransaction`` request per distinct non-null signature (byte-exact)."""
     distinct = signatures.select("signature").where(F.col("signature").isNotNull()).distinct()

@@ -94,7 +94,7 @@ def ledger_etl_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
         F.lit(None).cast("string").alias("address"),
         "doc",
     )
-    transform_and_load(SOLANA, store, docs, batch, as_of)
+    transform_and_load(SOLANA, store, docs, [batch], as_of)
     return store.programs()
 
 

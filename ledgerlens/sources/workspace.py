@@ -37,6 +37,13 @@ def exists(spark: SparkSession, folder: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write ended, so that nothing of a stopped one is read."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(status.getPath().getParent().toString() for status in found)
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder this run created itself (never a path taken from an argument or setting)."""
     jvm = spark.sparkContext._jvm
