@@ -88,9 +88,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
 
 
 def star_edges(members: DataFrame, group: str, member: str) -> DataFrame:
-    """Edges linking every member of a group to the group's smallest member (no pairwise edges)."""
+    """Edges linking every member of a group to the group's smallest member (no pairwise edges).
+
+    There may be as many groups as input rows, so both sides of the join are
+    shuffled; Spark underestimates rows taken from parsed documents and would
+    otherwise broadcast them all.
+    """
     pairs = members.select(group, member).where(F.col(member).isNotNull()).distinct()
-    low = pairs.groupBy(group).agg(F.min(member).alias("_low"))
+    low = pairs.groupBy(group).agg(F.min(member).alias("_low")).hint("merge")
     return pairs.join(low, group).where(F.col(member) != F.col("_low")).select(
         F.col(member).alias("src"), F.col("_low").alias("dst")
     )

@@ -216,3 +216,10 @@ def test_distinct_estimates_within_three_percent(spark):
     assert round(got["small"]) == 17
     assert all(abs(got[g] - n) <= 0.03 * n for g, n in sizes.items())
     assert rows.where("false").agg(distinct_estimate("v").alias("est")).first().est == 0
+
+
+def test_star_edges_broadcast_no_groups(spark):
+    members = spark.range(100).selectExpr("string(id div 2) AS grp", "string(id) AS member")
+    edges = star_edges(members, "grp", "member")
+    assert edges.count() == 50
+    assert "Broadcast" not in edges._jdf.queryExecution().toString()
